@@ -19,7 +19,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_commas(c: str | Column) -> Column:
     """Text with every comma removed (thousands separators and stray commas alike)."""
-    return F.regexp_replace(_col(c), ",", "")
+    return F.replace(_col(c), F.lit(","), F.lit(""))
 
 
 def parse_number(c: str | Column) -> Column:

@@ -1,9 +1,12 @@
 """Attaching a grid region to a state code.
 
 The state-to-region dimension is a small table joined by exact, case-sensitive equality.
-It is broadcast only after a bounded check proves it small; otherwise Spark plans an
-ordinary shuffle join (with adaptive execution splitting hot states such as one state
-holding a large share of EV rows).
+No broadcast hint is given: Spark broadcasts the dimension only when its size check
+passes -- the planner compares the table's file-size estimate with
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks measured
+sizes at run time -- and otherwise plans a shuffle join, where adaptive skew handling
+splits hot states (one state can hold a large share of EV rows). The check costs no
+extra Spark job.
 """
 
 from __future__ import annotations
@@ -11,27 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The dimension is fixed at 48 rows; anything far larger is not a lookup table.
-MAX_BROADCAST_ROWS = 10_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large the
-    table is; above the bound the table is returned unmarked and joins shuffle instead.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def region_lookup(state_regions: DataFrame) -> DataFrame:
     """The dimension as (``_lookup_state``, ``_lookup_region``), ready for a join."""
-    dim = state_regions.select(
+    return state_regions.select(
         F.col("state_code").alias("_lookup_state"), F.col("region").alias("_lookup_region")
     )
-    return bounded_broadcast(dim)
 
 
 def with_region(

@@ -15,13 +15,14 @@ from voltlens.functions import parsing as P
 from voltlens.functions.regions import region_lookup, with_region
 
 
-def clean_consumption(raw: DataFrame) -> DataFrame:
+def clean_consumption(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw hourly grid readings to the typed consumption table, one row per input row.
 
     Text loses its commas; the data date is read as month/day/year (NULL when it is not
     a real date); the end-of-hour text splits into its date and time tokens; measures
     become doubles (NULL when empty or unparseable); ``forecast_higher`` compares the
-    parsed numbers, never the text. Nothing is dropped and repeated rows stay.
+    parsed numbers, never the text. Nothing is dropped and repeated rows stay. Raw
+    columns named in ``keep`` are carried through unchanged after the cleaned ones.
     """
     data_date = P.parse_mdy_date(P.strip_commas("data_date"))
     local = P.strip_commas("local_time_end")
@@ -38,6 +39,7 @@ def clean_consumption(raw: DataFrame) -> DataFrame:
             demand.alias("demand_mw"),
             P.parse_number("net_generation_mw").alias("net_generation_mw"),
             P.strip_commas("region").alias("region"),
+            *keep,
         )
         .withColumns(
             {
@@ -46,7 +48,7 @@ def clean_consumption(raw: DataFrame) -> DataFrame:
                 "forecast_higher": P.flag(F.col("demand_forecast_mw") > F.col("demand_mw")),
             }
         )
-        .select(*schemas.CONSUMPTION_COLUMNS)
+        .select(*schemas.CONSUMPTION_COLUMNS, *keep)
     )
 
 

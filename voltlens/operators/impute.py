@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlens.functions.parsing import nan_to_null
@@ -33,3 +33,42 @@ def impute_mean(df: DataFrame, cols: Sequence[str], suffix: str = "_imputed") ->
             for c in cols
         }
     )
+
+
+def grouped_imputed_means(
+    df: DataFrame, keys: Sequence[str], cols: dict[str, str]
+) -> DataFrame:
+    """Per group, the mean each column would have after :func:`impute_mean`, in one scan.
+
+    ``cols`` maps a source column to its output name. Filling every missing value with
+    the global mean ``g`` makes a group's imputed mean ``(S + (n - k) * g) / n``, where
+    ``S`` and ``k`` are the sum and count of the group's known values and ``n`` its row
+    count; ``g`` itself is ``sum(S) / sum(k)`` over all groups. So the detail table is
+    scanned and shuffled once, as partial sums per group (combined map-side, so a hot
+    group costs one record per task), and ``g`` comes from the grouped rows.
+
+    The grouped table has one row per distinct key -- bounded by the key domain (regions
+    times periods), not by data volume -- so the un-partitioned window that sums it
+    handles a few thousand rows at most.
+    """
+    parts = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[
+            agg
+            for i, c in enumerate(cols)
+            for agg in (
+                F.sum(nan_to_null(F.col(c).cast("double"))).alias(f"_s{i}"),
+                F.count(nan_to_null(F.col(c).cast("double"))).alias(f"_k{i}"),
+            )
+        ],
+    )
+    everything = Window.partitionBy()
+    outputs = []
+    for i, name in enumerate(cols.values()):
+        s, k, n = F.col(f"_s{i}"), F.col(f"_k{i}"), F.col("_n")
+        g = F.try_divide(F.sum(s).over(everything), F.sum(k).over(everything))
+        filled = F.coalesce(s, F.lit(0.0)) + (n - k) * g
+        outputs.append(
+            F.when(k == n, F.try_divide(s, k)).otherwise(F.try_divide(filled, n)).alias(name)
+        )
+    return parts.select(*keys, *outputs)

@@ -44,10 +44,10 @@ def impute_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_mean(clean_consumption(spark, data_dir), schemas.GRID_MEASURES)
 
 
-def _regional_means(imputed: DataFrame, period: str) -> DataFrame:
-    return imputed.groupBy("region", period).agg(
-        *[F.avg(c).alias(name) for c, name in _AVG_NAMES.items()]
-    )
+def _regional_means(clean: DataFrame, period: str) -> DataFrame:
+    """Means of the imputed measures per (region, period), from one grouped scan."""
+    measures = {m: _AVG_NAMES[f"{m}_imputed"] for m in schemas.GRID_MEASURES}
+    return impute.grouped_imputed_means(clean, ["region", period], measures)
 
 
 def consumption_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,26 +55,26 @@ def consumption_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ordered by region, then year descending.
     """
-    out = _regional_means(impute_consumption(spark, data_dir), "year")
+    out = _regional_means(clean_consumption(spark, data_dir), "year")
     return out.orderBy(F.asc("region"), F.desc("year"))
 
 
 def consumption_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means per region and 'MM/yyyy' month, latest calendar month first."""
-    out = _regional_means(impute_consumption(spark, data_dir), "month_year")
+    out = _regional_means(clean_consumption(spark, data_dir), "month_year")
     month = F.try_to_date(F.col("month_year"), "MM/yyyy")
     return out.orderBy(F.asc("region"), F.desc_nulls_last(month))
 
 
 def consumption_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means per region and hour number, pooled over all dates."""
-    out = _regional_means(impute_consumption(spark, data_dir), "hour_number")
+    out = _regional_means(clean_consumption(spark, data_dir), "hour_number")
     return out.orderBy(F.asc("region"), F.desc("hour_number"))
 
 
 def consumption_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly means with year-over-year growth of demand and net generation."""
-    yearly = _regional_means(impute_consumption(spark, data_dir), "year").filter(
+    yearly = _regional_means(clean_consumption(spark, data_dir), "year").filter(
         F.col("region").isNotNull() & F.col("year").isNotNull()
     )
     grown = trends.add_growth(
@@ -146,13 +146,25 @@ def grid_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
-CLEAN_CONSUMPTION_SQL = r"""
+def _date_sql(col: str) -> str:
+    """Reference SQL of the month/day/year date parse (commas removed first)."""
+    text = f"replace({col}, ',', '')"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({text}, '%m/%d/%Y') AS DATE) END"
+    )
+
+
+def clean_consumption_sql(source: str = "grid_hourly", keep: tuple[str, ...] = ()) -> str:
+    """Reference SQL of the consumption cleaning over the raw rows of ``source``."""
+    extra = "".join(f", {c}" for c in keep)
+    return r"""
 SELECT balancing_authority, data_date,
        CAST(year(data_date) AS INTEGER) AS year,
        strftime(data_date, '%m/%Y') AS month_year,
        hour_number, local_date, local_time,
        demand_forecast_mw, demand_mw, net_generation_mw, region,
-       CASE WHEN demand_forecast_mw > demand_mw THEN 1 ELSE 0 END AS forecast_higher
+       CASE WHEN demand_forecast_mw > demand_mw THEN 1 ELSE 0 END AS forecast_higher""" + extra + r"""
 FROM (
   SELECT replace(balancing_authority, ',', '') AS balancing_authority,
          CASE WHEN regexp_full_match(replace(data_date, ',', ''), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
@@ -163,11 +175,14 @@ FROM (
          TRY_CAST(trim(replace(demand_forecast_mw, ',', '')) AS DOUBLE) AS demand_forecast_mw,
          TRY_CAST(trim(replace(demand_mw, ',', '')) AS DOUBLE) AS demand_mw,
          TRY_CAST(trim(replace(net_generation_mw, ',', '')) AS DOUBLE) AS net_generation_mw,
-         replace(region, ',', '') AS region
-  FROM grid_hourly
+         replace(region, ',', '') AS region""" + extra + f"""
+  FROM {source}
 )
 """
 
+
+CLEAN_CONSUMPTION_SQL = clean_consumption_sql()
+
 IMPUTE_CONSUMPTION_SQL = f"""
 WITH c AS ({CLEAN_CONSUMPTION_SQL}),
 m AS (
@@ -241,6 +256,13 @@ CONSUMPTION_MISSING_COUNTS_SQL = "\nUNION ALL\n".join(
     for c in schemas.CONSUMPTION_COLUMNS
 )
 
+REGION_YEAR_DEMAND_SQL = f"""
+SELECT region, year, CAST(count(*) AS BIGINT) AS readings,
+       avg(CASE WHEN NOT isnan(demand_mw) THEN demand_mw END) AS avg_demand
+FROM ({CLEAN_CONSUMPTION_SQL})
+GROUP BY region, year
+"""
+
 _TRAINING_ROWS_SQL = f"""
 SELECT * FROM ({CLEAN_CONSUMPTION_SQL})
 WHERE demand_mw IS NOT NULL AND NOT isnan(demand_mw)
