@@ -114,7 +114,12 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    # Dynamic partition overwrite leaves no _SUCCESS marker at the table root, so the
+    # table exists once its folder holds a partition.
+    return fs.exists(hpath) and any(
+        status.isDirectory() and status.getPath().getName().startswith(f"{PARTITION}=")
+        for status in fs.listStatus(hpath)
+    )
 
 
 def merge_batch(
