@@ -44,7 +44,7 @@ def stream_table(
 
 
 def read_csv_typed(
-    spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None
+    spark: SparkSession, paths: str | list[str], schema: T.StructType | str | None = None
 ) -> DataFrame:
     """Headered CSV with a declared schema; types are inferred only when none is given."""
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
@@ -65,17 +65,19 @@ def read_yearly_files(
     paths: Iterable[str],
     schema: T.StructType,
     year_column: str = "rate_year",
-    year_pattern: str = r"(\d{4})",
+    year_pattern: str = r"_(\d{4})\.csv",
 ) -> DataFrame:
     """One scan over several yearly CSV files, tagging each row with the year of its file.
 
-    The year is taken from the file name through the hidden ``_metadata`` column, so a
+    The year is the first group of ``year_pattern`` in the file's path (a file named
+    ``..._2019.csv``, or a folder of that name holding part files), read through the
+    hidden ``_metadata`` column, so a
     single distributed scan replaces one read per file; the files' own header lines are
     skipped by the reader (quote-aware, so a comma inside a quoted utility name stays in
     its field).
     """
     data_fields = [f for f in schema.fields if f.name != year_column]
-    reader = spark.read.option("header", True).schema(T.StructType(data_fields))
+    reader = spark.read.option("header", True).option("escape", "\"").schema(T.StructType(data_fields))
     df = reader.csv(list(paths))
-    year = F.regexp_extract(F.col("_metadata.file_name"), year_pattern, 1)
+    year = F.regexp_extract(F.col("_metadata.file_path"), year_pattern, 1)
     return df.withColumn(year_column, (year).try_cast("int"))
