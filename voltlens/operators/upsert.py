@@ -144,27 +144,32 @@ def merge_batch(
         tag = batch_id if batch_id is not None else uuid.uuid4().hex
         bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={tag}")
     batch_latest = latest_revisions(keyed)
-    if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = batch_latest.select(PARTITION).distinct()
-        current = current.join(touched, PARTITION, "left_semi")
-        merged = latest_revisions(current.unionByName(batch_latest))
-    else:
-        merged = batch_latest
+    if not _table_exists(spark, table_path):
+        # Nothing to merge with and nothing being read: write the partitions directly.
+        _overwrite_partitions(batch_latest, table_path)
+        return
+    current = spark.read.parquet(table_path)
+    touched = batch_latest.select(PARTITION).distinct()
+    current = current.join(touched, PARTITION, "left_semi")
+    merged = latest_revisions(current.unionByName(batch_latest))
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(stage)
     try:
-        (
-            spark.read.parquet(stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(table_path)
-        )
+        _overwrite_partitions(spark.read.parquet(stage), table_path)
     finally:
         _remove_own_dir(spark, stage)
 
 
+def _overwrite_partitions(df: DataFrame, table_path: str) -> None:
+    """Replace exactly the year partitions present in ``df``; others stay untouched."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(table_path)
+    )
+
+
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed table's current contents as typed rows."""
     return cleaned_view(spark.read.parquet(table_path))
