@@ -139,6 +139,25 @@ def impute_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumption_by_authority_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean known demand and generation per balancing authority and year.
+
+    Authorities start reporting partway through the span and new ones keep joining, so
+    regional growth mixes real growth with coverage changes; this report separates them.
+    Means skip NULL and NaN (no imputation); ``first_date`` and ``last_date`` bound the
+    authority's parsed reading dates within the year.
+    """
+    clean = clean_consumption(spark, data_dir)
+    return clean.groupBy("balancing_authority", "year").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(nan_to_null(F.col("demand_mw"))).alias("demand_readings"),
+        F.avg(nan_to_null(F.col("demand_mw"))).alias("avg_demand"),
+        F.avg(nan_to_null(F.col("net_generation_mw"))).alias("avg_net_generation"),
+        F.min("data_date").alias("first_date"),
+        F.max("data_date").alias("last_date"),
+    )
+
+
 def grid_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw grid readings quarantined because a key or value does not parse, with the reason."""
     return cleaning.grid_reject_report(read_table(spark, data_dir, "grid_hourly"))
@@ -263,6 +282,16 @@ FROM ({CLEAN_CONSUMPTION_SQL})
 GROUP BY region, year
 """
 
+CONSUMPTION_BY_AUTHORITY_YEAR_SQL = f"""
+SELECT balancing_authority, year, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(CASE WHEN NOT isnan(demand_mw) THEN demand_mw END) AS BIGINT) AS demand_readings,
+       avg(CASE WHEN NOT isnan(demand_mw) THEN demand_mw END) AS avg_demand,
+       avg(CASE WHEN NOT isnan(net_generation_mw) THEN net_generation_mw END) AS avg_net_generation,
+       min(data_date) AS first_date, max(data_date) AS last_date
+FROM ({CLEAN_CONSUMPTION_SQL})
+GROUP BY balancing_authority, year
+"""
+
 _TRAINING_ROWS_SQL = f"""
 SELECT * FROM ({CLEAN_CONSUMPTION_SQL})
 WHERE demand_mw IS NOT NULL AND NOT isnan(demand_mw)
