@@ -69,7 +69,7 @@ def test_column_stats_against_brute_force(spark):
 def test_describe_uses_numeric_min_and_max(spark):
     df = spark.createDataFrame([("9.0",), ("10.0",)], "v string")
     r = profiling.describe_columns(df, ["v"]).collect()[0]
-    assert (r.min, r.max, r.count) == (9.0, 10.0, 2)
+    assert (r.min, r.max, r["count"]) == (9.0, 10.0, 2)
 
 
 def test_growth_uses_previous_available_year(spark):

@@ -22,8 +22,9 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    # Rounding can push |r| a hair past 1; clamp to the valid range.
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Rounding can push |r| a hair past 1; clamp to the valid range. greatest/least skip
+    # NULLs, so the clamp applies only where r is defined.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def growth_pct(current: str | Column, previous: str | Column) -> Column:
