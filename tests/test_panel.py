@@ -44,3 +44,28 @@ def test_schema_profile_and_shape(spark, scratch_dir):
     ba = prof[("grid_hourly", "balancing_authority")]
     assert (ba.position, ba.data_type, ba.populated) == (1, "string", 1)
     assert prof[("grid_hourly", "published_at")].data_type == "timestamp_ntz"
+
+
+def test_top_k_plans_without_a_global_sort(spark, data_root):
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        study.top_price_region_years(spark, f"{data_root}/sf0.001").explain()
+    plan = buffer.getvalue()
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
+
+
+def test_yearly_means_do_not_depend_on_input_partitioning(spark, data_root):
+    from voltlens.operators.cleaning import clean_consumption
+    from voltlens.plans import consumption
+    from voltlens.sources.tables import read_table
+
+    from .oracle import canonical_rows
+
+    raw = read_table(spark, f"{data_root}/sf0.001", "grid_hourly")
+    one = consumption._regional_means(clean_consumption(raw.coalesce(1)), "year")
+    many = consumption._regional_means(clean_consumption(raw.repartition(7)), "year")
+    assert canonical_rows(one.toPandas()) == canonical_rows(many.toPandas())
