@@ -134,3 +134,28 @@ def test_pearson_values_and_guards(spark):
     assert r.k is None
     one = df.limit(1).agg(pearson("d", "p").alias("a")).collect()[0]
     assert one.a is None
+
+
+def test_imputed_column_stats_equal_stats_of_the_filled_table(spark):
+    rng = random.Random(5)
+    rows = [
+        (rng.choice([None, float("nan"), float(rng.randint(0, 40))]), rng.choice([None, 2.5]), None)
+        for _ in range(3000)
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    direct = {r.column: r for r in profiling.imputed_column_stats(df, ["a", "b", "c"], 0.001).collect()}
+    filled = impute.impute_mean(df, ["a", "b", "c"])
+    slow = {
+        r.column[: -len("_imputed")]: r
+        for r in profiling.column_stats(filled, ["a_imputed", "b_imputed", "c_imputed"], 0.001).collect()
+    }
+    for name in ("a", "b"):
+        d, s = direct[name], slow[name]
+        assert d.n == s.n == 3000
+        assert math.isclose(d.mean, s.mean, rel_tol=1e-9)
+        assert math.isclose(d.stddev, s.stddev, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(d.mode, s.mode, rel_tol=1e-9)
+        known = sorted(filled.select(f"{name}_imputed").toPandas().iloc[:, 0])
+        ranks = [i + 1 for i, v in enumerate(known) if math.isclose(v, d.median, rel_tol=1e-9)]
+        assert any(abs(k - 1500) <= 0.001 * 3000 for k in ranks)
+    assert (direct["c"].n, direct["c"].mean, direct["c"].median, direct["c"].mode, direct["c"].stddev) == (0, None, None, None, None)

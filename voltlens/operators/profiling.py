@@ -163,3 +163,80 @@ def column_stats(
         .join(modes, "column", "left")
         .select("column", "n", "mean", "median", "mode", "stddev")
     )
+
+
+def imputed_column_stats(
+    df: DataFrame, cols: Sequence[str], relative_error: float
+) -> DataFrame:
+    """:func:`column_stats` of the columns as :func:`voltlens.operators.impute.impute_mean`
+    would fill them, without materialising the filled table first.
+
+    Filling ``n - k`` missing values with the known mean ``m`` leaves the mean at ``m``,
+    adds nothing to the squared deviations, and adds ``n - k`` to the count of the value
+    ``m``. So mean, deviation and mode come from one grouped count of the known values
+    per (column, value) -- combined map-side, one shuffle -- and only the median sketch
+    reads the detail again, with the fill value substituted from that same grouping.
+    """
+    accuracy = max(1, int(round(1.0 / relative_error)))
+    stacked = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column"),
+                        nan_to_null(F.col(c).cast("double")).alias("value"),
+                    )
+                    for c in cols
+                ]
+            )
+        ).alias("s")
+    ).select("s.column", "s.value")
+    counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
+    known_c = F.when(F.col("value").isNotNull(), F.col("c"))
+    per_column = counts.groupBy("column").agg(
+        F.sum("c").alias("n"),
+        F.coalesce(F.sum(known_c), F.lit(0)).alias("k"),
+        F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum(known_c)).alias("m"),
+    )
+    known = counts.filter(F.col("value").isNotNull()).join(per_column, "column")
+    spread = known.groupBy("column").agg(
+        F.sum(F.col("c") * (F.col("value") - F.col("m")) * (F.col("value") - F.col("m"))).alias("ss")
+    )
+    fill = F.col("n") - F.col("k")
+    candidates = known.select(
+        "column", "value", (F.col("c") + F.when(F.col("value") == F.col("m"), fill).otherwise(0)).alias("c")
+    ).unionByName(
+        per_column.filter(F.col("m").isNotNull() & (fill > 0)).select(
+            "column", F.col("m").alias("value"), fill.alias("c")
+        )
+    )
+    modes = (
+        candidates.groupBy("column", "value")
+        .agg(F.max("c").alias("c"))
+        .groupBy("column")
+        .agg(F.max_by("value", F.struct(F.col("c"), -F.col("value"))).alias("mode"))
+    )
+    fill_values = per_column.agg(
+        F.map_from_entries(F.collect_list(F.struct("column", "m"))).alias("fills")
+    ).scalar()
+    medians = stacked.groupBy("column").agg(
+        F.percentile_approx(
+            F.coalesce(F.col("value"), F.element_at(fill_values, F.col("column"))), 0.5, accuracy
+        ).alias("median")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    defined = F.col("m").isNotNull()
+    return (
+        names.join(per_column, "column", "left")
+        .join(spread, "column", "left")
+        .join(modes, "column", "left")
+        .join(medians, "column", "left")
+        .select(
+            "column",
+            F.when(defined, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"),
+            F.col("m").alias("mean"),
+            F.when(defined, F.col("median")).alias("median"),
+            "mode",
+            F.when(defined & (F.col("n") > 1), F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("stddev"),
+        )
+    )

@@ -98,8 +98,16 @@ def forecast_overshoot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumption_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, approximate median (rank error 0.0001), mode and deviation of each imputed measure."""
-    stats = profiling.column_stats(impute_consumption(spark, data_dir), IMPUTED_MEASURES, 0.0001)
-    return stats.select("column", "mean", "median", "mode", "stddev")
+    stats = profiling.imputed_column_stats(
+        clean_consumption(spark, data_dir), schemas.GRID_MEASURES, 0.0001
+    )
+    return stats.select(
+        F.concat(F.col("column"), F.lit("_imputed")).alias("column"),
+        "mean",
+        "median",
+        "mode",
+        "stddev",
+    )
 
 
 def generation_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
