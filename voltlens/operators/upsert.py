@@ -25,7 +25,9 @@ from voltlens.functions import parsing as P
 from voltlens.operators.cleaning import clean_consumption
 
 KEY = ["_key_authority", "_key_date", "hour_number"]
-PARTITION = "_key_year"
+# The keyed table is partitioned by the reading's year and month, so a late revision
+# rewrites one month of readings, not a year.
+PARTITIONS = ["_key_year", "_key_month"]
 # Tie-break order: what decides a winner first comes first in the struct.
 _PREFERENCE = [
     "published_at",
@@ -64,7 +66,8 @@ def with_revision_key(raw: DataFrame) -> DataFrame:
         {
             "_key_authority": P.strip_commas("balancing_authority"),
             "_key_date": key_date,
-            PARTITION: F.year(key_date),
+            "_key_year": F.year(key_date),
+            "_key_month": F.month(key_date),
         }
     )
 
@@ -91,10 +94,10 @@ def latest_revisions(keyed_raw: DataFrame) -> DataFrame:
     winner = F.max(F.struct(*[F.col(c) for c in _PREFERENCE + ["hour_number"]])).alias("w")
     return (
         keyed_raw.filter(_key_complete())
-        .groupBy(*KEY, PARTITION)
+        .groupBy(*KEY, *PARTITIONS)
         .agg(winner)
-        .select(*KEY, PARTITION, *[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS if c != "hour_number"])
-        .select(*RAW_COLUMNS, *KEY[:2], PARTITION)
+        .select(*KEY, *PARTITIONS, *[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS if c != "hour_number"])
+        .select(*RAW_COLUMNS, *KEY[:2], *PARTITIONS)
     )
 
 
@@ -117,7 +120,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     # Dynamic partition overwrite leaves no _SUCCESS marker at the table root, so the
     # table exists once its folder holds a partition.
     return fs.exists(hpath) and any(
-        status.isDirectory() and status.getPath().getName().startswith(f"{PARTITION}=")
+        status.isDirectory() and status.getPath().getName().startswith(f"{PARTITIONS[0]}=")
         for status in fs.listStatus(hpath)
     )
 
@@ -132,7 +135,7 @@ def merge_batch(
 ) -> None:
     """Merge a batch of raw grid readings into the keyed table at ``table_path``.
 
-    Only the year partitions the batch touches are read (the semi-join on the partition
+    Only the (year, month) partitions the batch touches are read (the semi-join on the partition
     column prunes the rest at run time) and rewritten (dynamic partition overwrite). The
     merged partitions are staged under ``staging_root`` first, because Spark cannot
     overwrite files it is still reading. Rows with an unparseable key go to
@@ -149,8 +152,8 @@ def merge_batch(
         _overwrite_partitions(batch_latest, table_path)
         return
     current = spark.read.parquet(table_path)
-    touched = batch_latest.select(PARTITION).distinct()
-    current = current.join(touched, PARTITION, "left_semi")
+    touched = batch_latest.select(*PARTITIONS).distinct()
+    current = current.join(touched, PARTITIONS, "left_semi")
     merged = latest_revisions(current.unionByName(batch_latest))
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(stage)
@@ -161,11 +164,11 @@ def merge_batch(
 
 
 def _overwrite_partitions(df: DataFrame, table_path: str) -> None:
-    """Replace exactly the year partitions present in ``df``; others stay untouched."""
+    """Replace exactly the (year, month) partitions present in ``df``; others stay untouched."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
+        .partitionBy(*PARTITIONS)
         .parquet(table_path)
     )
 
