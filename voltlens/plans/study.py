@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlens import schemas
 from voltlens.functions.regions import region_lookup
 from voltlens.functions.stats import pearson
 from voltlens.operators import profiling, ranking
@@ -236,3 +237,27 @@ TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count FROM {t}"
     for t in INPUT_TABLES
 )
+
+
+# DuckDB's type names and the Spark simple type names they correspond to.
+_SPARK_TYPE_OF_DUCKDB = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+_TYPE_CASE = "CASE column_type " + " ".join(
+    f"WHEN '{d}' THEN '{s}'" for d, s in _SPARK_TYPE_OF_DUCKDB.items()
+) + " ELSE lower(column_type) END"
+
+SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+    f"(SELECT CAST(p AS INTEGER) FROM (SELECT column_name AS c, row_number() OVER () AS p "
+    f"FROM (DESCRIBE {t})) WHERE c = '{f.name}') AS position, "
+    f"(SELECT {_TYPE_CASE} FROM (DESCRIBE {t}) WHERE column_name = '{f.name}') AS data_type, "
+    f"CAST(count({f.name}) AS BIGINT) AS populated FROM {t}"
+    for t in INPUT_TABLES
+    for f in schemas.RAW_TABLES[t].fields
+)
