@@ -47,3 +47,21 @@ def test_linear_fit_matches_mllib(spark):
         F.max(F.abs(F.col("prediction") - F.col("p"))).alias("d")
     ).collect()[0].d
     assert diff < 1e-9
+
+
+def test_mllib_path_agrees_with_closed_form_for_one_feature(spark):
+    df = _sample(spark)
+    closed = regression.fit_linear(df, "y", "x").collect()[0]
+    ml = regression.fit_linear_mllib(df, "y", ["x"]).collect()[0]
+    assert math.isclose(ml.coef_x, closed.slope, rel_tol=1e-9)
+    assert math.isclose(ml.intercept, closed.intercept, rel_tol=1e-9)
+    assert math.isclose(ml.r2, closed.r2, rel_tol=1e-9) and ml.n_rows == closed.n_rows
+
+
+def test_mllib_path_fits_several_features(spark):
+    rng = random.Random(2)
+    rows = [(a, b, 1.0 + 2.0 * a - 3.0 * b) for a, b in ((rng.uniform(0, 9), rng.uniform(0, 9)) for _ in range(200))]
+    df = spark.createDataFrame(rows + [(None, 1.0, 2.0)], "a double, b double, y double")
+    fit = regression.fit_linear_mllib(df, "y", ["a", "b"]).collect()[0]
+    assert math.isclose(fit.coef_a, 2.0, rel_tol=1e-9) and math.isclose(fit.coef_b, -3.0, rel_tol=1e-9)
+    assert math.isclose(fit.intercept, 1.0, rel_tol=1e-9) and fit.n_rows == 200

@@ -78,3 +78,31 @@ def impute_regression(
             predicted_flag: missing,
         }
     )
+
+
+def fit_linear_mllib(df: DataFrame, label: str, features: list[str]) -> DataFrame:
+    """Least squares of ``label`` on several features with Spark MLlib, as a one-row table.
+
+    Uses ``VectorAssembler`` and ``LinearRegression`` (normal-equation solver, no
+    regularisation), which fits in one distributed aggregation pass; rows with any
+    missing value (NULL or NaN) are left out. Returns intercept, one coefficient per
+    feature (``coef_<feature>``), in-sample r2 and the training row count. Fitting runs
+    eagerly, as MLlib estimators do.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    cond = ~is_missing(label, True)
+    for f in features:
+        cond = cond & ~is_missing(f, True)
+    train = df.filter(cond).select(F.col(label).cast("double").alias("_label"), *features)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(train)
+    model = LinearRegression(
+        featuresCol="_features", labelCol="_label", regParam=0.0, solver="normal"
+    ).fit(assembled)
+    summary = model.summary
+    row = [float(model.intercept), *[float(c) for c in model.coefficients], float(summary.r2), int(summary.numInstances)]
+    schema = ", ".join(
+        ["intercept double", *[f"coef_{f} double" for f in features], "r2 double", "n_rows bigint"]
+    )
+    return df.sparkSession.createDataFrame([tuple(row)], schema)
