@@ -164,9 +164,15 @@ def merge_batch(
 
 
 def _overwrite_partitions(df: DataFrame, table_path: str) -> None:
-    """Replace exactly the (year, month) partitions present in ``df``; others stay untouched."""
+    """Replace exactly the (year, month) partitions present in ``df``; others stay untouched.
+
+    The rebalance hint lets adaptive execution size the write tasks per partition value:
+    a hot month is split across several tasks and small months share one, so each month
+    gets a few well-sized files instead of one file per upstream task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table_path)
