@@ -159,3 +159,52 @@ def test_imputed_column_stats_equal_stats_of_the_filled_table(spark):
         ranks = [i + 1 for i, v in enumerate(known) if math.isclose(v, d.median, rel_tol=1e-9)]
         assert any(abs(k - 1500) <= 0.001 * 3000 for k in ranks)
     assert (direct["c"].n, direct["c"].mean, direct["c"].median, direct["c"].mode, direct["c"].stddev) == (0, None, None, None, None)
+
+
+def _brute_force_stats(values, relative_error):
+    known = sorted(v for v in values if v is not None and not math.isnan(v))
+    n = len(known)
+    counts = pd.Series(known).value_counts()
+    top = counts.max()
+    return {
+        "n": n,
+        "mean": sum(known) / n,
+        "std": pd.Series(known).std(),
+        "mode": min(v for v, c in counts.items() if c == top),
+        "sorted": known,
+        "tol": relative_error * n,
+    }
+
+
+def _median_ok(value, expected):
+    ranks = [i + 1 for i, v in enumerate(expected["sorted"]) if math.isclose(v, value, rel_tol=1e-12)]
+    return any(abs(k - expected["n"] / 2) <= max(expected["tol"], 1) for k in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_consumption_column_stats_against_brute_force(spark, data_root, folder):
+    from voltlens.plans import consumption
+
+    data_dir = f"{data_root}/{folder}"
+    filled = consumption.impute_consumption(spark, data_dir).toPandas()
+    got = {r.column: r for r in consumption.consumption_column_stats(spark, data_dir).collect()}
+    assert set(got) == {"demand_forecast_mw_imputed", "demand_mw_imputed", "net_generation_mw_imputed"}
+    for column, r in got.items():
+        expected = _brute_force_stats(list(filled[column]), 0.0001)
+        assert math.isclose(r.mean, expected["mean"], rel_tol=1e-9)
+        assert math.isclose(r.stddev, expected["std"], rel_tol=1e-9)
+        assert math.isclose(r.mode, expected["mode"], rel_tol=1e-9)
+        assert _median_ok(r.median, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_odometer_stats_against_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    readings = list(ev.clean_ev(spark, data_dir).toPandas()["odometer_reading"])
+    r = ev.odometer_stats(spark, data_dir).collect()[0]
+    expected = _brute_force_stats(readings, 0.01)
+    assert r.rows == expected["n"] == len(readings)
+    assert math.isclose(r.mean, expected["mean"], rel_tol=1e-9)
+    assert math.isclose(r.stddev, expected["std"], rel_tol=1e-9)
+    assert r.mode == expected["mode"]
+    assert _median_ok(r.median, expected)

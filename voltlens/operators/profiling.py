@@ -9,6 +9,7 @@ buffer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,14 @@ from voltlens.functions.parsing import is_missing, nan_to_null
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
+# Merging the per-task quantile sketches adds to a single sketch's rank error, so sketches
+# are built this many times finer than the rank error a caller asks for.
+SKETCH_MARGIN = 10
+
+
+def _sketch_accuracy(relative_error: float) -> int:
+    return max(1, int(math.ceil(SKETCH_MARGIN / relative_error)))
+
 
 def _unpivot_one_row(agg_row: DataFrame, names: Sequence[str], value_name: str) -> DataFrame:
     """Turn a one-row aggregate with one column per name into (column, value) rows."""
@@ -124,10 +133,11 @@ def column_stats(
 
     Values are the column's non-NULL, non-NaN entries, repeated rows counted each time.
     The median is an input value whose rank is within ``relative_error * n`` of ``n / 2``
-    (a mergeable sketch); the mode is the most frequent value, the smallest on ties,
+    (a mergeable sketch, built finer than that bound because merging per-task sketches
+    adds error); the mode is the most frequent value, the smallest on ties,
     found with a grouped count so that no single task holds the whole distribution.
     """
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    accuracy = _sketch_accuracy(relative_error)
     stacked = (
         df.select(
             F.explode(
@@ -177,7 +187,7 @@ def imputed_column_stats(
     per (column, value) -- combined map-side, one shuffle -- and only the median sketch
     reads the detail again, with the fill value substituted from that same grouping.
     """
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    accuracy = _sketch_accuracy(relative_error)
     stacked = df.select(
         F.explode(
             F.array(
