@@ -66,6 +66,6 @@ def test_yearly_means_do_not_depend_on_input_partitioning(spark, data_root):
     from .oracle import canonical_rows
 
     raw = read_table(spark, f"{data_root}/sf0.001", "grid_hourly")
-    one = consumption._regional_means(clean_consumption(raw.coalesce(1)), "year")
-    many = consumption._regional_means(clean_consumption(raw.repartition(7)), "year")
+    one = consumption.regional_imputed_means(clean_consumption(raw.coalesce(1)), "year")
+    many = consumption.regional_imputed_means(clean_consumption(raw.repartition(7)), "year")
     assert canonical_rows(one.toPandas()) == canonical_rows(many.toPandas())

@@ -67,8 +67,8 @@ def run_consumption(spark: SparkSession, data_dir: str, out: str) -> None:
         f"{out}/reports/consumption_column_stats",
     )
     for period, name in (("month_year", "by_month"), ("hour_number", "by_hour")):
-        write_report(consumption._regional_means(clean, period), f"{out}/reports/consumption_{name}")
-    yearly = consumption._regional_means(clean, "year").filter(
+        write_report(consumption.regional_imputed_means(clean, period), f"{out}/reports/consumption_{name}")
+    yearly = consumption.regional_imputed_means(clean, "year").filter(
         F.col("region").isNotNull() & F.col("year").isNotNull()
     )
     growth = trends.add_growth(
@@ -92,7 +92,7 @@ def run_rates(spark: SparkSession, data_dir: str, out: str) -> None:
     write_table(cleaning.rates_reject_report(raw, dim), f"{out}/rates_quarantine")
     write_table(cleaning.clean_rates(raw, dim), f"{out}/rates_clean", partition_by=["year"])
     clean = _reread(spark, f"{out}/rates_clean")
-    write_report(rates._by_region_year(clean), f"{out}/reports/rates_by_region_year")
+    write_report(rates.rate_means_by_region_year(clean), f"{out}/reports/rates_by_region_year")
     yearly = spark.read.option("header", True).schema(
         "region string, year int, avg_comm_rate double, avg_ind_rate double, "
         "avg_res_rate double, avg_rate double, above_avg_res_count bigint"

@@ -29,7 +29,7 @@ KEY = ["_key_authority", "_key_date", "hour_number"]
 # rewrites one month of readings, not a year.
 PARTITIONS = ["_key_year", "_key_month"]
 # Tie-break order: what decides a winner first comes first in the struct.
-_PREFERENCE = [
+PREFERENCE = [
     "published_at",
     "demand_mw",
     "demand_forecast_mw",
@@ -91,7 +91,7 @@ def latest_revisions(keyed_raw: DataFrame) -> DataFrame:
     Input must carry the key columns of :func:`with_revision_key`; rows with an
     incomplete key are left out.
     """
-    winner = F.max(F.struct(*[F.col(c) for c in _PREFERENCE + ["hour_number"]])).alias("w")
+    winner = F.max(F.struct(*[F.col(c) for c in PREFERENCE + ["hour_number"]])).alias("w")
     return (
         keyed_raw.filter(_key_complete())
         .groupBy(*KEY, *PARTITIONS)

@@ -44,7 +44,7 @@ def impute_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_mean(clean_consumption(spark, data_dir), schemas.GRID_MEASURES)
 
 
-def _regional_means(clean: DataFrame, period: str) -> DataFrame:
+def regional_imputed_means(clean: DataFrame, period: str) -> DataFrame:
     """Means of the imputed measures per (region, period), from one grouped scan."""
     measures = {m: _AVG_NAMES[f"{m}_imputed"] for m in schemas.GRID_MEASURES}
     return impute.grouped_imputed_means(clean, ["region", period], measures)
@@ -55,26 +55,26 @@ def consumption_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ordered by region, then year descending.
     """
-    out = _regional_means(clean_consumption(spark, data_dir), "year")
+    out = regional_imputed_means(clean_consumption(spark, data_dir), "year")
     return out.orderBy(F.asc("region"), F.desc("year"))
 
 
 def consumption_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means per region and 'MM/yyyy' month, latest calendar month first."""
-    out = _regional_means(clean_consumption(spark, data_dir), "month_year")
+    out = regional_imputed_means(clean_consumption(spark, data_dir), "month_year")
     month = F.try_to_date(F.col("month_year"), "MM/yyyy")
     return out.orderBy(F.asc("region"), F.desc_nulls_last(month))
 
 
 def consumption_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means per region and hour number, pooled over all dates."""
-    out = _regional_means(clean_consumption(spark, data_dir), "hour_number")
+    out = regional_imputed_means(clean_consumption(spark, data_dir), "hour_number")
     return out.orderBy(F.asc("region"), F.desc("hour_number"))
 
 
 def consumption_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly means with year-over-year growth of demand and net generation."""
-    yearly = _regional_means(clean_consumption(spark, data_dir), "year").filter(
+    yearly = regional_imputed_means(clean_consumption(spark, data_dir), "year").filter(
         F.col("region").isNotNull() & F.col("year").isNotNull()
     )
     grown = trends.add_growth(
@@ -173,7 +173,7 @@ def grid_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
-def _date_sql(col: str) -> str:
+def date_sql(col: str) -> str:
     """Reference SQL of the month/day/year date parse (commas removed first)."""
     text = f"replace({col}, ',', '')"
     return (

@@ -42,7 +42,8 @@ def rates_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_region_year(clean: DataFrame) -> DataFrame:
+def rate_means_by_region_year(clean: DataFrame) -> DataFrame:
+    """Mean rates and the high-residential-rate count per (region, year) of cleaned rows."""
     return clean.groupBy("region", "year").agg(
         F.avg("comm_rate").alias("avg_comm_rate"),
         F.avg("ind_rate").alias("avg_ind_rate"),
@@ -54,7 +55,7 @@ def _by_region_year(clean: DataFrame) -> DataFrame:
 
 def rates_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rates and count of high residential rates per region and year."""
-    return _by_region_year(clean_rates(spark, data_dir))
+    return rate_means_by_region_year(clean_rates(spark, data_dir))
 
 
 def rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlens.operators import upsert
-from voltlens.plans.consumption import _date_sql, clean_consumption_sql
+from voltlens.plans.consumption import clean_consumption_sql, date_sql
 from voltlens.sources.sinks import checkpoint_root
 from voltlens.sources.tables import read_table
 
@@ -35,17 +35,17 @@ def upsert_grid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
-_PREFERENCE_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in upsert._PREFERENCE)
+_PREFERENCE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in upsert.PREFERENCE)
 
 UPSERT_GRID_READINGS_SQL = f"""
 WITH k AS (
-  SELECT *, replace(balancing_authority, ',', '') AS ka, {_date_sql('data_date')} AS kd
+  SELECT *, replace(balancing_authority, ',', '') AS ka, {date_sql('data_date')} AS kd
   FROM grid_hourly
 ),
 latest AS (
   SELECT * EXCLUDE (ka, kd) FROM k
   WHERE ka IS NOT NULL AND kd IS NOT NULL AND hour_number IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {_PREFERENCE_SQL}) = 1
+  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {_PREFERENCE_ORDER_SQL}) = 1
 )
 SELECT balancing_authority, data_date, hour_number, year, month_year, local_date, local_time,
        demand_forecast_mw, demand_mw, net_generation_mw, region, forecast_higher,

@@ -34,8 +34,8 @@ PANEL_COLUMNS = ["region", "year", "avg_demand", "avg_net_generation", "avg_rate
 
 
 def _yearly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    demand = consumption._regional_means(consumption.clean_consumption(spark, data_dir), "year")
-    price = rates._by_region_year(rates.clean_rates(spark, data_dir))
+    demand = consumption.regional_imputed_means(consumption.clean_consumption(spark, data_dir), "year")
+    price = rates.rate_means_by_region_year(rates.clean_rates(spark, data_dir))
     adoption = ev.adoption_counts(ev.clean_ev(spark, data_dir))
     return demand, price, adoption
 

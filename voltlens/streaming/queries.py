@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from voltlens.functions.parsing import nan_to_null
 from voltlens.operators import cleaning, upsert
 from voltlens.plans.ev import adoption_counts
-from voltlens.plans.rates import _by_region_year
+from voltlens.plans.rates import rate_means_by_region_year
 
 Trigger = Mapping[str, object]
 
@@ -134,5 +134,5 @@ def start_rates_by_region_year(
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
     """Update regional rate averages as yearly rate files land."""
-    report = _by_region_year(cleaning.clean_rates(source, state_regions))
+    report = rate_means_by_region_year(cleaning.clean_rates(source, state_regions))
     return start_report(report, table_path, checkpoint_path, trigger)
