@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltlens.operators import upsert
 from voltlens.plans.consumption import clean_consumption_sql, date_sql
@@ -33,6 +34,41 @@ def upsert_grid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.read_keyed_table(spark, f"{root}/table")
 
 
+def revision_summary(raw: DataFrame) -> DataFrame:
+    """Per delivery file: rows, rows without a usable key, rows that are their key's
+    latest revision, and rows superseded (by a later revision or as a repeat).
+
+    Two aggregations of the feed -- rows per file, and latest-revision winners per file --
+    each reduced to one row per file before they meet, so the join is tiny.
+    """
+    keyed = upsert.with_revision_key(raw)
+    complete = (
+        F.col("_key_authority").isNotNull()
+        & F.col("_key_date").isNotNull()
+        & F.col("hour_number").isNotNull()
+    )
+    totals = keyed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~complete).alias("unkeyed_rows"),
+    )
+    winners = (
+        upsert.latest_revisions(keyed).groupBy("source_file").agg(F.count(F.lit(1)).alias("latest_rows"))
+    )
+    return (
+        totals.join(winners, "source_file", "left")
+        .withColumn("latest_rows", F.coalesce(F.col("latest_rows"), F.lit(0)).cast("bigint"))
+        .withColumn(
+            "superseded_rows", F.col("rows") - F.col("unkeyed_rows") - F.col("latest_rows")
+        )
+        .select("source_file", "rows", "unkeyed_rows", "latest_rows", "superseded_rows")
+    )
+
+
+def grid_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each grid delivery file is still current after later revisions."""
+    return revision_summary(read_table(spark, data_dir, "grid_hourly"))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _PREFERENCE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in upsert.PREFERENCE)
@@ -52,3 +88,25 @@ SELECT balancing_authority, data_date, hour_number, year, month_year, local_date
        published_at, source_file
 FROM ({clean_consumption_sql('latest', ('published_at', 'source_file'))})
 """
+
+GRID_REVISION_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT *, replace(balancing_authority, ',', '') AS ka, {date_sql('data_date')} AS kd
+  FROM grid_hourly
+),
+latest AS (
+  SELECT source_file FROM k
+  WHERE ka IS NOT NULL AND kd IS NOT NULL AND hour_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {_PREFERENCE_ORDER_SQL}) = 1
+),
+w AS (SELECT source_file, count(*) AS latest_rows FROM latest GROUP BY source_file),
+t AS (
+  SELECT source_file, count(*) AS rows,
+         count_if(ka IS NULL OR kd IS NULL OR hour_number IS NULL) AS unkeyed_rows
+  FROM k GROUP BY source_file
+)
+SELECT t.source_file, CAST(t.rows AS BIGINT) AS rows, CAST(t.unkeyed_rows AS BIGINT) AS unkeyed_rows,
+       CAST(coalesce(w.latest_rows, 0) AS BIGINT) AS latest_rows,
+       CAST(t.rows - t.unkeyed_rows - coalesce(w.latest_rows, 0) AS BIGINT) AS superseded_rows
+FROM t LEFT JOIN w ON t.source_file = w.source_file
+"""
