@@ -29,6 +29,14 @@ def _sketch_accuracy(relative_error: float) -> int:
     return max(1, int(math.ceil(SKETCH_MARGIN / relative_error)))
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A small table of literal rows, planned as JVM literals rather than a Python data source."""
+    structs = [
+        F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def _unpivot_one_row(agg_row: DataFrame, names: Sequence[str], value_name: str) -> DataFrame:
     """Turn a one-row aggregate with one column per name into (column, value) rows."""
     return agg_row.unpivot([], list(names), "column", value_name)
@@ -87,9 +95,10 @@ def schema_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     parts = []
     for name, df in tables.items():
         fields = df.schema.fields
-        meta = spark.createDataFrame(
+        meta = literal_table(
+            spark,
             [(name, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)],
-            "table_name string, column_name string, position int, data_type string",
+            ["table_name", "column_name", "position", "data_type"],
         )
         counts = df.agg(*[F.count(F.col(f.name)).alias(f.name) for f in fields]).unpivot(
             [], [f.name for f in fields], "column_name", "populated"
@@ -167,7 +176,7 @@ def column_stats(
         .groupBy("column")
         .agg(F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"))
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    names = literal_table(df.sparkSession, [(c,) for c in cols], ["column"])
     return (
         names.join(moments, "column", "left")
         .join(modes, "column", "left")
@@ -234,7 +243,7 @@ def imputed_column_stats(
             F.coalesce(F.col("value"), F.element_at(fill_values, F.col("column"))), 0.5, accuracy
         ).alias("median")
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    names = literal_table(df.sparkSession, [(c,) for c in cols], ["column"])
     defined = F.col("m").isNotNull()
     return (
         names.join(per_column, "column", "left")

@@ -101,8 +101,9 @@ def fit_linear_mllib(df: DataFrame, label: str, features: list[str]) -> DataFram
         featuresCol="_features", labelCol="_label", regParam=0.0, solver="normal"
     ).fit(assembled)
     summary = model.summary
-    row = [float(model.intercept), *[float(c) for c in model.coefficients], float(summary.r2), int(summary.numInstances)]
-    schema = ", ".join(
-        ["intercept double", *[f"coef_{f} double" for f in features], "r2 double", "n_rows bigint"]
-    )
-    return df.sparkSession.createDataFrame([tuple(row)], schema)
+    from voltlens.operators.profiling import literal_table
+
+    row = (float(model.intercept), *[float(c) for c in model.coefficients], float(summary.r2))
+    names = ["intercept", *[f"coef_{f}" for f in features], "r2"]
+    fitted = literal_table(df.sparkSession, [row], names)
+    return fitted.withColumn("n_rows", F.lit(int(summary.numInstances)).cast("bigint"))
