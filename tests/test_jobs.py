@@ -9,10 +9,11 @@ from .oracle import canonical_rows
 def test_batch_jobs_write_tables_and_reports(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/sf0.001"
     out = f"{scratch_dir}/out"
-    jobs.run_consumption(spark, data_dir, out)
-    jobs.run_rates(spark, data_dir, out)
-    jobs.run_ev(spark, data_dir, out)
-    jobs.run_study(spark, data_dir, out, [f"{scratch_dir}/panel_copy"])
+    inputs = jobs.load_inputs(spark, data_dir)
+    jobs.run_consumption(spark, inputs["grid_hourly"], out)
+    jobs.run_rates(spark, inputs["utility_rates"], inputs["state_regions"], out)
+    jobs.run_ev(spark, inputs["ev_registrations"], inputs["state_regions"], out)
+    jobs.run_study(spark, inputs, out, [f"{scratch_dir}/panel_copy"])
     raw_rows = spark.read.parquet(f"{data_dir}/grid_hourly.parquet").count()
     assert spark.read.parquet(f"{out}/consumption").count() == raw_rows
     assert spark.read.parquet(f"{out}/consumption_imputed").count() == raw_rows
@@ -21,3 +22,48 @@ def test_batch_jobs_write_tables_and_reports(spark, data_root, scratch_dir):
     expected = canonical_rows(study.build_panel(spark, data_dir).toPandas())
     for path in (f"{out}/panel", f"{scratch_dir}/panel_copy"):
         assert canonical_rows(spark.read.parquet(path).toPandas()) == expected
+
+
+def _write_text(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write(text)
+
+
+def test_command_line_runs_from_delivered_csv_files(spark, scratch_dir):
+    # Made-up delivery files for the test.
+    _write_text(
+        f"{scratch_dir}/in/grid_2019_h1.csv",
+        "Balancing Authority,Data Date,Hour Number,Local Time at End of Hour,Demand Forecast (MW),"
+        "Demand (MW),Net Generation (MW),Region\n"
+        'AAAA,01/02/2019,1,01/02/2019 1:00:00 AM,"1,200",950,900,NW\n'
+        "BBBB,01/02/2019,2,01/02/2019 2:00:00 AM,900,,800,CAL\n",
+    )
+    _write_text(
+        f"{scratch_dir}/in/electricity_rates_2019.csv",
+        "zip,eiaid,utility_name,state,service_type,ownership,comm_rate,ind_rate,res_rate\n"
+        "98001,8,North Power,WA,Delivery,Cooperative,0.09,0.04,0.13\n"
+        '90001,9,"South, Power",CA,Bundled,Municipal,0.12,0.08,0.20\n',
+    )
+    _write_text(
+        f"{scratch_dir}/in/ev.csv",
+        "Model Year,Make,Model,Electric Range,Odometer Reading,Odometer Code,New or Used Vehicle,"
+        "Transaction Year,State of Residence\n"
+        "2019,MAKE,M1,200,100,Actual Mileage,New,2019,WA\n"
+        "2018,MAKE,M2,0,900,Actual Mileage,Used,2019,CA\n",
+    )
+    _write_text(f"{scratch_dir}/in/state_regions.csv", "state_code,region\nWA,NW\nCA,CAL\n")
+    out = f"{scratch_dir}/out"
+    jobs.main(
+        [
+            "all",
+            "--grid-csv", f"{scratch_dir}/in/grid_2019_h1.csv",
+            "--rates-csv", f"{scratch_dir}/in/electricity_rates_2019.csv",
+            "--ev-csv", f"{scratch_dir}/in/ev.csv",
+            "--state-regions", f"{scratch_dir}/in/state_regions.csv",
+            "--out", out,
+        ]
+    )
+    panel = {(r.region, r.year, r.ev_adoption_count) for r in spark.read.parquet(f"{out}/panel").collect()}
+    assert panel == {("NW", 2019, 1), ("CAL", 2019, 1)}
+    assert spark.read.parquet(f"{out}/consumption").count() == 2

@@ -10,6 +10,8 @@ Run from the command line::
 
     python -m voltlens.jobs consumption --data /path/to/raw --out /path/to/output
     python -m voltlens.jobs study --data /path/to/raw --out /path/to/output --panel-copy /other/place
+    python -m voltlens.jobs all --grid-csv h1.csv --grid-csv h2.csv --rates-csv rates_2019.csv \
+        --ev-csv ev.csv --state-regions state_regions.csv --out /path/to/output
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from voltlens.functions.parsing import nan_to_null
 from voltlens.functions.stats import pearson
 from voltlens.operators import cleaning, impute, profiling, ranking, regression, trends
 from voltlens.plans import consumption, ev, rates, study
+from voltlens.sources import delivered
 from voltlens.sources.sinks import write_many, write_report, write_table
 from voltlens.sources.tables import read_table
 
@@ -32,9 +35,8 @@ def _reread(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_consumption(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Clean, profile, impute and roll up the grid readings; fit demand on generation."""
-    raw = read_table(spark, data_dir, "grid_hourly")
+def run_consumption(spark: SparkSession, raw: DataFrame, out: str) -> None:
+    """Clean, profile, impute and roll up raw grid readings; fit demand on generation."""
     write_table(cleaning.grid_reject_report(raw), f"{out}/grid_quarantine")
     write_table(cleaning.clean_consumption(raw), f"{out}/consumption", partition_by=["year"])
     clean = _reread(spark, f"{out}/consumption").select(*schemas.CONSUMPTION_COLUMNS)
@@ -77,10 +79,8 @@ def run_consumption(spark: SparkSession, data_dir: str, out: str) -> None:
     write_report(growth.orderBy(F.asc("region"), F.desc("year")), f"{out}/reports/consumption_yearly_growth")
 
 
-def run_rates(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Ingest, profile, impute and clean the rate files; regional averages and growth."""
-    raw = read_table(spark, data_dir, "utility_rates")
-    dim = read_table(spark, data_dir, "state_regions")
+def run_rates(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> None:
+    """Ingest, profile, impute and clean raw rate rows; regional averages and growth."""
     write_table(cleaning.ingest_rate_files(raw), f"{out}/rates_typed", partition_by=["year"])
     typed = _reread(spark, f"{out}/rates_typed").select(*schemas.RATE_FILE_COLUMNS)
     write_report(
@@ -108,10 +108,8 @@ def run_rates(spark: SparkSession, data_dir: str, out: str) -> None:
     write_report(profiling.describe_columns(yearly, rates.RATE_AVERAGES), f"{out}/reports/rate_average_describe")
 
 
-def run_ev(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Profile, de-duplicate and clean the EV feed; adoption report and odometer study."""
-    raw = read_table(spark, data_dir, "ev_registrations")
-    dim = read_table(spark, data_dir, "state_regions")
+def run_ev(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> None:
+    """Profile, de-duplicate and clean raw EV transactions; adoption and odometer reports."""
     write_report(profiling.null_counts(raw), f"{out}/reports/ev_profile")
     write_report(profiling.zero_share(raw, "odometer_reading"), f"{out}/reports/odometer_zero_share")
     write_table(cleaning.dedupe_rows(raw), f"{out}/ev_registrations_distinct")
@@ -126,9 +124,19 @@ def run_ev(spark: SparkSession, data_dir: str, out: str) -> None:
     write_report(ev.odometer_bands(flagged), f"{out}/reports/odometer_band_share")
 
 
-def run_study(spark: SparkSession, data_dir: str, out: str, panel_copies: list[str]) -> None:
+def run_study(
+    spark: SparkSession,
+    inputs: dict[str, DataFrame],
+    out: str,
+    panel_copies: list[str],
+) -> None:
     """The region-year panel (written to every destination), rankings and correlations."""
-    panel = study.build_panel(spark, data_dir)
+    dim = inputs["state_regions"]
+    panel = study.join_panel(
+        consumption.regional_imputed_means(cleaning.clean_consumption(inputs["grid_hourly"]), "year"),
+        rates.rate_means_by_region_year(cleaning.clean_rates(inputs["utility_rates"], dim)),
+        ev.adoption_counts(cleaning.clean_ev(inputs["ev_registrations"], dim)),
+    )
     write_many(panel, [f"{out}/panel", *panel_copies], fmt="parquet")
     stored = _reread(spark, f"{out}/panel")
     for measure, name in (("avg_demand", "demand"), ("avg_rate", "price"), ("ev_adoption_count", "ev")):
@@ -145,22 +153,58 @@ def run_study(spark: SparkSession, data_dir: str, out: str, panel_copies: list[s
     )
 
 
+def load_inputs(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    grid_csv: list[str] | None = None,
+    rates_csv: list[str] | None = None,
+    ev_csv: list[str] | None = None,
+    state_regions: str | None = None,
+) -> dict[str, DataFrame]:
+    """The four raw inputs, from a folder of ``<table>.parquet`` tables or from delivered
+    CSV files (any mix; CSV files take precedence for their table)."""
+    inputs: dict[str, DataFrame] = {}
+    if data_dir:
+        inputs = {t: read_table(spark, data_dir, t) for t in schemas.RAW_TABLES}
+    if grid_csv:
+        inputs["grid_hourly"] = delivered.grid_from_csv(spark, grid_csv)
+    if rates_csv:
+        inputs["utility_rates"] = delivered.rates_from_csv(spark, rates_csv)
+    if ev_csv:
+        inputs["ev_registrations"] = delivered.ev_from_csv(spark, ev_csv)
+    if state_regions:
+        reader = spark.read.schema(schemas.STATE_REGIONS)
+        inputs["state_regions"] = (
+            reader.option("header", True).csv(state_regions)
+            if state_regions.endswith(".csv")
+            else reader.parquet(state_regions)
+        )
+    return inputs
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["consumption", "rates", "ev", "study", "all"])
-    parser.add_argument("--data", required=True, help="folder holding the raw <table>.parquet inputs")
+    parser.add_argument("--data", help="folder holding the raw <table>.parquet inputs")
+    parser.add_argument("--grid-csv", action="append", help="delivered grid CSV file (repeatable)")
+    parser.add_argument("--rates-csv", action="append", help="delivered yearly rate CSV file (repeatable)")
+    parser.add_argument("--ev-csv", action="append", help="delivered EV CSV file (repeatable)")
+    parser.add_argument("--state-regions", help="state_code,region table (Parquet, or CSV with header)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--panel-copy", action="append", default=[], help="extra panel destination")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"voltlens-{args.job}").getOrCreate()
+    inputs = load_inputs(
+        spark, args.data, args.grid_csv, args.rates_csv, args.ev_csv, args.state_regions
+    )
     if args.job in ("consumption", "all"):
-        run_consumption(spark, args.data, args.out)
+        run_consumption(spark, inputs["grid_hourly"], args.out)
     if args.job in ("rates", "all"):
-        run_rates(spark, args.data, args.out)
+        run_rates(spark, inputs["utility_rates"], inputs["state_regions"], args.out)
     if args.job in ("ev", "all"):
-        run_ev(spark, args.data, args.out)
+        run_ev(spark, inputs["ev_registrations"], inputs["state_regions"], args.out)
     if args.job in ("study", "all"):
-        run_study(spark, args.data, args.out, args.panel_copy)
+        run_study(spark, inputs, args.out, args.panel_copy)
 
 
 if __name__ == "__main__":
