@@ -46,11 +46,31 @@ def canonical_rows(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(tuple(_cell(v) for v in row) for row in pdf.itertuples(index=False))
 
 
+def _coarse(cell):
+    kind, text = cell
+    try:
+        return (kind, f"{float(text):.5g}")
+    except ValueError:
+        return cell
+
+
+def _close(x, y) -> bool:
+    if x == y:
+        return True
+    try:
+        return math.isclose(float(x[1]), float(y[1]), rel_tol=1e-9, abs_tol=1e-12)
+    except ValueError:
+        return False
+
+
 def assert_same(spark_df, sql: str, con: duckdb.DuckDBPyConnection) -> None:
+    """Same columns, same row count, and row by row the same values, floats to 1e-9."""
     got = spark_df.toPandas()
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    a, b = canonical_rows(got), canonical_rows(want)
+    # Sort on coarsened floats so that summation-order noise cannot reorder rows.
+    a = sorted(canonical_rows(got), key=lambda r: tuple(_coarse(c) for c in r))
+    b = sorted(canonical_rows(want), key=lambda r: tuple(_coarse(c) for c in r))
     assert len(a) == len(b), (len(a), len(b))
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:2]}"
