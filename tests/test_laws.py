@@ -81,3 +81,10 @@ def test_revision_summary_accounts_for_every_row(spark, data_dir):
     assert summary.rows == read_table(spark, data_dir, "grid_hourly").count()
     assert summary.low >= 0
     assert summary.latest == revisions.upsert_grid_readings(spark, data_dir).count()
+
+
+def test_vehicle_adoption_agrees_with_transaction_report(spark, data_dir):
+    report = {(r.region, r.year): r.ev_adoption_count for r in ev.ev_adoption_report(spark, data_dir).collect()}
+    by_vehicle = ev.ev_adoption_by_vehicle(spark, data_dir).collect()
+    assert {(r.region, r.year): r.transactions for r in by_vehicle} == report
+    assert all(0 < r.vehicles <= r.transactions for r in by_vehicle)

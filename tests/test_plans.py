@@ -19,7 +19,7 @@ JOBS = [
     rates.rate_average_describe, rates.impute_rates, rates.rates_missing_counts,
     ev.clean_ev, ev.ev_adoption_report, ev.ev_odometer_study, ev.used_odometer_mean,
     ev.odometer_band_counts, ev.odometer_band_share, ev.odometer_stats, ev.odometer_zero_share,
-    ev.ev_profile, ev.dedupe_ev_registrations,
+    ev.ev_profile, ev.dedupe_ev_registrations, ev.ev_adoption_by_vehicle,
     study.build_panel, study.region_summary, study.energy_ev_study, study.top_demand_region_years,
     study.top_price_region_years, study.top_ev_region_years, study.panel_key_coverage,
     study.unmapped_state_report, study.table_shape, study.schema_profile,

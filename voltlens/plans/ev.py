@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlens import schemas
 from voltlens.functions.parsing import flag
+from voltlens.functions.regions import with_region
 from voltlens.functions.stats import percent
 from voltlens.operators import cleaning, profiling
 from voltlens.sources.tables import read_table
@@ -147,6 +149,36 @@ def ev_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_counts(read_table(spark, data_dir, "ev_registrations"))
 
 
+def vehicle_adoption(raw: DataFrame, state_regions: DataFrame, years: tuple[int, int] = ADOPTION_YEARS) -> DataFrame:
+    """Transactions and distinct vehicles per known region and year.
+
+    Rows qualify as in the adoption report (complete analysis columns, year in range,
+    region known); a vehicle counts once per region and year however many transactions
+    it has there, and in each region it was registered in during the year. Spark removes
+    repeated (region, year, vehicle) triples map-side before counting, so the exact
+    distinct count never gathers one region's vehicles in a single task.
+    """
+    kept = raw.select("vehicle_id", *schemas.EV_COLUMNS)
+    complete = kept.na.drop(how="any", subset=schemas.EV_COLUMNS)
+    lo, hi = years
+    mapped = with_region(complete, state_regions, "state", "region", drop_unmapped=True)
+    return (
+        mapped.filter(F.col("transaction_year").between(lo, hi))
+        .groupBy("region", F.col("transaction_year").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+        )
+    )
+
+
+def ev_adoption_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EV adoption per region and year for 2016-2021 counted in distinct vehicles."""
+    return vehicle_adoption(
+        read_table(spark, data_dir, "ev_registrations"), read_table(spark, data_dir, "state_regions")
+    ).orderBy("region", "year")
+
+
 def dedupe_ev_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The EV feed with exact repeated rows removed."""
     return cleaning.dedupe_rows(read_table(spark, data_dir, "ev_registrations"))
@@ -217,3 +249,14 @@ EV_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 DEDUPE_EV_REGISTRATIONS_SQL = "SELECT DISTINCT * FROM ev_registrations"
+
+EV_ADOPTION_BY_VEHICLE_SQL = """
+SELECT s.region, e.transaction_year AS year, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT e.vehicle_id) AS BIGINT) AS vehicles
+FROM ev_registrations e JOIN state_regions s ON e.state = s.state_code
+WHERE e.model_year IS NOT NULL AND e.make IS NOT NULL AND e.model IS NOT NULL
+  AND e.electric_range IS NOT NULL AND e.odometer_reading IS NOT NULL AND NOT isnan(e.odometer_reading)
+  AND e.odometer_code IS NOT NULL AND e.new_or_used IS NOT NULL AND e.transaction_year IS NOT NULL
+  AND e.state IS NOT NULL AND e.transaction_year BETWEEN 2016 AND 2021
+GROUP BY s.region, e.transaction_year
+"""
