@@ -171,3 +171,10 @@ def test_no_python_evaluation_in_cleaning_plans(spark, data_root):
         plan = buffer.getvalue()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_hours_in_day_follow_us_clock_changes(spark):
+    days = [(dt.date(2019, 3, 10),), (dt.date(2019, 3, 3),), (dt.date(2019, 11, 3),), (dt.date(2019, 11, 10),), (dt.date(2020, 3, 8),)]
+    df = spark.createDataFrame(days, "d date")
+    got = [r.h for r in df.select(consumption.hours_in_day(F.col("d")).alias("h")).collect()]
+    assert got == [23, 24, 25, 24, 23]

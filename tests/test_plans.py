@@ -13,7 +13,7 @@ JOBS = [
     consumption.forecast_overshoot_share, consumption.consumption_column_stats,
     consumption.generation_correlations, consumption.consumption_missing_counts,
     consumption.fit_demand_regression, consumption.predict_demand, consumption.impute_demand_regression,
-    consumption.grid_reject_report, consumption.consumption_by_authority_year,
+    consumption.grid_reject_report, consumption.consumption_by_authority_year, consumption.grid_hour_coverage,
     rates.ingest_rate_files, rates.clean_rates, rates.rates_reject_report, rates.rates_by_region_year,
     rates.rates_by_year, rates.rates_by_region, rates.high_rate_regions, rates.rate_growth,
     rates.rate_average_describe, rates.impute_rates, rates.rates_missing_counts,

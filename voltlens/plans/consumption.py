@@ -166,6 +166,40 @@ def consumption_by_authority_year(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def hours_in_day(date: F.Column) -> F.Column:
+    """Local hours in a US day: 23 on the second Sunday of March, 25 on the first Sunday
+    of November (daylight-saving clock changes), otherwise 24."""
+    sunday = F.dayofweek(date) == 1
+    spring = (F.month(date) == 3) & sunday & F.dayofmonth(date).between(8, 14)
+    autumn = (F.month(date) == 11) & sunday & F.dayofmonth(date).between(1, 7)
+    return F.when(spring, F.lit(23)).when(autumn, F.lit(25)).otherwise(F.lit(24))
+
+
+def grid_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per balancing authority and reading date: rows, distinct hours reported, the hours
+    the day has, and how many are missing.
+
+    Only rows with a parsed date and an hour number count. Gaps show where a regional
+    mean rests on partial days; the grouping combines map-side, and the distinct count
+    removes repeated (authority, date, hour) readings before the shuffle.
+    """
+    clean = clean_consumption(spark, data_dir).filter(
+        F.col("data_date").isNotNull() & F.col("hour_number").isNotNull()
+    )
+    return (
+        clean.groupBy("balancing_authority", "data_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("hour_number").alias("hours_reported"),
+        )
+        .withColumn("expected_hours", hours_in_day(F.col("data_date")))
+        .withColumn(
+            "missing_hours",
+            F.greatest(F.col("expected_hours") - F.col("hours_reported"), F.lit(0)).cast("int"),
+        )
+    )
+
+
 def grid_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw grid readings quarantined because a key or value does not parse, with the reason."""
     return cleaning.grid_reject_report(read_table(spark, data_dir, "grid_hourly"))
@@ -300,6 +334,21 @@ FROM ({CLEAN_CONSUMPTION_SQL})
 GROUP BY balancing_authority, year
 """
 
+GRID_HOUR_COVERAGE_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_CONSUMPTION_SQL}) WHERE data_date IS NOT NULL AND hour_number IS NOT NULL),
+g AS (
+  SELECT balancing_authority, data_date, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(DISTINCT hour_number) AS BIGINT) AS hours_reported,
+         CASE WHEN month(data_date) = 3 AND dayofweek(data_date) = 0 AND day(data_date) BETWEEN 8 AND 14 THEN 23
+              WHEN month(data_date) = 11 AND dayofweek(data_date) = 0 AND day(data_date) BETWEEN 1 AND 7 THEN 25
+              ELSE 24 END AS expected_hours
+  FROM c GROUP BY balancing_authority, data_date
+)
+SELECT balancing_authority, data_date, rows, hours_reported, CAST(expected_hours AS INTEGER) AS expected_hours,
+       CAST(greatest(expected_hours - hours_reported, 0) AS INTEGER) AS missing_hours
+FROM g
+"""
+
 _TRAINING_ROWS_SQL = f"""
 SELECT * FROM ({CLEAN_CONSUMPTION_SQL})
 WHERE demand_mw IS NOT NULL AND NOT isnan(demand_mw)
