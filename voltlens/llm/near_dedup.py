@@ -11,14 +11,16 @@ are the connected components of these links.
    probability of three in a million.
 2. Documents with equal sets are one node from here on.
 3. In every bucket one centre is compared with the other members, on their full sets: a
-   star instead of all pairs. Members that are in one group already are not compared.
-   Each centre then leaves the bucket, and this repeats with more centres at a time until
-   every bucket holds a single group or a single member, so no candidate pair is skipped.
+   star instead of all pairs. That joins most groups.
+4. A bucket that still holds several groups may hide a link between two members that are
+   both unlike the centre. Its members outside the largest group are compared with all
+   others, in blocks of bounded size inside the tasks; only links leave them, never pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ SHINGLE_WORDS = 5
 PERCENT = 85
 BANDS = 40
 BINS_PER_BAND = 8
+#: Shingles on either side of a block of comparisons: some 8 MB of hashes.
+BLOCK_SHINGLES = 1_000_000
 _BINS = BANDS * BINS_PER_BAND
 
 _SKETCH_ARROW = pa.struct(
@@ -133,41 +137,114 @@ def _linked(percent: int):
     return linked.asNondeterministic()  # so that a filter on the result doesn't run it twice
 
 
-def _stars(members: DataFrame, labels: DataFrame, centres: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Comparisons of one round, and the chosen centres as ``(key, id)``.
+def _star_links(members: DataFrame, centres: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the centre of each bucket and its other members."""
+    near_size = (100 * F.col("n") >= percent * F.col("centre_n")) & (
+        100 * F.col("centre_n") >= percent * F.col("n")
+    )
+    pairs = (
+        members.join(centres, ["key", "check"])
+        .filter((F.col("id") != F.col("centre")) & near_size)
+        .select(F.col("centre").alias("a"), F.col("id").alias("b"))
+        .distinct()
+    )
+    left = full_sets.select(F.col("id").alias("a"), F.col("hashes").alias("hashes_a"))
+    right = full_sets.select(F.col("id").alias("b"), F.col("hashes").alias("hashes_b"))
+    compared = pairs.join(right, "b").join(left, "a")
+    return compared.filter(_linked(percent)("hashes_a", "hashes_b")).select("a", "b")
+
 
-    ``members(key, id, n)`` are the buckets. A bucket whose members carry one label is
-    finished. In any other, up to ``centres`` members are chosen, from its smallest groups
-    first, and paired with the members of other groups whose size allows a link.
+def _blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(key, f, g, asks, label, id)``: the comparisons left in buckets of several groups.
+
+    Members outside the bucket's largest group ask; all members answer. Both sides are cut
+    into blocks of about ``BLOCK_SHINGLES``, and block ``f`` of those who ask meets block
+    ``g`` of those who answer.
     """
     known = labels.withColumnRenamed("component", "label")
     labelled = members.join(known, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    labelled = written(labelled, "bucket_members")
-    groups = labelled.groupBy("key", "label").agg(
-        F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("id", "key"), "id", "n")).alias("m")
-    )
-    slot = F.pmod(F.xxhash64("label", F.lit(centres)), F.lit(centres))
-    open_keys = labelled.groupBy("key").agg(
-        F.min("label").alias("low"), F.max("label").alias("high")
-    ).filter("low < high").select("key")
-    chosen = (
-        groups.groupBy("key", slot.alias("slot"))
-        .agg(F.min(F.struct("size", "m", "label")).alias("c"))
-        .join(open_keys, "key", "left_semi")
-        .select("key", F.col("c.m.id").alias("centre"), F.col("c.m.n").alias("centre_n"),
-                F.col("c.label").alias("centre_label"))
+    groups = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"))
+    open_buckets = (
+        groups.groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("groups"),
+            F.sum("n").alias("all_n"),
+            F.max(F.struct("size", "label", "n")).alias("largest"),
+        )
+        .filter("groups > 1")
+        .select(
+            "key",
+            F.col("largest.label").alias("largest"),
+            F.ceil((F.col("all_n") - F.col("largest.n")) / BLOCK_SHINGLES).cast("int").alias("fs"),
+            F.ceil(F.col("all_n") / BLOCK_SHINGLES).cast("int").alias("gs"),
+        )
     )
-    chosen = written(chosen, "bucket_centres")
-    near_size = (100 * F.col("n") >= percent * F.col("centre_n")) & (
-        100 * F.col("centre_n") >= percent * F.col("n")
+    rows = labelled.join(open_buckets, "key")
+    f = F.pmod(F.xxhash64("id"), "fs").cast("int")
+    g = F.pmod(F.xxhash64("id", F.lit(1)), "gs").cast("int")
+    asking = rows.filter("label != largest").select(
+        "key", f.alias("f"), F.explode(F.sequence(F.lit(0), F.col("gs") - 1)).alias("g"),
+        F.lit(True).alias("asks"), "label", "id",
     )
-    pairs = (
-        labelled.join(chosen, "key")
-        .filter((F.col("label") != F.col("centre_label")) & near_size)
-        .select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
-        .distinct()
+    answering = rows.select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("fs") - 1)).alias("f"), g.alias("g"),
+        F.lit(False).alias("asks"), "label", "id",
     )
-    return pairs, chosen.select("key", F.col("centre").alias("id"))
+    return asking.unionByName(answering)
+
+
+def _block_links(members: DataFrame, labels: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different groups in the same bucket.
+
+    Of the links between two groups only the first one found in a block is returned.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, current, links = [], None, []
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("key", "f", "g", "asks", "label", "id")]
+            for *place, asks, label, doc_id, hashes in zip(*columns, batch.column("hashes")):
+                if place != current:
+                    links += _links_in_block(block, percent)
+                    block, current = [], place
+                block.append((asks, label, doc_id, np.frombuffer(hashes.as_buffer(), np.uint64)))
+            yield _link_batch(links)
+            links = []
+        yield _link_batch(_links_in_block(block, percent))
+
+    rows = _blocks(members, labels).join(full_sets, "id")
+    place = ["key", "f", "g"]
+    return rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "a bigint, b bigint")
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_block(block: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Links from the rows that ask to the rows that answer, across labels."""
+    answers = [row[1:] for row in block if not row[0]]
+    if not answers:
+        return []
+    labels = np.array([label for label, _, _ in answers])
+    sizes = np.array([len(hashes) for _, _, hashes in answers])
+    every = np.concatenate([hashes for _, _, hashes in answers])
+    owner = np.repeat(np.arange(len(answers)), sizes)
+    links = []
+    for asks, label, doc_id, hashes in block:
+        if not asks or (labels == label).all():
+            continue
+        found = hashes[np.minimum(np.searchsorted(hashes, every), len(hashes) - 1)] == every
+        both = np.bincount(owner[found], minlength=len(answers))
+        linked = 100 * both >= percent * (sizes + len(hashes) - both)
+        own = labels[[i for i, answer in enumerate(answers) if answer[1] == doc_id][:1]]
+        own = own[0] if len(own) else label
+        for i in np.flatnonzero(linked & (labels != own)):
+            if labels[i] != own:
+                links.append((doc_id, answers[i][1]))
+                labels[labels == labels[i]] = own  # one group from here on
+    return links
 
 
 def group_near_copies(
@@ -208,28 +285,21 @@ def group_near_copies(
         "shingle_sets",
     )
 
-    labels = docs.sparkSession.createDataFrame([], "id bigint, component bigint")
-    centres = 1
-    while True:
-        pairs, used = _stars(members, labels, centres, percent)
-        left = full_sets.select(F.col("id").alias("a"), F.col("hashes").alias("hashes_a"))
-        right = full_sets.select(F.col("id").alias("b"), F.col("hashes").alias("hashes_b"))
-        links = written(
-            pairs.join(left, "a").join(right, "b")
-            .filter(_linked(percent)("hashes_a", "hashes_b"))
-            .select("a", "b"),
-            "links",
-        )
-        labels = _merge(labels, links)
-        members = written(
-            members.join(used.select("key").distinct(), "key", "left_semi").join(
-                used, ["key", "id"], "left_anti"
-            ),
-            "bucket_members",
-        )
-        if members.isEmpty():
-            break
-        centres = min(4 * centres, 64)
+    # The second join key makes both sides be exchanged for the join, so that adaptive
+    # execution can split the members of a very large bucket.
+    members = members.withColumn("check", F.xxhash64("key"))
+    smallest = F.min(F.struct(F.xxhash64("id", "key"), "id", "n"))
+    centres = written(
+        members.groupBy("key").agg(smallest.alias("c"), F.count(F.lit(1)).alias("size"))
+        .filter("size > 1")
+        .select("key", F.xxhash64("key").alias("check"), F.col("c.id").alias("centre"),
+                F.col("c.n").alias("centre_n"), "size"),
+        "bucket_centres",
+    )
+    stars = written(_star_links(members, centres, full_sets, percent), "links")
+    others = members.join(centres.filter("size > 2"), ["key", "check"]).filter("id != centre")
+    blocks = _block_links(others.select("key", "id", "n"), connected_components(stars), full_sets, percent)
+    labels = connected_components(stars.union(blocks))
 
     grouped = (
         sets.join(labels.withColumnRenamed("id", "node"), "node", "left")
@@ -241,22 +311,6 @@ def group_near_copies(
     )
 
 
-def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after new links: components of the groups that the links connect."""
-    ends = links
-    for end in ("a", "b"):
-        known = labels.select(F.col("id").alias(end), F.col("component").alias("c"))
-        ends = ends.join(known, end, "left").withColumn(end + "_", F.coalesce("c", end)).drop("c")
-    joined = connected_components(ends.select(F.col("a_").alias("a"), F.col("b_").alias("b")))
-    new = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    all_ids = new.join(labels, "id", "full_outer").withColumn("component", F.coalesce("component", "id"))
-    moved = joined.select(F.col("id").alias("component"), F.col("component").alias("to"))
-    return written(
-        all_ids.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component")),
-        "labels",
-    )
-
-
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
