@@ -82,8 +82,16 @@ def _cuts_at_borders(config: dict) -> bool:
     )
 
 
+def encoder(spec: EncoderSpec) -> Encoder:
+    """This Python worker's encoder for ``spec``: what it remembers outlives a task."""
+    if spec.version not in _encoders:
+        _encoders.clear()
+        _encoders[spec.version] = Encoder(spec)
+    return _encoders[spec.version]
+
+
 class Encoder:
-    """Encodes groups of texts; made once per Python worker task."""
+    """Encodes groups of texts."""
 
     def __init__(self, spec: EncoderSpec):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
@@ -167,3 +175,6 @@ def _with_room(array: np.ndarray, size: int) -> np.ndarray:
     if size <= len(array):
         return array
     return np.concatenate([array, np.zeros(max(len(array), size - len(array)), array.dtype)])
+
+
+_encoders: dict[str, Encoder] = {}

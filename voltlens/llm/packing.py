@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlens.llm import words
-from voltlens.llm.encoder import Encoder, EncoderSpec, tokenizer_file
+from voltlens.llm.encoder import EncoderSpec, encoder, tokenizer_file
 from voltlens.llm.storage import read_corpus_table
 
 SEQUENCE = 4096
@@ -140,14 +140,14 @@ def pack_documents(
     along_curve = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec)
+        tokens = encoder(spec)
         packer = _Packer(TaskContext.get().partitionId() << 33)
         kind = None
         for batch in batches:
             ids_of_docs, n = batch.column("doc_id"), 0
             kind = ids_of_docs.type
             for group in words.groups(batch.column("text")):
-                ids, first = encoder.encode(group)
+                ids, first = tokens.encode(group)
                 for i in range(len(group)):
                     whole = np.append(ids[first[i] : first[i + 1]], np.uint32(END_ID))
                     packer.add(ids_of_docs[n + i].as_py(), whole)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlens.llm import bloom, words
-from voltlens.llm.encoder import Encoder, EncoderSpec, tokenizer_file
+from voltlens.llm.encoder import EncoderSpec, encoder, tokenizer_file
 from voltlens.llm.exact_dedup import normalised
 from voltlens.llm.storage import new_folder, read_corpus_table, written
 
@@ -29,9 +29,9 @@ def _counter(spec: EncoderSpec):
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(spec)
+        tokens = encoder(spec)
         for texts in batches:
-            counts = [encoder.count(group) for group in words.groups(texts)]
+            counts = [tokens.count(group) for group in words.groups(texts)]
             yield pa.array(np.concatenate(counts) if counts else [], pa.int64())
 
     return count
