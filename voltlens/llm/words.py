@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together until they reach this many bytes; a longer one comes alone.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 _SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
