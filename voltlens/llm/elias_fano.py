@@ -78,19 +78,21 @@ class EliasFano:
     def find(self, values: np.ndarray) -> np.ndarray:
         """Position of each value, or -1 where the sequence doesn't have it.
 
-        It goes to the first number with the value's high part and on to the successor of
-        its low part.
+        The high part leads to a run of candidates, and halving that run leads to the
+        successor of the low part, however many numbers share the high one.
         """
         high = (values >> np.uint64(self.width)).astype(np.int64)
         at = np.where(high > 0, self._up_to(np.maximum(high - 1, 0)), 0)
-        end, wanted = self._up_to(high), values & self.mask
-        found = np.full(len(values), -1)
-        open_ = np.flatnonzero(at < end)
+        run_end, wanted = self._up_to(high), values & self.mask
+        end, open_ = run_end.copy(), np.flatnonzero(at < run_end)
         while len(open_):
-            low = self._low(at[open_])
-            same = low == wanted[open_]
-            found[open_[same]] = at[open_[same]]
-            open_ = open_[low < wanted[open_]]
-            at[open_] += 1
+            middle = (at[open_] + end[open_]) >> 1
+            smaller = self._low(middle) < wanted[open_]
+            at[open_] = np.where(smaller, middle + 1, at[open_])
+            end[open_] = np.where(smaller, end[open_], middle)
             open_ = open_[at[open_] < end[open_]]
+        found = np.full(len(values), -1)
+        inside = np.flatnonzero(at < run_end)
+        same = inside[self._low(at[inside]) == wanted[inside]]
+        found[same] = at[same]
         return found
