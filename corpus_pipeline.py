@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlens.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from voltlens.llm.encoder import EncoderSpec, tokenizer_file
-from voltlens.llm.storage import read_corpus_table, written
+from voltlens.llm.storage import read_corpus_table, with_small_batches, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language could be told, by dictionaries of the labelled ones."""
     dictionaries = language_id.learn_dictionaries(language_id.training_rows(docs))
-    return language_id.keep_identified(docs, dictionaries)
+    return language_id.keep_identified(with_small_batches(docs), dictionaries)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document for each group of nearly equal texts."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(with_small_batches(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences of neighbouring documents, one row per piece."""
-    return packing.pack_documents(docs, EncoderSpec(tokenizer_file("word_bpe_49k.json")))
+    return packing.pack_documents(with_small_batches(docs), EncoderSpec(tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

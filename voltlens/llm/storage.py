@@ -10,9 +10,22 @@ from voltlens.sources.sinks import checkpoint_root
 from voltlens.sources.tables import table_path
 
 
+BATCH_ROWS = 1000
+
+
+def with_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling the session to hand texts to Python in small batches.
+
+    Documents are long: at Spark's default of 10,000 rows, the copies of a batch in the JVM
+    and in Python take hundreds of megabytes per task.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` under ``data_dir`` with the columns its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return with_small_batches(spark.read.parquet(table_path(data_dir, name)))
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
