@@ -1,5 +1,9 @@
 import datetime as dt
 import os
+import pathlib
+import shutil
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -108,3 +112,25 @@ def test_ev_streams_match_batch_report(spark, scratch_dir):
     assert canonical_rows(report.toPandas()) == canonical_rows(ev.ev_adoption_report(spark, data).toPandas())
     cleaned = streams.stream_clean_ev(spark, data, work_dir=f"{scratch_dir}/clean")
     assert canonical_rows(cleaned.toPandas()) == canonical_rows(ev.clean_ev(spark, data).toPandas())
+
+
+def test_interrupted_merge_loses_no_stored_row(spark, scratch_dir, monkeypatch):
+    rows = _rows()
+    half = len(rows) // 2
+    whole = _merge_in_batches(spark, f"{scratch_dir}/whole", [rows[:half], rows[half:], rows[half:]])
+    whole_rows = canonical_rows(whole.toPandas())
+
+    root = f"{scratch_dir}/broken"
+    _merge_in_batches(spark, root, [rows[:half]])
+    overwrite = upsert._overwrite_partitions
+
+    def stop_between_delete_and_write(df, table_path):
+        shutil.rmtree(next(p for p in pathlib.Path(table_path).glob("*/*") if p.is_dir()))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "_overwrite_partitions", stop_between_delete_and_write)
+    with pytest.raises(RuntimeError, match="stopped"):
+        _merge_in_batches(spark, root, [rows[half:]])
+    monkeypatch.setattr(upsert, "_overwrite_partitions", overwrite)
+    repeated = _merge_in_batches(spark, root, [rows[half:]])
+    assert canonical_rows(repeated.toPandas()) == whole_rows

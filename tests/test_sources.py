@@ -104,3 +104,28 @@ def test_delivered_csv_files_feed_the_jobs(spark, scratch_dir):
     )
     ev = clean_ev(ev_from_csv(spark, [f"{scratch_dir}/ev/ev.csv"]), dim).collect()
     assert [(r.model_year, r.odometer_reading, r.region) for r in ev] == [(2019, 100.0, "NW")]
+
+
+def test_delivered_files_lose_nothing_silently(spark, scratch_dir):
+    import pathlib
+
+    import pytest
+
+    from voltlens.operators import cleaning
+    from voltlens.sources import delivered
+    from voltlens import schemas
+
+    from .builders import rate_row
+
+    rates = spark.createDataFrame([rate_row(zip_=None), rate_row(zip_="zip")], schemas.UTILITY_RATES)
+    assert [r.zip for r in cleaning.ingest_rate_files(rates).collect()] == [None]
+
+    nameless = pathlib.Path(scratch_dir, "rates.csv")
+    nameless.write_text("zip,eiaid,utility_name,state,service_type,ownership,comm_rate,ind_rate,res_rate\n1,2,a,WA,b,c,1,1,1\n")
+    with pytest.raises(Exception, match="no year in the name"):
+        delivered.rates_from_csv(spark, [str(nameless)]).collect()
+
+    misspelt = pathlib.Path(scratch_dir, "grid.csv")
+    misspelt.write_text("Balancing Autority,Data Date\nAAAA,01/02/2019\n")
+    with pytest.raises(ValueError, match="columns missing"):
+        delivered.grid_from_csv(spark, [str(misspelt)])

@@ -59,7 +59,7 @@ def ingest_rate_files(raw: DataFrame) -> DataFrame:
     empty or unparseable); every other value -- NULLs, leading zeros, quoted names --
     is kept as delivered, and ``year`` is the year of the row's file.
     """
-    return raw.filter(F.col("zip") != F.lit("zip")).select(
+    return raw.filter(~F.col("zip").eqNullSafe("zip")).select(
         "zip",
         "eiaid",
         "utility_name",

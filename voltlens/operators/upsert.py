@@ -125,6 +125,31 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _finish_interrupted(spark: SparkSession, staging_root: str, table_path: str) -> None:
+    """Apply merges that were staged completely but maybe not written to the table.
+
+    Such a stage holds all rows of its partitions, so applying it again does no harm. It is
+    then marked, and stays where it is.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(staging_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for stage in fs.listStatus(root) if fs.exists(root) else []:
+        done = jvm.org.apache.hadoop.fs.Path(stage.getPath(), "_SUCCESS")
+        applied = jvm.org.apache.hadoop.fs.Path(stage.getPath(), "_applied")
+        if fs.exists(done) and not fs.exists(applied):
+            _overwrite_partitions(spark.read.parquet(stage.getPath().toString()), table_path)
+            fs.create(applied).close()
+
+
+def _in_partitions(months: list) -> F.Column:
+    """Filter on literal partition values, so that a scan opens no other partition."""
+    found = F.lit(False)
+    for year, month in months:
+        found = found | ((F.col(PARTITIONS[0]) == year) & (F.col(PARTITIONS[1]) == month))
+    return found
+
+
 def merge_batch(
     spark: SparkSession,
     batch_raw: DataFrame,
@@ -135,32 +160,33 @@ def merge_batch(
 ) -> None:
     """Merge a batch of raw grid readings into the keyed table at ``table_path``.
 
-    Only the (year, month) partitions the batch touches are read (the semi-join on the partition
-    column prunes the rest at run time) and rewritten (dynamic partition overwrite). The
-    merged partitions are staged under ``staging_root`` first, because Spark cannot
-    overwrite files it is still reading. Rows with an unparseable key go to
-    ``quarantine_path``, one sub-folder per ``batch_id``, overwritten on a re-run.
+    Only the (year, month) partitions the batch touches are read and rewritten (dynamic
+    partition overwrite). The merged partitions are staged under ``staging_root`` first and
+    stay there until the table holds them: if a merge is interrupted while it replaces
+    partitions, the next one starts by finishing it. Use one ``staging_root`` per table.
+
+    Rows with an unparseable key go to ``quarantine_path``, one sub-folder per
+    ``batch_id``, which is needed then and is overwritten on a re-run.
     """
+    if quarantine_path is not None and batch_id is None:
+        raise ValueError("quarantined rows need a batch_id, or a repeated batch would add them again")
+    _finish_interrupted(spark, staging_root, table_path)
     keyed = with_revision_key(batch_raw)
     if quarantine_path is not None:
         bad = keyed.filter(~_key_complete()).select(*RAW_COLUMNS)
-        tag = batch_id if batch_id is not None else uuid.uuid4().hex
-        bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={tag}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
     batch_latest = latest_revisions(keyed)
     if not _table_exists(spark, table_path):
         # Nothing to merge with and nothing being read: write the partitions directly.
         _overwrite_partitions(batch_latest, table_path)
         return
-    current = spark.read.parquet(table_path)
-    touched = batch_latest.select(*PARTITIONS).distinct()
-    current = current.join(touched, PARTITIONS, "left_semi")
+    months = keyed.filter(_key_complete()).select(*PARTITIONS).distinct().collect()
+    current = spark.read.parquet(table_path).filter(_in_partitions(months))
     merged = latest_revisions(current.unionByName(batch_latest))
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(stage)
-    try:
-        _overwrite_partitions(spark.read.parquet(stage), table_path)
-    finally:
-        _remove_own_dir(spark, stage)
+    merged.write.parquet(stage)
+    _overwrite_partitions(spark.read.parquet(stage), table_path)
+    _remove_own_dir(spark, stage)
 
 
 def _overwrite_partitions(df: DataFrame, table_path: str) -> None:

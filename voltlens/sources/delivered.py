@@ -62,12 +62,18 @@ RATE_CSV_FIELDS = T.StructType(
 
 
 def _as_raw(df: DataFrame, headers: Mapping[str, str], target: T.StructType) -> DataFrame:
-    """Project a headered, all-text CSV onto a raw schema by header name, casting leniently."""
+    """Project a headered, all-text CSV onto a raw schema by header name, casting leniently.
+
+    Every header in ``headers`` must be there: a misspelt one would empty its column.
+    """
+    absent = sorted(set(headers) - set(df.columns))
+    if absent:
+        raise ValueError(f"columns missing from the delivered file: {', '.join(absent)}")
     by_target = {v: k for k, v in headers.items()}
     columns = []
     for field in target.fields:
         header = by_target.get(field.name)
-        if header is not None and header in df.columns:
+        if header is not None:
             value = F.col(f"`{header}`")
             if not isinstance(field.dataType, T.StringType):
                 value = value.try_cast(field.dataType)

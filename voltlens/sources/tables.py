@@ -74,10 +74,12 @@ def read_yearly_files(
     hidden ``_metadata`` column, so a
     single distributed scan replaces one read per file; the files' own header lines are
     skipped by the reader (quote-aware, so a comma inside a quoted utility name stays in
-    its field).
+    its field). A file without a year in its path is an error, as its rows would be lost.
     """
     data_fields = [f for f in schema.fields if f.name != year_column]
     reader = spark.read.option("header", True).option("escape", "\"").schema(T.StructType(data_fields))
     df = reader.csv(list(paths))
-    year = F.regexp_extract(F.col("_metadata.file_path"), year_pattern, 1)
-    return df.withColumn(year_column, (year).try_cast("int"))
+    path = F.col("_metadata.file_path")
+    year = F.regexp_extract(path, year_pattern, 1).try_cast("int")
+    missing = F.raise_error(F.concat(F.lit("no year in the name of "), path)).cast("int")
+    return df.withColumn(year_column, F.coalesce(year, missing))
