@@ -132,9 +132,13 @@ class Encoder:
         return np.diff(self.encode(texts)[1])
 
     def _whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._library([t.decode("utf-8", "replace") for t in texts])
+        # The library's results are far larger than the ids, so it gets a few texts at a time.
+        encoded = []
+        for i in range(0, len(texts), 500):
+            part = self._library([t.decode("utf-8", "replace") for t in texts[i : i + 500]])
+            encoded += [np.array(ids, np.uint32) for ids in part]
         first = np.cumsum([0] + [len(ids) for ids in encoded])
-        return np.fromiter((i for ids in encoded for i in ids), np.uint32, first[-1]), first
+        return np.concatenate([np.zeros(0, np.uint32), *encoded]), first
 
     def _pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number of every piece in a row, and the first piece of each text."""

@@ -118,6 +118,7 @@ def groups(texts: pa.Array) -> Iterator[list[bytes]]:
         size += len(value)
     if group:
         yield group
+    pa.default_memory_pool().release_unused()  # Python shares the executor's memory
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
