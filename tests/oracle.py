@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["grid_hourly", "utility_rates", "ev_registrations", "state_regions"]
+TABLES = ["grid_hourly", "utility_rates", "utility_sales", "ev_registrations", "state_regions"]
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -54,6 +54,11 @@ def _coarse(cell):
         return cell
 
 
+def coarse_rows(pdf: pd.DataFrame) -> list[tuple]:
+    """Rows in their given order, floats rounded to five digits."""
+    return [tuple(_coarse(_cell(v)) for v in row) for row in pdf.astype(object).itertuples(index=False)]
+
+
 def _close(x, y) -> bool:
     if x == y:
         return True

@@ -173,8 +173,55 @@ def test_no_python_evaluation_in_cleaning_plans(spark, data_root):
         assert "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
-def test_hours_in_day_follow_us_clock_changes(spark):
-    days = [(dt.date(2019, 3, 10),), (dt.date(2019, 3, 3),), (dt.date(2019, 11, 3),), (dt.date(2019, 11, 10),), (dt.date(2020, 3, 8),)]
-    df = spark.createDataFrame(days, "d date")
-    got = [r.h for r in df.select(consumption.hours_in_day(F.col("d")).alias("h")).collect()]
-    assert got == [23, 24, 25, 24, 23]
+def test_hour_coverage_of_partial_missing_and_clock_change_days(spark, scratch_dir):
+    def day(date, hours):
+        return [grid_row(date=date, hour=h) for h in hours]
+
+    grid = (
+        day("11/03/2019", range(1, 25))  # clocks go back; the feed still numbers 24 hours
+        + day("11/05/2019", [*range(1, 24), 25])  # hour 25 does not stand in for hour 24
+    )
+    folder = write_tables(spark, scratch_dir, grid=grid)
+    rows = consumption.grid_hour_coverage(spark, folder).orderBy("data_date").collect()
+    assert [(r.data_date.day, r.rows, r.hours_reported, r.missing_hours, r.hour_25) for r in rows] == [
+        (3, 24, 24, 0, False), (4, 0, 0, 24, False), (5, 24, 23, 1, True),
+    ]
+
+
+def test_numbers_are_decimal_text_within_any_white_space(spark):
+    texts = ["1,200", " 7.5\t", "1e3", "12d", "0x1p3", "Infinity", "\t", "", None, "NaN"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", P.parse_number("t").alias("n"), P.is_unparseable_number("t").alias("bad")).orderBy("i").collect()
+    assert [r.n for r in rows[:9]] == [1200.0, 7.5, 1000.0, None, None, None, None, None, None]
+    assert math.isnan(rows[9].n)
+    assert [bool(r.bad) for r in rows] == [False] * 3 + [True] * 3 + [False] * 4
+
+
+def test_reports_come_in_their_stated_order(spark, data_root):
+    folder = f"{data_root}/odd"
+
+    def keys(job, *columns):
+        return [tuple(r[c] for c in columns) for r in job(spark, folder).collect()]
+
+    def text(value):
+        return (value is not None, value or "")
+
+    def number(value):
+        return -value if value is not None else math.inf
+
+    def month(label):
+        return number(int(label[3:]) * 12 + int(label[:2]) if label else None)
+
+    for job, period, order in [
+        (consumption.consumption_by_year, "year", number),
+        (consumption.consumption_by_month, "month_year", month),
+        (consumption.consumption_by_hour, "hour_number", number),
+        (consumption.consumption_yearly_growth, "year", number),
+    ]:
+        got = keys(job, "region", period)
+        assert got == sorted(got, key=lambda k: (text(k[0]), order(k[1]))), job.__name__
+    for job in (rates.rate_growth, ev.ev_adoption_report):
+        got = keys(job, "region", "year")
+        assert got == sorted(got), job.__name__
+    got = keys(rates.high_rate_regions, "high_rate_rows", "region")
+    assert got == sorted(got, key=lambda k: (-k[0], k[1]))

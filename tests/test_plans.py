@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from voltlens.plans import consumption, ev, rates, revisions, study
+from voltlens.plans import consumption, ev, fleet, load, prices, rates, revisions, study
 
 JOBS = [
     consumption.clean_consumption, consumption.impute_consumption, consumption.consumption_by_year,
@@ -23,7 +23,9 @@ JOBS = [
     study.build_panel, study.region_summary, study.energy_ev_study, study.top_demand_region_years,
     study.top_price_region_years, study.top_ev_region_years, study.panel_key_coverage,
     study.unmapped_state_report, study.table_shape, study.schema_profile,
-    revisions.grid_revision_summary,
+    revisions.grid_revision_summary, fleet.ev_state_moves, fleet.ev_fleet_by_region,
+    load.hourly_demand_series, load.region_peak_demand, prices.demand_weighted_region_price,
+    prices.ev_home_charging_price, rates.utility_name_variants,
 ]
 
 FORBIDDEN = [

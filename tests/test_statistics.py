@@ -44,7 +44,7 @@ def test_grouped_imputed_means_equal_means_of_imputed_rows(spark):
 
 def test_column_stats_small_example(spark):
     df = spark.createDataFrame([(4.0,), (1.0,), (3.0,), (2.0,)], "v double")
-    r = profiling.column_stats(df, ["v"], 0.0001).collect()[0]
+    r = profiling.column_stats(df, ["v"]).collect()[0]
     assert (r.n, r.mean, r.median, r.mode) == (4, 2.5, 2.0, 1.0)
     assert math.isclose(r.stddev, 1.290994, rel_tol=1e-6)
 
@@ -53,7 +53,7 @@ def test_column_stats_against_brute_force(spark):
     rng = random.Random(3)
     values = [float(rng.randint(0, 60)) for _ in range(5000)] + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    r = profiling.column_stats(df, ["v"], 0.01).collect()[0]
+    r = profiling.column_stats(df, ["v"]).collect()[0]
     known = sorted(v for v in values if v is not None and not math.isnan(v))
     n = len(known)
     assert r.n == n
@@ -143,11 +143,11 @@ def test_imputed_column_stats_equal_stats_of_the_filled_table(spark):
         for _ in range(3000)
     ]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    direct = {r.column: r for r in profiling.imputed_column_stats(df, ["a", "b", "c"], 0.001).collect()}
+    direct = {r.column: r for r in profiling.imputed_column_stats(df, ["a", "b", "c"]).collect()}
     filled = impute.impute_mean(df, ["a", "b", "c"])
     slow = {
         r.column[: -len("_imputed")]: r
-        for r in profiling.column_stats(filled, ["a_imputed", "b_imputed", "c_imputed"], 0.001).collect()
+        for r in profiling.column_stats(filled, ["a_imputed", "b_imputed", "c_imputed"]).collect()
     }
     for name in ("a", "b"):
         d, s = direct[name], slow[name]

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 _MDY_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
+# Characters ignored around a number.
+_WHITE_SPACE = " \t\n\r\f\v"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -22,23 +26,35 @@ def strip_commas(c: str | Column) -> Column:
     return F.replace(_col(c), F.lit(","), F.lit(""))
 
 
+def _to_double(text: Column) -> Column:
+    """Decimal text as a double; 'NaN' is read too.
+
+    A cast alone would also read '12d', '0x1p3' and 'Infinity', which no meter reports; all
+    of these contain one of the letters d, f and x, which decimal numbers lack.
+    """
+    return F.when(~text.rlike("[dfxDFX]"), text.try_cast("double"))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def parse_number(c: str | Column) -> Column:
     """Text as a double: commas removed, surrounding white space ignored.
 
     Empty or unparseable text ('N/A', '--', 'n/a') gives NULL.
     """
-    return (F.trim(strip_commas(c))).try_cast("double")
+    return _to_double(_trimmed(strip_commas(c)))
 
 
 def parse_rate(c: str | Column) -> Column:
     """Rate text as a double, surrounding white space ignored; bad text gives NULL."""
-    return (F.trim(_col(c))).try_cast("double")
+    return _to_double(_trimmed(_col(c)))
 
 
 def is_unparseable_number(c: str | Column) -> Column:
-    """True when the text is non-empty after comma and space cleanup yet is no number."""
-    cleaned = F.trim(strip_commas(c))
-    return (F.length(cleaned) > 0) & (cleaned).try_cast("double").isNull()
+    """True when the text is non-empty after comma and white space cleanup yet is no number."""
+    return (F.length(_trimmed(strip_commas(c))) > 0) & parse_number(c).isNull()
 
 
 def parse_mdy_date(c: str | Column) -> Column:

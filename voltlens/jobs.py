@@ -12,6 +12,7 @@ Run from the command line::
     python -m voltlens.jobs study --data /path/to/raw --out /path/to/output --panel-copy /other/place
     python -m voltlens.jobs all --grid-csv h1.csv --grid-csv h2.csv --rates-csv rates_2019.csv \
         --ev-csv ev.csv --state-regions state_regions.csv --out /path/to/output
+    python -m voltlens.jobs merge-grid --grid-csv h1.csv --delivery 2019_h1 --out /path/to/lasting/table
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from voltlens import schemas
 from voltlens.functions.parsing import nan_to_null
 from voltlens.functions.stats import pearson
-from voltlens.operators import cleaning, impute, profiling, ranking, regression, trends
+from voltlens.operators import cleaning, impute, profiling, ranking, regression, trends, upsert
 from voltlens.plans import consumption, ev, rates, study
 from voltlens.sources import delivered
 from voltlens.sources.sinks import write_many, write_report, write_table
@@ -35,8 +36,11 @@ def _reread(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_consumption(spark: SparkSession, raw: DataFrame, out: str) -> None:
-    """Clean, profile, impute and roll up raw grid readings; fit demand on generation."""
+def run_consumption(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Clean, profile, impute and roll up raw grid readings; fit demand on generation.
+
+    Returns the stored clean table, as the other feeds' jobs do.
+    """
     write_table(cleaning.grid_reject_report(raw), f"{out}/grid_quarantine")
     write_table(cleaning.clean_consumption(raw), f"{out}/consumption", partition_by=["year"])
     clean = _reread(spark, f"{out}/consumption").select(*schemas.CONSUMPTION_COLUMNS)
@@ -65,11 +69,11 @@ def run_consumption(spark: SparkSession, raw: DataFrame, out: str) -> None:
     )
     imputed = _reread(spark, f"{out}/consumption_imputed")
     write_report(
-        profiling.column_stats(imputed, consumption.IMPUTED_MEASURES, 0.0001),
+        profiling.column_stats(imputed, consumption.IMPUTED_MEASURES),
         f"{out}/reports/consumption_column_stats",
     )
-    for period, name in (("month_year", "by_month"), ("hour_number", "by_hour")):
-        write_report(consumption.regional_imputed_means(clean, period), f"{out}/reports/consumption_{name}")
+    write_report(consumption.monthly_means(clean), f"{out}/reports/consumption_by_month")
+    write_report(consumption.hourly_means(clean), f"{out}/reports/consumption_by_hour")
     yearly = consumption.regional_imputed_means(clean, "year").filter(
         F.col("region").isNotNull() & F.col("year").isNotNull()
     )
@@ -77,9 +81,10 @@ def run_consumption(spark: SparkSession, raw: DataFrame, out: str) -> None:
         yearly, {"demand_growth": "avg_demand", "net_growth": "avg_net_generation"}, ["region"], "year"
     )
     write_report(growth.orderBy(F.asc("region"), F.desc("year")), f"{out}/reports/consumption_yearly_growth")
+    return clean
 
 
-def run_rates(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> None:
+def run_rates(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> DataFrame:
     """Ingest, profile, impute and clean raw rate rows; regional averages and growth."""
     write_table(cleaning.ingest_rate_files(raw), f"{out}/rates_typed", partition_by=["year"])
     typed = _reread(spark, f"{out}/rates_typed").select(*schemas.RATE_FILE_COLUMNS)
@@ -106,9 +111,13 @@ def run_rates(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) ->
     )
     write_report(growth.orderBy("region", "year"), f"{out}/reports/rate_growth")
     write_report(profiling.describe_columns(yearly, rates.RATE_AVERAGES), f"{out}/reports/rate_average_describe")
+    write_report(rates.mean_of_means(yearly, "year"), f"{out}/reports/rates_by_year")
+    write_report(rates.mean_of_means(yearly, "region"), f"{out}/reports/rates_by_region")
+    write_report(rates.rank_high_rates(yearly), f"{out}/reports/high_rate_regions")
+    return clean
 
 
-def run_ev(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> None:
+def run_ev(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> DataFrame:
     """Profile, de-duplicate and clean raw EV transactions; adoption and odometer reports."""
     write_report(profiling.null_counts(raw), f"{out}/reports/ev_profile")
     write_report(profiling.zero_share(raw, "odometer_reading"), f"{out}/reports/odometer_zero_share")
@@ -117,25 +126,23 @@ def run_ev(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) -> Non
     clean = _reread(spark, f"{out}/ev_clean").select(*schemas.EV_COLUMNS, "region")
     write_report(ev.adoption_counts(clean).orderBy("region", "year"), f"{out}/reports/ev_adoption")
     write_report(
-        profiling.column_stats(clean, ["odometer_reading"], 0.01), f"{out}/reports/odometer_stats"
+        profiling.column_stats(clean, ["odometer_reading"]), f"{out}/reports/odometer_stats"
     )
     write_table(ev.flag_high_odometer(clean), f"{out}/ev_odometer_flagged", partition_by=["transaction_year"])
     flagged = _reread(spark, f"{out}/ev_odometer_flagged")
     write_report(ev.odometer_bands(flagged), f"{out}/reports/odometer_band_share")
+    return clean
 
 
 def run_study(
-    spark: SparkSession,
-    inputs: dict[str, DataFrame],
-    out: str,
-    panel_copies: list[str],
+    spark: SparkSession, grid: DataFrame, rate_rows: DataFrame, ev_rows: DataFrame, out: str, panel_copies: list[str]
 ) -> None:
-    """The region-year panel (written to every destination), rankings and correlations."""
-    dim = inputs["state_regions"]
+    """From the three clean tables: the region-year panel (written to every destination),
+    rankings and correlations."""
     panel = study.join_panel(
-        consumption.regional_imputed_means(cleaning.clean_consumption(inputs["grid_hourly"]), "year"),
-        rates.rate_means_by_region_year(cleaning.clean_rates(inputs["utility_rates"], dim)),
-        ev.adoption_counts(cleaning.clean_ev(inputs["ev_registrations"], dim)),
+        consumption.regional_imputed_means(grid, "year"),
+        rates.rate_means_by_region_year(rate_rows),
+        ev.adoption_counts(ev_rows),
     )
     write_many(panel, [f"{out}/panel", *panel_copies], fmt="parquet")
     stored = _reread(spark, f"{out}/panel")
@@ -153,6 +160,15 @@ def run_study(
     )
 
 
+def run_grid_delivery(spark: SparkSession, raw: DataFrame, table: str, delivery: str) -> None:
+    """Merge one grid delivery into the lasting table of latest revisions at ``table``.
+
+    Repeating a delivery, or one that was interrupted, changes nothing else. Its rows without
+    a usable key are kept beside the table under the name ``delivery``.
+    """
+    upsert.merge_batch(spark, raw, f"{table}/readings", f"{table}/staging", f"{table}/quarantine", delivery)
+
+
 def load_inputs(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -165,7 +181,7 @@ def load_inputs(
     CSV files (any mix; CSV files take precedence for their table)."""
     inputs: dict[str, DataFrame] = {}
     if data_dir:
-        inputs = {t: read_table(spark, data_dir, t) for t in schemas.RAW_TABLES}
+        inputs = {t: read_table(spark, data_dir, t) for t in study.INPUT_TABLES}
     if grid_csv:
         inputs["grid_hourly"] = delivered.grid_from_csv(spark, grid_csv)
     if rates_csv:
@@ -184,7 +200,7 @@ def load_inputs(
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["consumption", "rates", "ev", "study", "all"])
+    parser.add_argument("job", choices=["consumption", "rates", "ev", "study", "all", "merge-grid"])
     parser.add_argument("--data", help="folder holding the raw <table>.parquet inputs")
     parser.add_argument("--grid-csv", action="append", help="delivered grid CSV file (repeatable)")
     parser.add_argument("--rates-csv", action="append", help="delivered yearly rate CSV file (repeatable)")
@@ -192,19 +208,42 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--state-regions", help="state_code,region table (Parquet, or CSV with header)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--panel-copy", action="append", default=[], help="extra panel destination")
+    parser.add_argument("--delivery", help="merge-grid: name of the delivery, the same when it is repeated")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"voltlens-{args.job}").getOrCreate()
     inputs = load_inputs(
         spark, args.data, args.grid_csv, args.rates_csv, args.ev_csv, args.state_regions
     )
-    if args.job in ("consumption", "all"):
+    if args.job == "merge-grid":
+        if not args.delivery:
+            parser.error("merge-grid needs --delivery")
+        run_grid_delivery(spark, inputs["grid_hourly"], args.out, args.delivery)
+        return
+    dim = inputs.get("state_regions")
+    if args.job == "consumption":
         run_consumption(spark, inputs["grid_hourly"], args.out)
-    if args.job in ("rates", "all"):
-        run_rates(spark, inputs["utility_rates"], inputs["state_regions"], args.out)
-    if args.job in ("ev", "all"):
-        run_ev(spark, inputs["ev_registrations"], inputs["state_regions"], args.out)
-    if args.job in ("study", "all"):
-        run_study(spark, inputs, args.out, args.panel_copy)
+    elif args.job == "rates":
+        run_rates(spark, inputs["utility_rates"], dim, args.out)
+    elif args.job == "ev":
+        run_ev(spark, inputs["ev_registrations"], dim, args.out)
+    elif args.job == "study":
+        run_study(
+            spark,
+            cleaning.clean_consumption(inputs["grid_hourly"]),
+            cleaning.clean_rates(inputs["utility_rates"], dim),
+            cleaning.clean_ev(inputs["ev_registrations"], dim),
+            args.out,
+            args.panel_copy,
+        )
+    else:
+        run_study(
+            spark,
+            run_consumption(spark, inputs["grid_hourly"], args.out),
+            run_rates(spark, inputs["utility_rates"], dim, args.out),
+            run_ev(spark, inputs["ev_registrations"], dim, args.out),
+            args.out,
+            args.panel_copy,
+        )
 
 
 if __name__ == "__main__":

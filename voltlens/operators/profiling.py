@@ -2,17 +2,15 @@
 
 Each profile is one aggregation pass over the table (all columns' counters in a single
 ``agg``), then a tiny unpivot of that one result row. Statistics that need the value
-distribution (median, mode) use a mergeable quantile sketch and a grouped count, never
-an exact percentile or ``mode`` aggregate that would hold every distinct value in one
-buffer.
+distribution (median, mode) come from one grouped count of distinct values, never from an
+exact percentile or ``mode`` aggregate that would hold every distinct value in one buffer.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,13 +18,8 @@ from voltlens.functions.parsing import is_missing, nan_to_null
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
-# Merging the per-task quantile sketches adds to a single sketch's rank error, so sketches
-# are built this many times finer than the rank error a caller asks for.
-SKETCH_MARGIN = 10
-
-
-def _sketch_accuracy(relative_error: float) -> int:
-    return max(1, int(math.ceil(SKETCH_MARGIN / relative_error)))
+# Value ranges per factor e when a median is located: neighbouring ranges differ by 0.4%.
+RANGES_PER_E = 256
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
@@ -135,127 +128,100 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def column_stats(
-    df: DataFrame, cols: Sequence[str], relative_error: float
-) -> DataFrame:
-    """Value count ``n``, mean, approximate median, mode and sample deviation per column.
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows ``c`` per (column, value), NaN counted as NULL."""
+    pairs = [
+        F.struct(F.lit(c).alias("column"), nan_to_null(F.col(c).cast("double")).alias("value"))
+        for c in cols
+    ]
+    stacked = df.select(F.explode(F.array(*pairs)).alias("s")).select("s.column", "s.value")
+    return stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
+
 
-    Values are the column's non-NULL, non-NaN entries, repeated rows counted each time.
-    The median is an input value whose rank is within ``relative_error * n`` of ``n / 2``
-    (a mergeable sketch, built finer than that bound because merging per-task sketches
-    adds error); the mode is the most frequent value, the smallest on ties,
-    found with a grouped count so that no single task holds the whole distribution.
+def _value_range(value: Column) -> Column:
+    """Number of the range a value lies in; grows with the value."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E)
+
+
+def _medians(counts: DataFrame) -> DataFrame:
+    """Per column, the value of rank ``ceil(n / 2)``.
+
+    Counts are totalled per value range first. Running totals over the ranges (a few
+    thousand a column, whatever the row count) name the one range that holds the rank, and
+    only the distinct values of that range are put in order.
     """
-    accuracy = _sketch_accuracy(relative_error)
-    stacked = (
-        df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column"),
-                            nan_to_null(F.col(c).cast("double")).alias("value"),
-                        )
-                        for c in cols
-                    ]
-                )
-            ).alias("s")
-        )
-        .select("s.column", "s.value")
-        .filter(F.col("value").isNotNull())
-    )
-    moments = stacked.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.percentile_approx("value", 0.5, accuracy).alias("median"),
-        F.stddev_samp("value").alias("stddev"),
-    )
-    modes = (
-        stacked.groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("column")
-        .agg(F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"))
+    column = Window.partitionBy("column")
+    ranges = (
+        counts.groupBy("column", _value_range(F.col("value")).alias("_range"))
+        .agg(F.sum("c").alias("_rows"))
+        .withColumn("_rank", F.ceil(F.sum("_rows").over(column) / 2))
+        .withColumn("_upto", F.sum("_rows").over(column.orderBy("_range")))
+        .filter(F.col("_rank").between(F.col("_upto") - F.col("_rows") + 1, F.col("_upto")))
+        .select("column", "_range", (F.col("_rank") - F.col("_upto") + F.col("_rows")).alias("_rank"))
     )
-    names = literal_table(df.sparkSession, [(c,) for c in cols], ["column"])
+    inside = counts.withColumn("_range", _value_range(F.col("value"))).join(ranges, ["column", "_range"])
     return (
-        names.join(moments, "column", "left")
-        .join(modes, "column", "left")
-        .select("column", "n", "mean", "median", "mode", "stddev")
+        inside.withColumn("_upto", F.sum("c").over(column.orderBy("value")))
+        .filter(F.col("_upto") >= F.col("_rank"))
+        .groupBy("column")
+        .agg(F.min("value").alias("median"))
     )
 
 
-def imputed_column_stats(
-    df: DataFrame, cols: Sequence[str], relative_error: float
-) -> DataFrame:
-    """:func:`column_stats` of the columns as :func:`voltlens.operators.impute.impute_mean`
-    would fill them, without materialising the filled table first.
-
-    Filling ``n - k`` missing values with the known mean ``m`` leaves the mean at ``m``,
-    adds nothing to the squared deviations, and adds ``n - k`` to the count of the value
-    ``m``. So mean, deviation and mode come from one grouped count of the known values
-    per (column, value) -- combined map-side, one shuffle -- and only the median sketch
-    reads the detail again, with the fill value substituted from that same grouping.
-    """
-    accuracy = _sketch_accuracy(relative_error)
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        nan_to_null(F.col(c).cast("double")).alias("value"),
-                    )
-                    for c in cols
-                ]
-            )
-        ).alias("s")
-    ).select("s.column", "s.value")
-    counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
-    known_c = F.when(F.col("value").isNotNull(), F.col("c"))
-    per_column = counts.groupBy("column").agg(
+def _stats(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Statistics of each column from the counts of its known values."""
+    totals = counts.groupBy("column").agg(
         F.sum("c").alias("n"),
-        F.coalesce(F.sum(known_c), F.lit(0)).alias("k"),
-        F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum(known_c)).alias("m"),
+        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
+        F.max_by("value", F.struct(F.col("c"), -F.col("value"))).alias("mode"),
     )
-    known = counts.filter(F.col("value").isNotNull()).join(per_column, "column")
-    spread = known.groupBy("column").agg(
-        F.sum(F.col("c") * (F.col("value") - F.col("m")) * (F.col("value") - F.col("m"))).alias("ss")
+    distance = F.col("value") - F.col("mean")
+    spread = (
+        counts.join(totals, "column").groupBy("column").agg(F.sum(F.col("c") * distance * distance).alias("_squares"))
     )
-    fill = F.col("n") - F.col("k")
-    candidates = known.select(
-        "column", "value", (F.col("c") + F.when(F.col("value") == F.col("m"), fill).otherwise(0)).alias("c")
-    ).unionByName(
-        per_column.filter(F.col("m").isNotNull() & (fill > 0)).select(
-            "column", F.col("m").alias("value"), fill.alias("c")
-        )
-    )
-    modes = (
-        candidates.groupBy("column", "value")
-        .agg(F.max("c").alias("c"))
-        .groupBy("column")
-        .agg(F.max_by("value", F.struct(F.col("c"), -F.col("value"))).alias("mode"))
-    )
-    fill_values = per_column.agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "m"))).alias("fills")
-    ).scalar()
-    medians = stacked.groupBy("column").agg(
-        F.percentile_approx(
-            F.coalesce(F.col("value"), F.element_at(fill_values, F.col("column"))), 0.5, accuracy
-        ).alias("median")
-    )
-    names = literal_table(df.sparkSession, [(c,) for c in cols], ["column"])
-    defined = F.col("m").isNotNull()
+    names = literal_table(counts.sparkSession, [(c,) for c in cols], ["column"])
     return (
-        names.join(per_column, "column", "left")
+        names.join(totals, "column", "left")
         .join(spread, "column", "left")
-        .join(modes, "column", "left")
-        .join(medians, "column", "left")
+        .join(_medians(counts), "column", "left")
         .select(
             "column",
-            F.when(defined, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"),
-            F.col("m").alias("mean"),
-            F.when(defined, F.col("median")).alias("median"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            "mean",
+            "median",
             "mode",
-            F.when(defined & (F.col("n") > 1), F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("stddev"),
+            F.when(F.col("n") > 1, F.sqrt(F.col("_squares") / (F.col("n") - 1))).alias("stddev"),
+        )
+    )
+
+
+def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Value count ``n``, mean, median, mode and sample deviation per column.
+
+    Values are the column's non-NULL, non-NaN entries, repeated rows counted each time.
+    The median is the value of rank ``ceil(n / 2)``; the mode is the most frequent value,
+    the smallest on ties. One scan counts the distinct values (combined map-side), and all
+    statistics come from those counts. Without values, ``n`` is 0 and the rest NULL.
+    """
+    return _stats(_value_counts(df, cols).filter(F.col("value").isNotNull()), cols)
+
+
+def imputed_column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """:func:`column_stats` of the columns as :func:`voltlens.operators.impute.impute_mean`
+    would fill them, without reading the table a second time.
+
+    Filling the missing values with the known mean only adds their number to the count of
+    that one value.
+    """
+    counts = _value_counts(df, cols)
+    known = F.col("value").isNotNull()
+    fills = (
+        counts.groupBy("column")
+        .agg(
+            F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum(F.when(known, F.col("c")))).alias("value"),
+            F.sum(F.when(~known, F.col("c"))).alias("c"),
         )
+        .filter(known & (F.col("c") > 0))
     )
+    filled = counts.filter(known).unionByName(fills).groupBy("column", "value").agg(F.sum("c").alias("c"))
+    return _stats(filled, cols)

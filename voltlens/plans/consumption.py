@@ -59,17 +59,25 @@ def consumption_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy(F.asc("region"), F.desc("year"))
 
 
+def monthly_means(clean: DataFrame) -> DataFrame:
+    """Means of the imputed measures per region and month, latest calendar month first."""
+    month = F.try_to_date(F.col("month_year"), "MM/yyyy")
+    return regional_imputed_means(clean, "month_year").orderBy(F.asc("region"), F.desc_nulls_last(month))
+
+
+def hourly_means(clean: DataFrame) -> DataFrame:
+    """Means of the imputed measures per region and hour number, last hour first."""
+    return regional_imputed_means(clean, "hour_number").orderBy(F.asc("region"), F.desc("hour_number"))
+
+
 def consumption_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means per region and 'MM/yyyy' month, latest calendar month first."""
-    out = regional_imputed_means(clean_consumption(spark, data_dir), "month_year")
-    month = F.try_to_date(F.col("month_year"), "MM/yyyy")
-    return out.orderBy(F.asc("region"), F.desc_nulls_last(month))
+    return monthly_means(clean_consumption(spark, data_dir))
 
 
 def consumption_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means per region and hour number, pooled over all dates."""
-    out = regional_imputed_means(clean_consumption(spark, data_dir), "hour_number")
-    return out.orderBy(F.asc("region"), F.desc("hour_number"))
+    return hourly_means(clean_consumption(spark, data_dir))
 
 
 def consumption_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +105,8 @@ def forecast_overshoot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumption_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, approximate median (rank error 0.0001), mode and deviation of each imputed measure."""
-    stats = profiling.imputed_column_stats(
-        clean_consumption(spark, data_dir), schemas.GRID_MEASURES, 0.0001
-    )
+    """Mean, median, mode and deviation of each imputed measure."""
+    stats = profiling.imputed_column_stats(clean_consumption(spark, data_dir), schemas.GRID_MEASURES)
     return stats.select(
         F.concat(F.col("column"), F.lit("_imputed")).alias("column"),
         "mean",
@@ -166,38 +172,42 @@ def consumption_by_authority_year(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def hours_in_day(date: F.Column) -> F.Column:
-    """Local hours in a US day: 23 on the second Sunday of March, 25 on the first Sunday
-    of November (daylight-saving clock changes), otherwise 24."""
-    sunday = F.dayofweek(date) == 1
-    spring = (F.month(date) == 3) & sunday & F.dayofmonth(date).between(8, 14)
-    autumn = (F.month(date) == 11) & sunday & F.dayofmonth(date).between(1, 7)
-    return F.when(spring, F.lit(23)).when(autumn, F.lit(25)).otherwise(F.lit(24))
-
-
-def grid_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per balancing authority and reading date: rows, distinct hours reported, the hours
-    the day has, and how many are missing.
+def hour_coverage(clean: DataFrame) -> DataFrame:
+    """Per balancing authority and day from its first to its last reading: rows, distinct
+    hours 1-24 reported, how many of these are missing, and whether hour 25 was reported.
 
-    Only rows with a parsed date and an hour number count. Gaps show where a regional
-    mean rests on partial days; the grouping combines map-side, and the distinct count
-    removes repeated (authority, date, hour) readings before the shuffle.
+    The feed numbers the hours of every day from 1 to 24, days of clock changes included,
+    and adds an hour 25 now and then, so that one never stands in for a missing hour. Days
+    without any reading have 24 missing hours. Rows without a date or hour do not count.
+    Reported hours are gathered as the bits of one number, so each task sends one row a day.
     """
-    clean = clean_consumption(spark, data_dir).filter(
-        F.col("data_date").isNotNull() & F.col("hour_number").isNotNull()
-    )
-    return (
-        clean.groupBy("balancing_authority", "data_date")
+    bit = F.call_function("shiftleft", F.lit(1), F.col("hour_number"))
+    days = (
+        clean.filter(F.col("data_date").isNotNull() & F.col("hour_number").isNotNull())
+        .groupBy("balancing_authority", "data_date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("hour_number").alias("hours_reported"),
-        )
-        .withColumn("expected_hours", hours_in_day(F.col("data_date")))
-        .withColumn(
-            "missing_hours",
-            F.greatest(F.col("expected_hours") - F.col("hours_reported"), F.lit(0)).cast("int"),
+            F.bit_or(F.when(F.col("hour_number").between(1, 24), bit).otherwise(0)).alias("_hours"),
+            F.bool_or(F.col("hour_number") == 25).alias("hour_25"),
         )
     )
+    calendar = days.groupBy("balancing_authority").agg(
+        F.explode(F.sequence(F.min("data_date"), F.max("data_date"))).alias("data_date")
+    )
+    reported = F.coalesce(F.bit_count("_hours"), F.lit(0))
+    return calendar.join(days, ["balancing_authority", "data_date"], "left").select(
+        "balancing_authority",
+        "data_date",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        reported.alias("hours_reported"),
+        (24 - reported).alias("missing_hours"),
+        F.coalesce("hour_25", F.lit(False)).alias("hour_25"),
+    )
+
+
+def grid_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported and missing hours of each balancing authority's days, to find partial days."""
+    return hour_coverage(clean_consumption(spark, data_dir))
 
 
 def grid_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,17 +346,17 @@ GROUP BY balancing_authority, year
 
 GRID_HOUR_COVERAGE_SQL = f"""
 WITH c AS (SELECT * FROM ({CLEAN_CONSUMPTION_SQL}) WHERE data_date IS NOT NULL AND hour_number IS NOT NULL),
-g AS (
-  SELECT balancing_authority, data_date, CAST(count(*) AS BIGINT) AS rows,
-         CAST(count(DISTINCT hour_number) AS BIGINT) AS hours_reported,
-         CASE WHEN month(data_date) = 3 AND dayofweek(data_date) = 0 AND day(data_date) BETWEEN 8 AND 14 THEN 23
-              WHEN month(data_date) = 11 AND dayofweek(data_date) = 0 AND day(data_date) BETWEEN 1 AND 7 THEN 25
-              ELSE 24 END AS expected_hours
-  FROM c GROUP BY balancing_authority, data_date
+days AS (
+  SELECT balancing_authority,
+         CAST(unnest(generate_series(min(data_date), max(data_date), INTERVAL 1 DAY)) AS DATE) AS data_date
+  FROM c GROUP BY balancing_authority
 )
-SELECT balancing_authority, data_date, rows, hours_reported, CAST(expected_hours AS INTEGER) AS expected_hours,
-       CAST(greatest(expected_hours - hours_reported, 0) AS INTEGER) AS missing_hours
-FROM g
+SELECT d.balancing_authority, d.data_date, CAST(count(c.hour_number) AS BIGINT) AS rows,
+       CAST(count(DISTINCT CASE WHEN hour_number BETWEEN 1 AND 24 THEN hour_number END) AS INTEGER) AS hours_reported,
+       CAST(24 - count(DISTINCT CASE WHEN hour_number BETWEEN 1 AND 24 THEN hour_number END) AS INTEGER) AS missing_hours,
+       coalesce(bool_or(c.hour_number = 25), false) AS hour_25
+FROM days d LEFT JOIN c ON c.balancing_authority = d.balancing_authority AND c.data_date = d.data_date
+GROUP BY d.balancing_authority, d.data_date
 """
 
 _TRAINING_ROWS_SQL = f"""

@@ -129,7 +129,7 @@ def odometer_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odometer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, mean, approximate median (rank error 0.01), mode and deviation of odometers."""
-    stats = profiling.column_stats(clean_ev(spark, data_dir), ["odometer_reading"], 0.01)
+    stats = profiling.column_stats(clean_ev(spark, data_dir), ["odometer_reading"])
     return stats.select(
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows"),
         "mean",

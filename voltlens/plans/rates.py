@@ -13,7 +13,7 @@ step works on at most regions x years rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlens import schemas
@@ -58,25 +58,32 @@ def rates_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_means_by_region_year(clean_rates(spark, data_dir))
 
 
+def mean_of_means(yearly: DataFrame, key: str) -> DataFrame:
+    """Unweighted means of the region-year averages per ``key`` ('year' or 'region')."""
+    return yearly.groupBy(key).agg(*[F.avg(c).alias(c) for c in RATE_AVERAGES]).orderBy(key)
+
+
+def rank_high_rates(yearly: DataFrame) -> DataFrame:
+    """Regions by their number of high residential rates, most first."""
+    totals = yearly.groupBy("region").agg(
+        F.sum("above_avg_res_count").cast("bigint").alias("high_rate_rows")
+    )
+    return totals.orderBy(F.desc_nulls_last("high_rate_rows"), F.asc("region"))
+
+
 def rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """National yearly averages: unweighted means of the regional averages."""
-    yearly = rates_by_region_year(spark, data_dir)
-    return yearly.groupBy("year").agg(*[F.avg(c).alias(c) for c in RATE_AVERAGES])
+    return mean_of_means(rates_by_region_year(spark, data_dir), "year")
 
 
 def rates_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional averages across years: unweighted means of the yearly averages."""
-    yearly = rates_by_region_year(spark, data_dir)
-    return yearly.groupBy("region").agg(*[F.avg(c).alias(c) for c in RATE_AVERAGES])
+    return mean_of_means(rates_by_region_year(spark, data_dir), "region")
 
 
 def high_rate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by rate rows with a residential rate above 0.12."""
-    yearly = rates_by_region_year(spark, data_dir)
-    totals = yearly.groupBy("region").agg(
-        F.sum("above_avg_res_count").cast("bigint").alias("high_rate_rows")
-    )
-    return totals.orderBy(F.desc_nulls_last("high_rate_rows"), F.asc("region"))
+    return rank_high_rates(rates_by_region_year(spark, data_dir))
 
 
 def rate_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +117,52 @@ def rates_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_counts(ingest_rate_files(spark, data_dir))
 
 
+def name_variants(raw: DataFrame) -> DataFrame:
+    """Utilities spelled more than one way in a year: one row per spelling, its rows, and one
+    clean name per utility.
+
+    The clean name is the utility's most frequent name over all years once spaces, tabs and
+    line breaks around it are gone, the smallest on ties. Rows shrink to distinct spellings
+    before anything is compared.
+    """
+    spellings = (
+        raw.filter(F.col("eiaid").isNotNull() & F.col("utility_name").isNotNull())
+        .groupBy("eiaid", F.col("rate_year").alias("year"), "utility_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    clean = (
+        spellings.groupBy("eiaid", F.btrim("utility_name", F.lit(" \t\r\n")).alias("clean_name"))
+        .agg(F.sum("rows").alias("_rows"))
+        .groupBy("eiaid")
+        .agg(F.min_by("clean_name", F.struct(-F.col("_rows"), "clean_name")).alias("clean_name"))
+    )
+    in_year = F.count(F.lit(1)).over(Window.partitionBy("eiaid", "year"))
+    several = spellings.withColumn("_spellings", in_year).filter(F.col("_spellings") > 1).drop("_spellings")
+    return several.join(clean, "eiaid")
+
+
+def utility_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utility names to clean before grouping rates by utility."""
+    return name_variants(read_table(spark, data_dir, "utility_rates"))
+
+
 # ------------------------------------------------------------------ reference SQL
 
+UTILITY_NAME_VARIANTS_SQL = """
+WITH r AS (SELECT * FROM utility_rates WHERE eiaid IS NOT NULL AND utility_name IS NOT NULL),
+n AS (SELECT eiaid, trim(utility_name, concat(' ', chr(9), chr(10), chr(13))) AS clean_name FROM r),
+c AS (
+  SELECT eiaid, clean_name FROM n GROUP BY eiaid, clean_name
+  QUALIFY row_number() OVER (PARTITION BY eiaid ORDER BY count(*) DESC, clean_name) = 1
+),
+s AS (
+  SELECT eiaid, rate_year AS year, utility_name, CAST(count(*) AS BIGINT) AS rows
+  FROM r GROUP BY eiaid, rate_year, utility_name
+  QUALIFY count(*) OVER (PARTITION BY eiaid, rate_year) > 1
+)
+SELECT s.eiaid, year, utility_name, rows, clean_name FROM s JOIN c ON c.eiaid = s.eiaid
+"""
+
 INGEST_RATE_FILES_SQL = """
 SELECT zip, eiaid, utility_name, state, service_type, ownership,
        TRY_CAST(trim(comm_rate) AS DOUBLE) AS comm_rate,

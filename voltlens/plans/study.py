@@ -27,7 +27,7 @@ from voltlens.plans import consumption, ev, rates
 from voltlens.plans.consumption import CONSUMPTION_BY_YEAR_SQL
 from voltlens.plans.ev import EV_ADOPTION_REPORT_SQL
 from voltlens.plans.rates import RATES_BY_REGION_YEAR_SQL
-from voltlens.sources.tables import read_table
+from voltlens.sources.tables import read_stored_table, read_table
 
 INPUT_TABLES = ["grid_hourly", "utility_rates", "ev_registrations", "state_regions"]
 PANEL_COLUMNS = ["region", "year", "avg_demand", "avg_net_generation", "avg_rate", "ev_adoption_count"]
@@ -159,12 +159,12 @@ def unmapped_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of each raw input table."""
-    return profiling.table_shape({t: read_table(spark, data_dir, t) for t in INPUT_TABLES})
+    return profiling.table_shape({t: read_stored_table(spark, data_dir, t) for t in INPUT_TABLES})
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names, positions, types and populated counts of each raw input table."""
-    return profiling.schema_profile(spark, {t: read_table(spark, data_dir, t) for t in INPUT_TABLES})
+    return profiling.schema_profile(spark, {t: read_stored_table(spark, data_dir, t) for t in INPUT_TABLES})
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -37,6 +37,18 @@ UTILITY_RATES = T.StructType(
     ]
 )
 
+UTILITY_SALES = T.StructType(
+    [
+        T.StructField("eiaid", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("sales_year", T.IntegerType()),
+        T.StructField("res_mwh", T.StringType()),
+        T.StructField("comm_mwh", T.StringType()),
+        T.StructField("ind_mwh", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
 EV_REGISTRATIONS = T.StructType(
     [
         T.StructField("vehicle_id", T.LongType()),
@@ -71,6 +83,7 @@ STATE_REGIONS = T.StructType(
 RAW_TABLES = {
     "grid_hourly": GRID_HOURLY,
     "utility_rates": UTILITY_RATES,
+    "utility_sales": UTILITY_SALES,
     "ev_registrations": EV_REGISTRATIONS,
     "state_regions": STATE_REGIONS,
 }

@@ -27,6 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Text keeps its outer spaces in CSV files, or 'NW' and 'NW ' would become one region.
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -34,10 +38,16 @@ def write_table(
     mode: str = "overwrite",
     fmt: str = "parquet",
 ) -> None:
-    """Write a detail table in parallel, replacing earlier output by default."""
+    """Write a detail table in parallel, replacing earlier output by default.
+
+    With partition columns, rows are gathered by them first, so that a partition gets a few
+    files of a good size instead of one from every task; large partitions are split.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**_CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -51,7 +61,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """
     writer = df.coalesce(1).write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**_CSV_OPTIONS)
     writer.save(path)
 
 

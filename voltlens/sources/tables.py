@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch scan with the columns and types the files hold, for profiles of what arrived."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
