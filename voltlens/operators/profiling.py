@@ -139,8 +139,12 @@ def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _value_range(value: Column) -> Column:
-    """Number of the range a value lies in; grows with the value."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E)
+    """Number of the range a value lies in; grows with the value.
+
+    It is never NULL: a join on it then adds no NULL filter below the grouped counts, which
+    would keep Spark from reusing them.
+    """
+    return F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E), F.lit(0))
 
 
 def _medians(counts: DataFrame) -> DataFrame:
@@ -210,18 +214,16 @@ def imputed_column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """:func:`column_stats` of the columns as :func:`voltlens.operators.impute.impute_mean`
     would fill them, without reading the table a second time.
 
-    Filling the missing values with the known mean only adds their number to the count of
-    that one value.
+    In the counts of distinct values, the known mean takes the place of the missing value.
     """
     counts = _value_counts(df, cols)
-    known = F.col("value").isNotNull()
-    fills = (
-        counts.groupBy("column")
-        .agg(
-            F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum(F.when(known, F.col("c")))).alias("value"),
-            F.sum(F.when(~known, F.col("c"))).alias("c"),
-        )
-        .filter(known & (F.col("c") > 0))
+    known_rows = F.sum(F.when(F.col("value").isNotNull(), F.col("c")))
+    means = counts.groupBy("column").agg(
+        F.try_divide(F.sum(F.col("value") * F.col("c")), known_rows).alias("_mean")
+    )
+    filled = (
+        counts.join(means, "column")
+        .groupBy("column", F.coalesce("value", "_mean").alias("value"))
+        .agg(F.sum("c").alias("c"))
     )
-    filled = counts.filter(known).unionByName(fills).groupBy("column", "value").agg(F.sum("c").alias("c"))
-    return _stats(filled, cols)
+    return _stats(filled.filter(F.col("value").isNotNull()), cols)
