@@ -3,7 +3,7 @@ import os
 
 from voltlens import jobs, schemas
 from voltlens.operators import upsert
-from voltlens.plans import consumption, ev, rates, study
+from voltlens.plans import consumption, deliveries, ev, rates, study
 
 from .builders import grid_row
 from .oracle import canonical_rows, coarse_rows
@@ -87,7 +87,7 @@ def test_command_line_runs_from_delivered_csv_files(spark, scratch_dir):
 
 def test_grid_deliveries_merge_into_a_lasting_table(spark, scratch_dir):
     def delivery(name, *rows):
-        jobs.run_grid_delivery(spark, spark.createDataFrame(list(rows), schemas.GRID_HOURLY), f"{scratch_dir}/grid", name)
+        deliveries.load_delivery(spark, spark.createDataFrame(list(rows), schemas.GRID_HOURLY), f"{scratch_dir}/grid", name)
 
     first = [grid_row(hour=1, demand="10"), grid_row(hour=2, demand="20"), grid_row(date="n/a")]
     later = dt.datetime(2019, 3, 1)

@@ -12,6 +12,8 @@ Run from the command line::
     python -m voltlens.jobs study --data /path/to/raw --out /path/to/output --panel-copy /other/place
     python -m voltlens.jobs all --grid-csv h1.csv --grid-csv h2.csv --rates-csv rates_2019.csv \
         --ev-csv ev.csv --state-regions state_regions.csv --out /path/to/output
+    python -m voltlens.jobs publish --data /path/to/raw --out /path/to/output
+    python -m voltlens.jobs forecast --data /path/to/raw --out /path/to/output
     python -m voltlens.jobs merge-grid --grid-csv h1.csv --delivery 2019_h1 --out /path/to/lasting/table
 """
 
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from voltlens import schemas
 from voltlens.functions.parsing import nan_to_null
 from voltlens.functions.stats import pearson
-from voltlens.operators import cleaning, impute, profiling, ranking, regression, trends, upsert
-from voltlens.plans import consumption, ev, rates, study
+from voltlens.operators import cleaning, impute, profiling, ranking, regression, upsert
+from voltlens.plans import consumption, deliveries, ev, forecast, publishing, rates, study
 from voltlens.sources import delivered
 from voltlens.sources.sinks import write_many, write_report, write_table
 from voltlens.sources.tables import read_table
@@ -74,13 +76,7 @@ def run_consumption(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     )
     write_report(consumption.monthly_means(clean), f"{out}/reports/consumption_by_month")
     write_report(consumption.hourly_means(clean), f"{out}/reports/consumption_by_hour")
-    yearly = consumption.regional_imputed_means(clean, "year").filter(
-        F.col("region").isNotNull() & F.col("year").isNotNull()
-    )
-    growth = trends.add_growth(
-        yearly, {"demand_growth": "avg_demand", "net_growth": "avg_net_generation"}, ["region"], "year"
-    )
-    write_report(growth.orderBy(F.asc("region"), F.desc("year")), f"{out}/reports/consumption_yearly_growth")
+    write_report(consumption.yearly_growth(clean), f"{out}/reports/consumption_yearly_growth")
     return clean
 
 
@@ -102,14 +98,7 @@ def run_rates(spark: SparkSession, raw: DataFrame, dim: DataFrame, out: str) ->
         "region string, year int, avg_comm_rate double, avg_ind_rate double, "
         "avg_res_rate double, avg_rate double, above_avg_res_count bigint"
     ).csv(f"{out}/reports/rates_by_region_year")
-    growth = trends.add_growth(
-        yearly,
-        {"comm_growth": "avg_comm_rate", "ind_growth": "avg_ind_rate",
-         "res_growth": "avg_res_rate", "avg_rate_growth": "avg_rate"},
-        ["region"],
-        "year",
-    )
-    write_report(growth.orderBy("region", "year"), f"{out}/reports/rate_growth")
+    write_report(rates.yearly_growth(yearly), f"{out}/reports/rate_growth")
     write_report(profiling.describe_columns(yearly, rates.RATE_AVERAGES), f"{out}/reports/rate_average_describe")
     write_report(rates.mean_of_means(yearly, "year"), f"{out}/reports/rates_by_year")
     write_report(rates.mean_of_means(yearly, "region"), f"{out}/reports/rates_by_region")
@@ -150,23 +139,18 @@ def run_study(
         write_report(ranking.top_k(stored, measure, ["region", "year"]), f"{out}/reports/top_{name}")
     summary = study.summarise_regions(stored)
     write_report(summary, f"{out}/reports/region_summary")
-    write_report(
-        summary.agg(
-            pearson("avg_demand", "avg_price").alias("corr_demand_price"),
-            pearson("avg_demand", "avg_ev_adoption").alias("corr_demand_ev"),
-            pearson("avg_price", "avg_ev_adoption").alias("corr_price_ev"),
-        ),
-        f"{out}/reports/energy_ev_study",
-    )
+    write_report(study.correlate_regions(summary), f"{out}/reports/energy_ev_study")
 
 
-def run_grid_delivery(spark: SparkSession, raw: DataFrame, table: str, delivery: str) -> None:
-    """Merge one grid delivery into the lasting table of latest revisions at ``table``.
-
-    Repeating a delivery, or one that was interrupted, changes nothing else. Its rows without
-    a usable key are kept beside the table under the name ``delivery``.
-    """
-    upsert.merge_batch(spark, raw, f"{table}/readings", f"{table}/staging", f"{table}/quarantine", delivery)
+def run_forecast(spark: SparkSession, raw: DataFrame, out: str) -> None:
+    """Forecast the hours of the forecast year from earlier ones; report the error per authority."""
+    write_table(upsert.cleaned_view(upsert.latest_revisions(upsert.with_revision_key(raw))), f"{out}/latest_readings")
+    readings = _reread(spark, f"{out}/latest_readings")
+    write_table(forecast.forecast_year(readings), f"{out}/demand_forecast")
+    errors = forecast.forecast_errors(
+        _reread(spark, f"{out}/demand_forecast"), forecast.known_history(readings, forecast.FORECAST_YEAR)
+    )
+    write_report(errors, f"{out}/reports/demand_forecast_errors")
 
 
 def load_inputs(
@@ -200,7 +184,7 @@ def load_inputs(
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["consumption", "rates", "ev", "study", "all", "merge-grid"])
+    parser.add_argument("job", choices=["consumption", "rates", "ev", "study", "all", "publish", "forecast", "merge-grid"])
     parser.add_argument("--data", help="folder holding the raw <table>.parquet inputs")
     parser.add_argument("--grid-csv", action="append", help="delivered grid CSV file (repeatable)")
     parser.add_argument("--rates-csv", action="append", help="delivered yearly rate CSV file (repeatable)")
@@ -217,7 +201,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "merge-grid":
         if not args.delivery:
             parser.error("merge-grid needs --delivery")
-        run_grid_delivery(spark, inputs["grid_hourly"], args.out, args.delivery)
+        deliveries.load_delivery(spark, inputs["grid_hourly"], args.out, args.delivery)
+        return
+    if args.job == "publish":
+        publishing.publish(spark, inputs, args.out).show(100, truncate=False)
+        return
+    if args.job == "forecast":
+        run_forecast(spark, inputs["grid_hourly"], args.out)
         return
     dim = inputs.get("state_regions")
     if args.job == "consumption":

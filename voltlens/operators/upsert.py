@@ -189,6 +189,34 @@ def merge_batch(
     _remove_own_dir(spark, stage)
 
 
+def count_changes(spark: SparkSession, batch_raw: DataFrame, table_path: str, staging_root: str) -> DataFrame:
+    """What merging a batch would change, as one row: its ``rows``, ``rejected_rows`` without a
+    usable key, and its distinct keys that are new, that replace a stored row, and whose stored
+    row is kept."""
+    _finish_interrupted(spark, staging_root, table_path)
+    keyed = with_revision_key(batch_raw)
+    rows = latest_revisions(keyed).withColumn("_stored", F.lit(False))
+    if _table_exists(spark, table_path):
+        months = keyed.filter(_key_complete()).select(*PARTITIONS).distinct().collect()
+        current = spark.read.parquet(table_path).filter(_in_partitions(months))
+        rows = rows.unionByName(current.withColumn("_stored", F.lit(True)))
+    winner = F.max(F.struct(*PREFERENCE, "_stored"))["_stored"]
+    keys = (
+        rows.groupBy(*KEY)
+        .agg(F.bool_or("_stored").alias("known"), F.bool_and("_stored").alias("untouched"), winner.alias("kept"))
+        .filter(~F.col("untouched"))
+    )
+    counts = keys.agg(
+        F.struct(
+            F.count_if(~F.col("known")).alias("new_keys"),
+            F.count_if(F.col("known") & ~F.col("kept")).alias("replaced_keys"),
+            F.count_if(F.col("known") & F.col("kept")).alias("kept_keys"),
+        ).alias("c")
+    ).scalar()
+    totals = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~_key_complete()).alias("rejected_rows"))
+    return totals.withColumn("_c", counts).select("rows", "rejected_rows", "_c.*")
+
+
 def _overwrite_partitions(df: DataFrame, table_path: str) -> None:
     """Replace exactly the (year, month) partitions present in ``df``; others stay untouched.
 

@@ -80,9 +80,9 @@ def consumption_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_means(clean_consumption(spark, data_dir))
 
 
-def consumption_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means with year-over-year growth of demand and net generation."""
-    yearly = regional_imputed_means(clean_consumption(spark, data_dir), "year").filter(
+def yearly_growth(clean: DataFrame) -> DataFrame:
+    """Yearly regional means with their growth, by region, latest year first."""
+    yearly = regional_imputed_means(clean, "year").filter(
         F.col("region").isNotNull() & F.col("year").isNotNull()
     )
     grown = trends.add_growth(
@@ -94,6 +94,11 @@ def consumption_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.orderBy(F.asc("region"), F.desc("year"))
 
 
+def consumption_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means with year-over-year growth of demand and net generation."""
+    return yearly_growth(clean_consumption(spark, data_dir))
+
+
 def forecast_overshoot_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of hourly readings whose forecast exceeded demand, per region and year."""
     clean = clean_consumption(spark, data_dir)

@@ -86,9 +86,8 @@ def high_rate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_high_rates(rates_by_region_year(spark, data_dir))
 
 
-def rate_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional rate averages with year-over-year growth of each."""
-    yearly = rates_by_region_year(spark, data_dir)
+def yearly_growth(yearly: DataFrame) -> DataFrame:
+    """Region-year averages with the growth of each, by region and year."""
     return trends.add_growth(
         yearly,
         {
@@ -102,6 +101,11 @@ def rate_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("region", "year")
 
 
+def rate_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional rate averages with year-over-year growth of each."""
+    return yearly_growth(rates_by_region_year(spark, data_dir))
+
+
 def rate_average_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min and max of the four region-year rate averages."""
     return profiling.describe_columns(rates_by_region_year(spark, data_dir), RATE_AVERAGES)

@@ -71,7 +71,7 @@ def grid_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
-_PREFERENCE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in upsert.PREFERENCE)
+PREFERENCE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in upsert.PREFERENCE)
 
 UPSERT_GRID_READINGS_SQL = f"""
 WITH k AS (
@@ -81,7 +81,7 @@ WITH k AS (
 latest AS (
   SELECT * EXCLUDE (ka, kd) FROM k
   WHERE ka IS NOT NULL AND kd IS NOT NULL AND hour_number IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {_PREFERENCE_ORDER_SQL}) = 1
+  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {PREFERENCE_ORDER_SQL}) = 1
 )
 SELECT balancing_authority, data_date, hour_number, year, month_year, local_date, local_time,
        demand_forecast_mw, demand_mw, net_generation_mw, region, forecast_higher,
@@ -97,7 +97,7 @@ WITH k AS (
 latest AS (
   SELECT source_file FROM k
   WHERE ka IS NOT NULL AND kd IS NOT NULL AND hour_number IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {_PREFERENCE_ORDER_SQL}) = 1
+  QUALIFY row_number() OVER (PARTITION BY ka, kd, hour_number ORDER BY {PREFERENCE_ORDER_SQL}) = 1
 ),
 w AS (SELECT source_file, count(*) AS latest_rows FROM latest GROUP BY source_file),
 t AS (

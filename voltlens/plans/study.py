@@ -77,9 +77,8 @@ def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_regions(build_panel(spark, data_dir))
 
 
-def energy_ev_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw inputs, the regional correlations of demand, price and EV adoption."""
-    summary = summarise_regions(build_panel(spark, data_dir))
+def correlate_regions(summary: DataFrame) -> DataFrame:
+    """Correlations of demand, price and EV adoption across the regions of a summary."""
     return summary.agg(
         pearson("avg_demand", "avg_price").alias("corr_demand_price"),
         pearson("avg_demand", "avg_ev_adoption").alias("corr_demand_ev"),
@@ -87,6 +86,11 @@ def energy_ev_study(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def energy_ev_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw inputs, the regional correlations of demand, price and EV adoption."""
+    return correlate_regions(region_summary(spark, data_dir))
+
+
 def top_demand_region_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten panel region-years with the highest mean demand."""
     return ranking.top_k(build_panel(spark, data_dir), "avg_demand", ["region", "year"], 10)
