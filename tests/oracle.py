@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 
 import duckdb
@@ -59,6 +60,13 @@ def coarse_rows(pdf: pd.DataFrame) -> list[tuple]:
     return [tuple(_coarse(_cell(v)) for v in row) for row in pdf.astype(object).itertuples(index=False)]
 
 
+def _exact_cell(v):
+    """Like ``_cell``, but NaN is a value of its own and not a NULL."""
+    if isinstance(v, float) and math.isnan(v):
+        return (1, "nan")
+    return _cell(float(v) if isinstance(v, decimal.Decimal) else v)
+
+
 def _close(x, y) -> bool:
     if x == y:
         return True
@@ -70,12 +78,14 @@ def _close(x, y) -> bool:
 
 def assert_same(spark_df, sql: str, con: duckdb.DuckDBPyConnection) -> None:
     """Same columns, same row count, and row by row the same values, floats to 1e-9."""
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    want = con.execute(sql)
+    names = [column[0] for column in want.description]
+    assert spark_df.columns == names, (spark_df.columns, names)
     # Sort on coarsened floats so that summation-order noise cannot reorder rows.
-    a = sorted(canonical_rows(got), key=lambda r: tuple(_coarse(c) for c in r))
-    b = sorted(canonical_rows(want), key=lambda r: tuple(_coarse(c) for c in r))
+    a, b = (
+        sorted((tuple(map(_exact_cell, row)) for row in rows), key=lambda r: (tuple(map(_coarse, r)), r))
+        for rows in (spark_df.collect(), want.fetchall())
+    )
     assert len(a) == len(b), (len(a), len(b))
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:2]}"

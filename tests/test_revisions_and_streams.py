@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from voltlens import schemas
 from voltlens.operators import upsert
-from voltlens.plans import consumption, ev
+from voltlens.plans import consumption, ev, rates
 from voltlens.streaming import jobs as streams
 from voltlens.streaming import queries
 
-from .builders import ev_row, grid_row, write_tables
+from .builders import ev_row, grid_row, rate_row, write_tables
 from .oracle import canonical_rows
 
 T0 = dt.datetime(2019, 1, 2, 2, 0)
@@ -114,6 +114,18 @@ def test_ev_streams_match_batch_report(spark, scratch_dir):
     assert canonical_rows(cleaned.toPandas()) == canonical_rows(ev.clean_ev(spark, data).toPandas())
 
 
+def test_rate_stream_resumes_with_the_next_yearly_file(spark, scratch_dir):
+    data, work = f"{scratch_dir}/data", f"{scratch_dir}/work"
+    rows = [rate_row(state=s, year=y, res=r) for y in (2018, 2019) for s, r in (("WA", "0.15"), ("NE", "0.10"), ("VT", "0.2"))]
+    _land(spark, data, "state_regions", [("WA", "NW"), ("NE", "MIDW")], 0)
+    _land(spark, data, "utility_rates", rows[:3], 0)
+    assert streams.stream_rates_by_region_year(spark, data, work_dir=work).count() == 2
+    _land(spark, data, "utility_rates", [*rows[3:], rate_row(state="WA", year=2018, res="0.05")], 1)
+    resumed = streams.stream_rates_by_region_year(spark, data, work_dir=work)
+    assert canonical_rows(resumed.toPandas()) == canonical_rows(rates.rates_by_region_year(spark, data).toPandas())
+    assert resumed.count() == 4
+
+
 def test_interrupted_merge_loses_no_stored_row(spark, scratch_dir, monkeypatch):
     rows = _rows()
     half = len(rows) // 2
