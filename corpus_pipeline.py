@@ -14,6 +14,8 @@ from voltlens.llm import decontaminate, exact_dedup, language_id, near_dedup, pa
 from voltlens.llm.encoder import EncoderSpec, tokenizer_file
 from voltlens.llm.storage import read_corpus_table, with_small_batches, written
 
+NEAR_PERCENT = 80
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language could be told, by dictionaries of the labelled ones."""
@@ -27,8 +29,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document for each group of nearly equal texts."""
-    return near_dedup.drop_near_copies(with_small_batches(docs))
+    """One document for each group of texts that share at least ``NEAR_PERCENT`` of their shingles."""
+    return near_dedup.drop_near_copies(with_small_batches(docs), percent=NEAR_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

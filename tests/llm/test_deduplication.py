@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltlens.llm import exact_dedup, near_dedup
 
 
@@ -47,3 +48,18 @@ def test_near_copies_match_brute_force(docs, texts, no_docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
     assert sorted(r.doc_id for r in near_dedup.drop_near_copies(docs).collect()) == sorted(set(group.values()))
     assert near_dedup.drop_near_copies(no_docs).count() == 0
+
+
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    """Texts without their last words, which keep 160 and 159 of 200 shingles; made up for the test."""
+    rows = []
+    for i, cut in ((1, 40), (3, 41)):
+        words = [f"w{i}x{k}" for k in range(204)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-cut]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
+
+
+def test_lower_thresholds_take_fewer_bins():
+    assert [near_dedup.bins_per_band(p) for p in (100, 85, 80)] == [8, 8, 6]

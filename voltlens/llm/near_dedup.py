@@ -1,14 +1,14 @@
 """Near duplicates by one-permutation MinHash.
 
 A document is the set of its distinct five-word sequences (shingles). Two documents are
-linked when their sets overlap by at least ``PERCENT`` percent of their union, and groups
+linked when their sets overlap by at least ``percent`` percent of their union, and groups
 are the connected components of these links.
 
 1. One hash per shingle fills all bins of a document's signature at once; empty bins copy
    a full bin chosen by a fixed sequence of hashes (optimal densification), so that short
    documents compare fairly. Bins are grouped into bands, and equal bands put documents
-   into the same bucket. Two documents at the threshold share no bucket with a
-   probability of three in a million.
+   into the same bucket. A lower threshold takes fewer bins per band, so that two documents
+   at the threshold share no bucket with a probability of at most ``MISSED``.
 2. Documents with equal sets are one node from here on.
 3. In every bucket one centre is compared with the other members, on their full sets: a
    star instead of all pairs. That joins most groups.
@@ -35,10 +35,11 @@ from voltlens.llm.storage import read_corpus_table, written
 SHINGLE_WORDS = 5
 PERCENT = 85
 BANDS = 40
+#: Bins of a band at most.
 BINS_PER_BAND = 8
+MISSED = 1e-5
 #: Shingles on either side of a block of comparisons: some 8 MB of hashes.
 BLOCK_SHINGLES = 1_000_000
-_BINS = BANDS * BINS_PER_BAND
 
 _SKETCH_ARROW = pa.struct(
     [("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bands", pa.list_(pa.int64()))]
@@ -57,21 +58,27 @@ def shingle_sets(texts: pa.Array):
                 yield words.sequence_hashes(found.hashes[a:b], b - a) if b > a else sequences[:0]
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def bins_per_band(percent: int) -> int:
+    """The most bins with which a pair at the threshold is missed as rarely as ``MISSED``."""
+    fits = (b for b in range(BINS_PER_BAND, 1, -1) if (1 - (percent / 100) ** b) ** BANDS <= MISSED)
+    return next(fits, 1)
+
+
+def signatures(sets: list[np.ndarray], n_bins: int) -> np.ndarray:
     """One-permutation signatures: the smallest hash in each bin, empty bins densified."""
-    signature = np.zeros((len(sets), _BINS), np.uint64)
-    filled = np.zeros((len(sets), _BINS), bool)
+    signature = np.zeros((len(sets), n_bins), np.uint64)
+    filled = np.zeros((len(sets), n_bins), bool)
     for i, hashes in enumerate(sets):
-        bins = ((hashes >> np.uint64(32)) * np.uint64(_BINS)) >> np.uint64(32)
-        smallest = np.flatnonzero(np.diff(bins, prepend=np.uint64(_BINS)))  # hashes are sorted
+        bins = ((hashes >> np.uint64(32)) * np.uint64(n_bins)) >> np.uint64(32)
+        smallest = np.flatnonzero(np.diff(bins, prepend=np.uint64(n_bins)))  # hashes are sorted
         signature[i, bins[smallest]] = hashes[smallest]
         filled[i, bins[smallest]] = True
     rows, bins = np.nonzero(~filled & filled.any(axis=1)[:, None])
     attempt = 0
     while len(rows):
         attempt += 1
-        salted = bins.astype(np.uint64) + np.uint64(attempt * _BINS)
-        donor = words.mix(salted) % np.uint64(_BINS)
+        salted = bins.astype(np.uint64) + np.uint64(attempt * n_bins)
+        donor = words.mix(salted) % np.uint64(n_bins)
         found = filled[rows, donor]
         signature[rows[found], bins[found]] = signature[rows[found], donor[found]]
         rows, bins = rows[~found], bins[~found]
@@ -80,20 +87,21 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One 64-bit bucket key per band."""
-    bands = signature.reshape(-1, BANDS, BINS_PER_BAND)
-    sums = (bands * words.constants(BINS_PER_BAND, 3)).sum(axis=2, dtype=np.uint64)
+    bands = signature.reshape(len(signature), BANDS, signature.shape[1] // BANDS)
+    sums = (bands * words.constants(bands.shape[2], 3)).sum(axis=2, dtype=np.uint64)
     return words.mix(sums + words.constants(BANDS, 4)).view(np.int64)
 
 
 def _sketch(percent: int):
     """Column function: text to the size, digest and bucket keys of its shingle set."""
+    n_bins = BANDS * bins_per_band(percent)
 
     @F.arrow_udf("struct<n_shingles: bigint, set_key: binary, bands: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
         rows, waiting = [], []
 
         def flush():
-            for (row, _), keys in zip(waiting, band_keys(signatures([s for _, s in waiting]))):
+            for (row, _), keys in zip(waiting, band_keys(signatures([s for _, s in waiting], n_bins))):
                 row["bands"] = keys
             waiting.clear()
 
@@ -288,7 +296,8 @@ def group_near_copies(
     # The second join key makes both sides be exchanged for the join, so that adaptive
     # execution can split the members of a very large bucket.
     members = members.withColumn("check", F.xxhash64("key"))
-    smallest = F.min(F.struct(F.xxhash64("id", "key"), "id", "n"))
+    # All buckets choose by the same order, so a large group has few centres and few pairs.
+    smallest = F.min(F.struct(F.xxhash64("id"), "id", "n"))
     centres = written(
         members.groupBy("key").agg(smallest.alias("c"), F.count(F.lit(1)).alias("size"))
         .filter("size > 1")
@@ -311,13 +320,15 @@ def group_near_copies(
     )
 
 
-def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT
+) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
     Columns are unchanged. Only the ids of dropped documents are shuffled against the
     rows that a Bloom filter of those ids lets through; all others pass straight on.
     """
-    groups = group_near_copies(docs, text, doc_id)
+    groups = group_near_copies(docs, text, doc_id, percent)
     dropped = written(groups.filter("id != component").select("id").distinct(), "near_copies")
     rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"))
     tested = bloom.with_test(rows, F.col("id"), bloom.of_keys(dropped, F.col("id")), "maybe")
