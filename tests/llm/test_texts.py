@@ -119,6 +119,14 @@ def test_model_counts_are_exact_and_probabilities_add_up(docs, texts):
     assert probability.sum() == pytest.approx(1)
 
 
+def test_model_keeps_pairs_seen_once(spark):
+    model = language_model.Model(language_model.train(spark.createDataFrame([("red blue green",)], "text string")))
+    distinct = np.unique(language_model.tokens_of([b"red blue green"])[0])
+    red, blue, green = np.searchsorted(distinct, language_model.tokens_of([b"red blue green"])[0][:3])
+    after_red = model.look_up(distinct, np.array([red, red]), np.array([blue, green]))[1]
+    assert after_red[0] > 2 * after_red[1]
+
+
 def test_model_beats_single_words_on_held_out_texts(docs):
     copies = docs.filter("doc_id BETWEEN 10 AND 39")
     model = language_model.train(copies.filter("doc_id < 30"))

@@ -11,8 +11,7 @@ first word into parts that are built independently and written to the shared fol
   one ascending sequence, and a search stays among the followers of one word.
 
 Both levels are Elias-Fano sequences. Executors map the files into memory, so the parts in
-use are shared by all workers of a machine; the model has to fit on its disk. Followers
-seen once are left to the smoothing (``MIN_COUNT``).
+use are shared by all workers of a machine; the model has to fit on its disk.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ from voltlens.llm import words
 from voltlens.llm.elias_fano import EliasFano, build
 from voltlens.llm.storage import new_folder, read_corpus_table
 
-MIN_COUNT = 2
 DISCOUNT = 0.75
 #: Text behind one part of the model, which bounds the memory that building it takes.
 PART_BYTES = 32 << 20
@@ -107,9 +105,7 @@ def build_part(firsts: np.ndarray, followers: np.ndarray, counts: np.ndarray) ->
     parent = (keys >> np.uint64(32)).astype(np.int64)
     word_counts = np.bincount(parent, pair_counts, len(known)).astype(np.int64)
 
-    kept = pair_counts >= MIN_COUNT
-    keys, parent = keys[kept], parent[kept]
-    share = (pair_counts[kept] - DISCOUNT) / word_counts[parent]
+    share = (pair_counts - DISCOUNT) / word_counts[parent]
     codes = np.minimum(np.ceil(-np.log10(share) * STEPS), 255).astype(np.uint8)
     # The weight is what the rounded probabilities leave, so that everything adds up to one.
     left = 1 - np.bincount(parent, 10.0 ** -(codes / STEPS), len(known))
