@@ -127,6 +127,30 @@ def test_model_keeps_pairs_seen_once(spark):
     assert after_red[0] > 2 * after_red[1]
 
 
+def test_scores_use_two_words_of_context(docs, texts):
+    """Against the same sums over plain counters, with the model in one part and in many."""
+    tokens = {i: [None] + re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for i, t in texts.items()}
+    alone = collections.Counter(w for ws in tokens.values() for w in ws[1:])
+    after = collections.defaultdict(collections.Counter)
+    for ws in tokens.values():
+        for k in range(1, len(ws)):
+            for n in (1, 2)[:k]:
+                after[tuple(ws[k - n : k])][ws[k]] += 1
+
+    def probability(context, word):
+        if not context:
+            return (alone[word] - 0.75) / alone.total()
+        seen = after[context]
+        return (seen[word] - 0.75 + 0.75 * len(seen) * probability(context[1:], word)) / seen.total()
+
+    want = {i: sum(math.log10(probability(tuple(ws[max(k - 2, 0) : k]), ws[k])) for k in range(1, len(ws))) for i, ws in tokens.items()}
+    for part_bytes in (language_model.PART_BYTES, 20_000):
+        model = language_model.train(docs, part_bytes=part_bytes)
+        assert (model["n_tokens"], model["n_words"]) == (alone.total(), len(alone))
+        scores = docs.select("doc_id", language_model.scores_under(model)("text").alias("s")).collect()
+        assert {r.doc_id: r.s.score for r in scores} == pytest.approx(want)
+
+
 def test_model_beats_single_words_on_held_out_texts(docs):
     copies = docs.filter("doc_id BETWEEN 10 AND 39")
     model = language_model.train(copies.filter("doc_id < 30"))

@@ -1,14 +1,18 @@
-"""A bigram language model in compact tries, and the score of every document under it.
+"""A trigram language model in compact tries, and the score of every document under it.
 
 Words are separated by white space, in lower case (A-Z), and every text ends with an end
-token, which also stands before its first word. Each pair of a word and the next is
-counted over all training texts. The model is a trie of two levels, cut by the hash of the
-first word into parts that are built independently and written to the shared folder:
+token, which also stands before its first word. Each word is counted after the word before
+it, and after the two words before it, over all training texts. These one or two words are
+a context. The model is a trie of two levels, cut by the hash of the context into parts that
+are built independently and written to the shared folder:
 
-* level 1 has the words with their exact counts, and the weight left for unseen followers;
-* level 2 has the followers of each word with quantised, discounted probabilities. The key
-  of a follower is its parent's position and its own hash, so the keys of all parents form
-  one ascending sequence, and a search stays among the followers of one word.
+* level 1 has the contexts, with their exact counts and numbers of distinct followers;
+* level 2 has the exact counts of the followers. The key of a follower is its context's
+  position and its own hash, so the keys of all contexts form one ascending sequence, and a
+  search stays among the followers of one context.
+
+A probability is the discounted share after two words; what the discount frees goes to the
+share after one word, and from there to the word's share of all tokens.
 
 Both levels are Elias-Fano sequences. Executors map the files into memory, so the parts in
 use are shared by all workers of a machine; the model has to fit on its disk.
@@ -35,15 +39,14 @@ from voltlens.llm.storage import new_folder, read_corpus_table
 
 DISCOUNT = 0.75
 #: Text behind one part of the model, which bounds the memory that building it takes.
-PART_BYTES = 32 << 20
-#: Tokens counted together before their pairs are handed on.
+PART_BYTES = 16 << 20
+#: Tokens counted together before their counts are handed on.
 COUNTED_TOGETHER = 2_000_000
-#: Steps per power of ten of the quantised probabilities.
-STEPS = 32
 END = np.uint64(0x5851F42D4C957F2D)
 _LOW = np.uint64(0xFFFFFFFF)
+_PLACES = words.constants(2, 5)
 
-COUNTS = "part int, firsts array<bigint>, followers_of array<int>, followers array<int>, counts array<int>"
+COUNTS = "part int, contexts array<bigint>, followers_of array<int>, followers array<int>, counts array<int>"
 SCORES = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>"
 
 
@@ -54,28 +57,48 @@ def tokens_of(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, found.first + np.arange(len(found.first))
 
 
-def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Part of the model that holds each word; ascending in the hash."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+def _one_word(words_: np.ndarray) -> np.ndarray:
+    """Contexts of one word: even numbers."""
+    return words_ & ~np.uint64(1)
+
+
+def _two_words(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Contexts of two words: odd numbers."""
+    return words.mix(before * _PLACES[0] + last * _PLACES[1]) | np.uint64(1)
+
+
+def _part_of(contexts: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the model that holds each context."""
+    return (((contexts >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
-def _count_pairs(parts: int):
-    """For mapInArrow: batches of texts to counted pairs, one row per part of the model."""
+def _count_followers(parts: int):
+    """For mapInArrow: batches of texts to counted followers, one row per part of the model."""
 
     def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
         tokens = np.concatenate(runs)  # every run begins with the end token
         distinct, number = np.unique(tokens, return_inverse=True)
-        pairs, counts = np.unique(number[:-1] * len(distinct) + number[1:], return_counts=True)
-        first, follower = np.divmod(pairs, len(distinct))
-        firsts, sizes = np.unique(first, return_counts=True)
-        ends = np.searchsorted(_part_of(distinct[firsts], parts), np.arange(parts + 1))
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        low = (distinct[follower] & _LOW).astype(np.uint32).view(np.int32)
-        rows = {name: [] for name in ("part", "firsts", "followers_of", "followers", "counts")}
-        for part in np.flatnonzero(np.diff(ends)):
-            a, b = ends[part], ends[part + 1]
-            inner = slice(offsets[a], offsets[b])
-            values = (part, distinct[firsts[a:b]].view(np.int64), sizes[a:b], low[inner], counts[inner])
+        n = len(distinct)
+        pairs, pair = np.unique(number[:-1] * n + number[1:], return_inverse=True)
+        first, second = np.divmod(pairs, n)
+        inside = np.flatnonzero(tokens[1:-1] != END)  # no context reaches into the text before
+        triples, triple_counts = np.unique(pair[inside] * n + number[inside + 2], return_counts=True)
+        context, third = np.divmod(triples, n)
+        two_words = _two_words(distinct[first], distinct[second])
+        contexts = np.concatenate([_one_word(distinct)[first], two_words[context]])
+        followers = (distinct[np.concatenate([second, third])] & _LOW).astype(np.uint32)
+        counts = np.concatenate([np.bincount(pair), triple_counts])
+
+        part = _part_of(contexts, parts)
+        order = np.lexsort((contexts, part))
+        part, contexts, followers, counts = (x[order] for x in (part, contexts, followers, counts))
+        starts = np.flatnonzero((np.diff(contexts, prepend=~contexts[:1]) != 0) | (np.diff(part, prepend=-1) != 0))
+        sizes = np.diff(starts, append=len(contexts))
+        rows = {name: [] for name in ("part", "contexts", "followers_of", "followers", "counts")}
+        ends, context_ends = (np.searchsorted(x, np.arange(parts + 1)) for x in (part, part[starts]))
+        for k in np.flatnonzero(np.diff(ends)):
+            inner, outer = slice(ends[k], ends[k + 1]), slice(context_ends[k], context_ends[k + 1])
+            values = (k, contexts[starts[outer]].view(np.int64), sizes[outer], followers[inner].view(np.int32), counts[inner])
             for name, value in zip(rows, values):
                 rows[name].append(value)
         kinds = [pa.int32(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3]
@@ -96,22 +119,32 @@ def _count_pairs(parts: int):
     return count
 
 
-def build_part(firsts: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Arrays of one part of the trie, from counted pairs in any order, repeats included."""
-    known, parent = np.unique(firsts, return_inverse=True)
+def _in_bytes(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
+    """Numbers in a byte each; those of 255 or more are also listed by position."""
+    large = np.flatnonzero(values >= 255)
+    return {name: np.minimum(values, 255).astype(np.uint8), f"{name}_at": large, f"{name}_large": values[large]}
+
+
+def _from_bytes(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    """The numbers of :func:`_in_bytes` at some positions."""
+    values = arrays[name][at].astype(np.int64)
+    large = np.flatnonzero(values == 255)
+    values[large] = arrays[f"{name}_large"][np.searchsorted(arrays[f"{name}_at"], at[large])]
+    return values
+
+
+def build_part(contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Arrays of one part of the trie, from counted followers in any order, repeats included."""
+    known, parent = np.unique(contexts, return_inverse=True)
     keys = (parent.astype(np.uint64) << np.uint64(32)) | followers.astype(np.uint64)
-    keys, pair = np.unique(keys, return_inverse=True)
-    pair_counts = np.bincount(pair, counts, len(keys)).astype(np.int64)
+    keys, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place, counts, len(keys)).astype(np.int64)
     parent = (keys >> np.uint64(32)).astype(np.int64)
-    word_counts = np.bincount(parent, pair_counts, len(known)).astype(np.int64)
-
-    share = (pair_counts - DISCOUNT) / word_counts[parent]
-    codes = np.minimum(np.ceil(-np.log10(share) * STEPS), 255).astype(np.uint8)
-    # The weight is what the rounded probabilities leave, so that everything adds up to one.
-    left = 1 - np.bincount(parent, 10.0 ** -(codes / STEPS), len(known))
-    arrays = {f"word_{k}": v for k, v in build(known).items()}
-    arrays |= {f"pair_{k}": v for k, v in build(keys).items()}
-    return arrays | {"counts": word_counts, "left": left.astype(np.float32), "codes": codes}
+    totals = np.bincount(parent, counts, len(known)).astype(np.int64)
+    arrays = {f"context_{k}": v for k, v in build(known).items()}
+    arrays |= {f"follower_{k}": v for k, v in build(keys).items()}
+    arrays |= _in_bytes("counts", counts) | _in_bytes("totals", totals)
+    return arrays | _in_bytes("distinct", np.bincount(parent, minlength=len(known)))
 
 
 def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -158,8 +191,8 @@ def _map(path: str) -> dict[str, np.ndarray]:
     return {k: np.frombuffer(data, kind, n, start + at) for k, (kind, n, at) in places.items()}
 
 
-def train(texts: DataFrame, text: str = "text") -> dict:
-    """Count all pairs of ``texts`` and write the model; returns its description.
+def train(texts: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> dict:
+    """Count all followers in ``texts`` and write the model; returns its description.
 
     The description has the ``files`` of all parts, and ``n_tokens`` and ``n_words``, the
     tokens and distinct tokens of the training texts.
@@ -167,24 +200,25 @@ def train(texts: DataFrame, text: str = "text") -> dict:
     spark = texts.sparkSession
     texts = texts.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // PART_BYTES + 1
+    parts = size // part_bytes + 1
     folder = new_folder(spark, "language_model")
 
     def write_part(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(rows)
         part = table["part"][0].as_py()
         flat = {c: table[c].combine_chunks().flatten().to_numpy() for c in table.column_names[1:]}
-        firsts = np.repeat(flat["firsts"].view(np.uint64), flat["followers_of"])
-        arrays = build_part(firsts, flat["followers"].view(np.uint32), flat["counts"])
+        contexts = np.repeat(flat["contexts"].view(np.uint64), flat["followers_of"])
+        arrays = build_part(contexts, flat["followers"].view(np.uint32), flat["counts"])
+        one_word = contexts & np.uint64(1) == 0
         path = f"{folder}/{part}-{uuid.uuid4().hex}"  # another attempt writes another file
         _save(arrays, path)
-        summary = {"part": [part], "path": [path], "n_tokens": [int(arrays["counts"].sum())],
-                   "n_words": [len(arrays["counts"])]}
+        summary = {"part": [part], "path": [path], "n_tokens": [int(flat["counts"][one_word].sum())],
+                   "n_words": [len(np.unique(contexts[one_word]))]}
         yield pa.RecordBatch.from_pydict(
             {k: pa.array(v, pa.string() if k == "path" else pa.int64()) for k, v in summary.items()}
         )
 
-    counted = texts.mapInArrow(_count_pairs(parts), COUNTS)
+    counted = texts.mapInArrow(_count_followers(parts), COUNTS)
     summary = counted.groupBy("part").applyInArrow(
         write_part, "part bigint, path string, n_tokens bigint, n_words bigint"
     )
@@ -204,50 +238,64 @@ class Model:
         self.parts, self.n, self.v = (description[k] for k in ("parts", "n_tokens", "n_words"))
         self.part = {k: _map(path) for k, path in description["files"].items()}
         self.levels = {
-            k: [EliasFano({n[5:]: a for n, a in arrays.items() if n.startswith(level)}) for level in ("word_", "pair_")]
+            k: [EliasFano({n.removeprefix(level): a for n, a in arrays.items() if n.startswith(level)}) for level in ("context_", "follower_")]
             for k, arrays in self.part.items()
         }
 
+    def _seen(self, contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count of each follower after its context, and the context's count and distinct followers."""
+        count, total, distinct = np.zeros((3, len(contexts)), np.int64)
+        part = _part_of(contexts, self.parts)
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(self.parts + 1))
+        for k, arrays in self.part.items():
+            at = order[ends[k] : ends[k + 1]]
+            if not len(at):
+                continue
+            context_level, follower_level = self.levels[k]
+            node = context_level.find(contexts[at])
+            at, node = at[node >= 0], node[node >= 0]
+            total[at] = _from_bytes(arrays, "totals", node)
+            distinct[at] = _from_bytes(arrays, "distinct", node)
+            key = follower_level.find((node.astype(np.uint64) << np.uint64(32)) | (followers[at] & _LOW))
+            count[at[key >= 0]] = _from_bytes(arrays, "counts", key[key >= 0])
+        return count, total, distinct
+
+    def after(self, contexts: np.ndarray, followers: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Probability of each follower after its context, given that after a shorter one."""
+        count, total, distinct = self._seen(contexts, followers)
+        share = np.maximum(count - DISCOUNT, 0) + DISCOUNT * distinct * shorter
+        return np.where(total > 0, share / np.maximum(total, 1), shorter)
+
     def look_up(self, distinct: np.ndarray, first: np.ndarray, follower: np.ndarray):
-        """Counts of the ascending ``distinct`` words, and the probability of each pair.
+        """Counts of the ``distinct`` words, and the probability of each pair.
 
-        ``first`` and ``follower`` are positions in ``distinct``, ascending in ``first``.
+        ``first`` and ``follower`` are positions in ``distinct``.
         """
-        counts, left = np.zeros(len(distinct), np.int64), np.ones(len(distinct))
-        seen = np.zeros(len(first))
-        ends = np.searchsorted(_part_of(distinct, self.parts), np.arange(self.parts + 1))
-        pair_ends = np.searchsorted(first, ends)
-        for k, arrays in self.part.items():
-            a, b = ends[k], ends[k + 1]
-            if a == b:
-                continue
-            word_level, pair_level = self.levels[k]
-            node = word_level.find(distinct[a:b])
-            known = node >= 0
-            counts[a:b][known] = arrays["counts"][node[known]]
-            left[a:b][known] = arrays["left"][node[known]]
-            pairs = slice(pair_ends[k], pair_ends[k + 1])
-            parent = node[first[pairs] - a]
-            asked = np.flatnonzero(parent >= 0)
-            keys = (parent[asked].astype(np.uint64) << np.uint64(32)) | (distinct[follower[pairs][asked]] & _LOW)
-            at = pair_level.find(keys)
-            hit = at >= 0
-            seen[pairs.start + asked[hit]] = 10.0 ** -(arrays["codes"][at[hit]] / STEPS)
+        counts = self._seen(_one_word(distinct), distinct)[1]
         # Below the pairs, a word has its discounted share of all tokens; what the discount
         # frees is the probability of any unknown word.
         alone = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.v) / self.n if self.n else np.ones(len(counts))
-        return counts, seen + left[first] * alone[follower]
+        return counts, self.after(_one_word(distinct)[first], distinct[follower], alone[follower])
 
     def score(self, group: list[bytes]) -> list[dict]:
         """``SCORES`` of each text."""
         tokens, first = tokens_of(group)
-        distinct, number = np.unique(np.append(tokens, END), return_inverse=True)
-        before = np.concatenate([number[-1:], number[:-2]])
-        pairs, pair = np.unique(before * len(distinct) + number[:-1], return_inverse=True)
-        counts, probability = self.look_up(distinct, *np.divmod(pairs, len(distinct)))
+        tokens = np.concatenate([[END], tokens])
+        distinct, number = np.unique(tokens, return_inverse=True)
+        pairs, pair = np.unique(number[:-1] * len(distinct) + number[1:], return_inverse=True)
+        counts, after_one = self.look_up(distinct, *np.divmod(pairs, len(distinct)))
+        probability = after_one[pair]
+        inside = np.flatnonzero(tokens[1:-1] != END)
+        triples, at, triple = np.unique(
+            pair[inside] * len(distinct) + number[inside + 2], return_index=True, return_inverse=True
+        )
+        at = inside[at]
+        contexts = _two_words(tokens[at], tokens[at + 1])
+        probability[inside + 1] = self.after(contexts, tokens[at + 2], probability[at + 1])[triple]
         base = np.log10((counts + 0.1) / (self.n + 0.1 * (self.v + 1)))
-        known, tail = (counts > 0)[number[:-1]], first[:-1]
-        sums = [np.add.reduceat(x, tail) for x in (known.astype(np.int64), base[number[:-1]], np.log10(probability)[pair])]
+        known, tail = (counts > 0)[number[1:]], first[:-1]
+        sums = [np.add.reduceat(x, tail) for x in (known.astype(np.int64), base[number[1:]], np.log10(probability))]
         lengths = np.diff(first)
         return [dict(zip(("n_tokens", "n_known", "base_score", "score"), row)) for row in zip(lengths, *sums)]
 
