@@ -151,6 +151,16 @@ def test_scores_use_two_words_of_context(docs, texts):
         assert {r.doc_id: r.s.score for r in scores} == pytest.approx(want)
 
 
+def test_followers_of_a_frequent_word_are_spread(spark):
+    """Half of all words are "the"; the others are made up for the test."""
+    rows = [(" ".join(f"the w{k}" for k in range(i, i + 500)),) for i in range(0, 20_000, 500)]
+    model = language_model.Model(language_model.train(spark.createDataFrame(rows, "text string"), part_bytes=20_000))
+    held = [len(arrays["counts"]) for arrays in model.part.values()]
+    assert len(held) > 5 and max(held) < 2 * sum(held) / len(held)
+    the = language_model.tokens_of([b"the"])[0][:1]
+    assert model.look_up(the, np.array([0]), np.array([0]))[0].tolist() == [20_000]
+
+
 def test_model_beats_single_words_on_held_out_texts(docs):
     copies = docs.filter("doc_id BETWEEN 10 AND 39")
     model = language_model.train(copies.filter("doc_id < 30"))

@@ -14,6 +14,9 @@ are built independently and written to the shared folder:
 A probability is the discounted share after two words; what the discount frees goes to the
 share after one word, and from there to the word's share of all tokens.
 
+The followers of a frequent context would fill a part alone, so they are spread over all
+parts by their own hash; the sums of these few contexts are in the model's description.
+
 Both levels are Elias-Fano sequences. Executors map the files into memory, so the parts in
 use are shared by all workers of a machine; the model has to fit on its disk.
 """
@@ -35,13 +38,17 @@ from pyspark.sql import functions as F
 
 from voltlens.llm import words
 from voltlens.llm.elias_fano import EliasFano, build
-from voltlens.llm.storage import new_folder, read_corpus_table
+from voltlens.llm.storage import new_folder, read_corpus_table, written
 
 DISCOUNT = 0.75
 #: Text behind one part of the model, which bounds the memory that building it takes.
 PART_BYTES = 16 << 20
 #: Tokens counted together before their counts are handed on.
 COUNTED_TOGETHER = 2_000_000
+#: A context is spread over all parts from this fraction of a part's tokens on: one in so many.
+SPREAD_FROM = 8
+#: Text in which frequent contexts are looked for, at least.
+SAMPLE_BYTES = 16 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 _LOW = np.uint64(0xFFFFFFFF)
 _PLACES = words.constants(2, 5)
@@ -67,12 +74,57 @@ def _two_words(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     return words.mix(before * _PLACES[0] + last * _PLACES[1]) | np.uint64(1)
 
 
-def _part_of(contexts: np.ndarray, parts: int) -> np.ndarray:
-    """Part of the model that holds each context."""
-    return (((contexts >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+def _position(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Position of each value in ``ascending``, or -1."""
+    if not len(ascending):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)
+    return np.where(ascending[at] == values, at, -1)
+
+
+def _part_of(contexts: np.ndarray, followers: np.ndarray, parts: int, spread: np.ndarray) -> np.ndarray:
+    """Part of the model that holds each follower of a context."""
+    alone = words.mix(contexts ^ (followers & _LOW))
+    place = np.where(_position(spread, contexts) >= 0, alone, contexts)
+    return (((place >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
+def _count_contexts(parts: int):
+    """For mapInArrow: batches of texts to counts of frequent contexts, and of all tokens under NULL."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in words.groups(batch.column(0)):
+                tokens = np.concatenate([[END], tokens_of(group)[0]])
+                pairs = _two_words(tokens[:-1], tokens[1:])[tokens[1:] != END]
+                contexts, counts = np.unique(np.concatenate([_one_word(tokens), pairs]), return_counts=True)
+                often = counts * parts * SPREAD_FROM >= len(tokens)
+                names = [None, *contexts[often].view(np.int64).tolist()]
+                yield pa.RecordBatch.from_pydict(
+                    {"context": pa.array(names, pa.int64()), "n": pa.array([len(tokens), *counts[often].tolist()], pa.int64())}
+                )
+
+    return count
+
 
+def frequent_contexts(texts: DataFrame, size: int, parts: int) -> np.ndarray:
+    """Contexts with a large share of a part, ascending, as a sample of the texts shows them.
 
-def _count_followers(parts: int):
+    The sample only decides where followers are kept; their counts don't depend on it.
+    """
+    if parts == 1:
+        return np.zeros(0, np.uint64)
+    sample = texts.sample(min(1.0, max(1 / 16, SAMPLE_BYTES / size)), seed=1)
+    counts = sample.mapInArrow(_count_contexts(parts), "context bigint, n bigint")
+    sums = written(counts.groupBy("context").agg(F.sum("n").alias("n")), "frequent_contexts")
+    total = sums.filter("context IS NULL").first()
+    if total is None:
+        return np.zeros(0, np.uint64)
+    found = sums.filter(F.col("context").isNotNull() & (F.col("n") * parts * SPREAD_FROM >= total.n)).collect()
+    return np.sort(np.array([r.context for r in found], np.int64).view(np.uint64))
+
+
+def _count_followers(parts: int, spread: np.ndarray):
     """For mapInArrow: batches of texts to counted followers, one row per part of the model."""
 
     def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
@@ -86,10 +138,11 @@ def _count_followers(parts: int):
         context, third = np.divmod(triples, n)
         two_words = _two_words(distinct[first], distinct[second])
         contexts = np.concatenate([_one_word(distinct)[first], two_words[context]])
-        followers = (distinct[np.concatenate([second, third])] & _LOW).astype(np.uint32)
+        followers = distinct[np.concatenate([second, third])] & _LOW
         counts = np.concatenate([np.bincount(pair), triple_counts])
 
-        part = _part_of(contexts, parts)
+        part = _part_of(contexts, followers, parts, spread)
+        followers = followers.astype(np.uint32)
         order = np.lexsort((contexts, part))
         part, contexts, followers, counts = (x[order] for x in (part, contexts, followers, counts))
         starts = np.flatnonzero((np.diff(contexts, prepend=~contexts[:1]) != 0) | (np.diff(part, prepend=-1) != 0))
@@ -194,13 +247,14 @@ def _map(path: str) -> dict[str, np.ndarray]:
 def train(texts: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> dict:
     """Count all followers in ``texts`` and write the model; returns its description.
 
-    The description has the ``files`` of all parts, and ``n_tokens`` and ``n_words``, the
+    The description has the ``files`` of all parts, the sums of ``spread`` contexts, and ``n_tokens`` and ``n_words``, the
     tokens and distinct tokens of the training texts.
     """
     spark = texts.sparkSession
     texts = texts.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // part_bytes + 1
+    spread = frequent_contexts(texts, size, parts)
     folder = new_folder(spark, "language_model")
 
     def write_part(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,21 +267,29 @@ def train(texts: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) ->
         path = f"{folder}/{part}-{uuid.uuid4().hex}"  # another attempt writes another file
         _save(arrays, path)
         summary = {"part": [part], "path": [path], "n_tokens": [int(flat["counts"][one_word].sum())],
-                   "n_words": [len(np.unique(contexts[one_word]))]}
-        yield pa.RecordBatch.from_pydict(
-            {k: pa.array(v, pa.string() if k == "path" else pa.int64()) for k, v in summary.items()}
-        )
-
-    counted = texts.mapInArrow(_count_followers(parts), COUNTS)
-    summary = counted.groupBy("part").applyInArrow(
-        write_part, "part bigint, path string, n_tokens bigint, n_words bigint"
-    )
-    found = summary.collect()  # one row per part
+                   "n_words": [len(np.setdiff1d(contexts[one_word], spread))]}
+        common = np.intersect1d(contexts, spread)
+        node = EliasFano({k.removeprefix("context_"): v for k, v in arrays.items() if k.startswith("context_")}).find(common)
+        sums = zip(common.view(np.int64), _from_bytes(arrays, "totals", node), _from_bytes(arrays, "distinct", node))
+        sums = [{"context": int(c), "total": int(t), "distinct": int(d)} for c, t, d in sums]
+        columns = {k: pa.array(v, pa.string() if k == "path" else pa.int64()) for k, v in summary.items()}
+        kind = pa.list_(pa.struct([(k, pa.int64()) for k in ("context", "total", "distinct")]))
+        yield pa.RecordBatch.from_pydict(columns | {"spread": pa.array([sums], kind)})
+
+    counted = texts.mapInArrow(_count_followers(parts, spread), COUNTS)
+    summary = written(counted.groupBy("part").applyInArrow(
+        write_part,
+        "part bigint, path string, n_tokens bigint, n_words bigint, "
+        "spread array<struct<context: bigint, total: bigint, distinct: bigint>>",
+    ), "language_model_parts")
+    found = summary.drop("spread").collect()  # one row per part
+    sums = summary.select(F.inline("spread")).groupBy("context").agg(F.sum("total"), F.sum("distinct")).collect()
     return {
         "parts": parts,
         "files": {r["part"]: r["path"] for r in found},
         "n_tokens": sum(r["n_tokens"] for r in found),
-        "n_words": sum(r["n_words"] for r in found),
+        "n_words": sum(r["n_words"] for r in found) + sum(r.context % 2 == 0 for r in sums),
+        "spread": [tuple(r) for r in sums],
     }
 
 
@@ -236,6 +298,9 @@ class Model:
 
     def __init__(self, description: dict):
         self.parts, self.n, self.v = (description[k] for k in ("parts", "n_tokens", "n_words"))
+        spread = np.array(description["spread"], np.int64).reshape(-1, 3)
+        spread = spread[np.argsort(spread[:, 0].view(np.uint64))]
+        self.spread, self.spread_sums = spread[:, 0].copy().view(np.uint64), spread[:, 1:]
         self.part = {k: _map(path) for k, path in description["files"].items()}
         self.levels = {
             k: [EliasFano({n.removeprefix(level): a for n, a in arrays.items() if n.startswith(level)}) for level in ("context_", "follower_")]
@@ -245,7 +310,7 @@ class Model:
     def _seen(self, contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count of each follower after its context, and the context's count and distinct followers."""
         count, total, distinct = np.zeros((3, len(contexts)), np.int64)
-        part = _part_of(contexts, self.parts)
+        part = _part_of(contexts, followers, self.parts, self.spread)
         order = np.argsort(part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(self.parts + 1))
         for k, arrays in self.part.items():
@@ -259,6 +324,8 @@ class Model:
             distinct[at] = _from_bytes(arrays, "distinct", node)
             key = follower_level.find((node.astype(np.uint64) << np.uint64(32)) | (followers[at] & _LOW))
             count[at[key >= 0]] = _from_bytes(arrays, "counts", key[key >= 0])
+        at = _position(self.spread, contexts)
+        total[at >= 0], distinct[at >= 0] = self.spread_sums[at[at >= 0]].T
         return count, total, distinct
 
     def after(self, contexts: np.ndarray, followers: np.ndarray, shorter: np.ndarray) -> np.ndarray:
