@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltlens.llm import decontaminate, language_id, language_model, packing, sharding, token_counts
-from voltlens.llm.elias_fano import EliasFano, build
+from voltlens.llm.elias_fano import EliasFano, Rows, build
 from voltlens.llm.encoder import Encoder, EncoderSpec, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
@@ -95,7 +95,8 @@ def test_elias_fano_finds_exactly_its_values():
     for size, top in ((0, 9), (1, 9), (500, 600), (3000, 1 << 63)):
         values = np.unique(rng.integers(0, top, size, dtype=np.uint64))
         asked = np.unique(np.concatenate([values, rng.integers(0, top, 500, dtype=np.uint64)]))
-        found = EliasFano(build(values)).find(asked)
+        rows = {name: Rows(array, np.array([0])) for name, array in build(values).items()}
+        found = EliasFano(rows).find(np.zeros(len(asked), int), asked)
         place = {v: i for i, v in enumerate(values.tolist())}
         assert found.tolist() == [place.get(v, -1) for v in asked.tolist()]
 
@@ -116,7 +117,7 @@ def test_model_counts_are_exact_and_probabilities_add_up(docs, texts):
     one = np.searchsorted(distinct, language_model.tokens_of([b"one"])[0][0])
     first = np.full(len(distinct), one)
     probability = language_model.Model(model).look_up(distinct, first, np.arange(len(distinct)))[1]
-    assert probability.sum() == pytest.approx(1)
+    assert probability.sum() == pytest.approx(1, rel=1 / language_model.STEPS)
 
 
 def test_model_keeps_pairs_seen_once(spark):
@@ -148,19 +149,32 @@ def test_scores_use_two_words_of_context(docs, texts):
         model = language_model.train(docs, part_bytes=part_bytes)
         assert (model["n_tokens"], model["n_words"]) == (alone.total(), len(alone))
         scores = docs.select("doc_id", language_model.scores_under(model)("text").alias("s")).collect()
-        assert {r.doc_id: r.s.score for r in scores} == pytest.approx(want)
+        step = math.log10(2) / language_model.STEPS  # error of one stored probability
+        assert all(abs(r.s.score - want[r.doc_id]) <= step * r.s.n_tokens for r in scores)
 
 
 def test_followers_of_a_frequent_word_are_spread(spark):
     """Half of all words are "the"; the others are made up for the test."""
     rows = [(" ".join(f"the w{k}" for k in range(i, i + 500)),) for i in range(0, 20_000, 500)]
     model = language_model.Model(language_model.train(spark.createDataFrame(rows, "text string"), part_bytes=20_000))
-    held = [len(arrays["counts"]) for arrays in model.part.values()]
+    held = model.level["pair"].n.tolist()
     assert len(held) > 5 and max(held) < 2 * sum(held) / len(held)
     the = language_model.tokens_of([b"the"])[0][:1]
     assert model.look_up(the, np.array([0]), np.array([0]))[0].tolist() == [20_000]
 
 
+def test_followers_of_a_frequent_pair_are_spread(spark):
+    """Every third word follows "of the"; against the same model in one part. Texts are made up for the test."""
+    rows = [(" ".join(f"of the w{k % 7000}" for k in range(i, i + 500)),) for i in range(0, 20_000, 500)]
+    texts = spark.createDataFrame(rows, "text string")
+    asked = [rows[3][0].encode(), b"of the w5 of the unknown the of w5 w6", b"unknown words"]
+    whole, cut = (language_model.Model(language_model.train(texts, part_bytes=size)) for size in (1 << 30, 20_000))
+    held = cut.level["triple"].n.tolist()
+    assert len(held) > 5 and max(held) < 2 * sum(held) / len(held)
+    for a, b in zip(whole.score(asked), cut.score(asked)):
+        assert a == pytest.approx(b, rel=1 / language_model.STEPS)
+
+
 def test_model_beats_single_words_on_held_out_texts(docs):
     copies = docs.filter("doc_id BETWEEN 10 AND 39")
     model = language_model.train(copies.filter("doc_id < 30"))

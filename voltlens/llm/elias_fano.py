@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 _ONE = np.uint64(1)
+#: The word of every 64th zero is noted, so that a search begins close to its end.
+_SKIP_BITS = 6
 
 
 def build(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -25,8 +27,10 @@ def build(values: np.ndarray) -> dict[str, np.ndarray]:
     # np.resize repeats its input to fill up; what lies past the end must be zero.
     unary[-1] &= (_ONE << np.uint64(len(bits) % 64)) - _ONE if len(bits) % 64 else ~np.uint64(0)
     zeros = np.cumsum(64 - np.bitwise_count(unary).astype(np.int64)).astype(np.uint32)
+    noted = np.searchsorted(zeros, np.arange(0, int(zeros[-1]), 1 << _SKIP_BITS, dtype=np.uint32), "right")
     return {
         "n": np.array([n, width]),
+        "skips": np.array([zeros[-1], *noted, len(zeros) - 1], np.uint32),
         "unary": unary,
         "zeros": zeros,
         "low": _pack(values & np.uint64((1 << width) - 1), width),
@@ -44,55 +48,76 @@ def _pack(values: np.ndarray, width: int) -> np.ndarray:
     return packed
 
 
+class Rows:
+    """Arrays of one type in a common stretch of memory: row ``r`` begins at ``start[r]``."""
+
+    def __init__(self, flat: np.ndarray, start: np.ndarray):
+        self.flat, self.start = flat, start
+
+    def at(self, row: np.ndarray, i: np.ndarray) -> np.ndarray:
+        return self.flat[self.start[row] + i]
+
+
 class EliasFano:
-    """Searches the arrays of :func:`build`, which may be memory-mapped."""
+    """Many sequences built by :func:`build`, one for each row, searched together."""
 
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self.n, self.width = (int(x) for x in arrays["n"])
-        self.unary, self.zeros, self.low = arrays["unary"], arrays["zeros"], arrays["low"]
-        self.mask = np.uint64((1 << self.width) - 1)
+    def __init__(self, rows: dict[str, Rows]):
+        both = np.arange(2)
+        self.n, self.width = np.array([rows["n"].at(r, both) for r in range(len(rows["n"].start))]).reshape(-1, 2).T
+        self.unary, self.zeros, self.low, self.skips = (rows[k] for k in ("unary", "zeros", "low", "skips"))
 
-    def _low(self, i: np.ndarray) -> np.ndarray:
-        at = i * self.width
-        word, shift = at >> 6, (at & 63).astype(np.uint64)
+    def _low(self, row: np.ndarray, i: np.ndarray) -> np.ndarray:
+        width = self.width[row]
+        at = i * width
+        word, shift = self.low.start[row] + (at >> 6), (at & 63).astype(np.uint64)
         # Shifting twice keeps the case of a shift by 64 bits defined.
-        above = (self.low[word + 1] << _ONE) << (np.uint64(63) - shift)
-        return ((self.low[word] >> shift) | above) & self.mask
+        above = (self.low.flat[word + 1] << _ONE) << (np.uint64(63) - shift)
+        return ((self.low.flat[word] >> shift) | above) & ((_ONE << width.astype(np.uint64)) - _ONE)
 
-    def _up_to(self, high: np.ndarray) -> np.ndarray:
+    def _up_to(self, row: np.ndarray, high: np.ndarray) -> np.ndarray:
         """How many numbers have a high part of at most ``high``: the ones before its zero."""
-        if not len(self.zeros):
-            return np.zeros(len(high), np.int64)
-        known = np.minimum(high, int(self.zeros[-1]) - 1)
-        word = np.searchsorted(self.zeros, known.astype(np.uint32), "right")
-        before = np.where(word > 0, self.zeros[np.maximum(word - 1, 0)], 0).astype(np.int64)
-        left, free, place = known - before, ~self.unary[word], np.zeros(len(high), np.uint64)
+        last = self.skips.at(row, np.zeros(len(row), int)).astype(np.int64)
+        known = np.minimum(high, last - 1)
+        skip = (known >> _SKIP_BITS) + 1
+        word, end = (self.skips.at(row, skip + k).astype(np.int64) for k in (0, 1))
+        open_ = np.flatnonzero(word < end)
+        while len(open_):
+            middle = (word[open_] + end[open_]) >> 1
+            before = self.zeros.at(row[open_], middle) <= known[open_]
+            word[open_] = np.where(before, middle + 1, word[open_])
+            end[open_] = np.where(before, end[open_], middle)
+            open_ = open_[word[open_] < end[open_]]
+        before = np.where(word > 0, self.zeros.at(row, np.maximum(word - 1, 0)), 0).astype(np.int64)
+        left, free, place = known - before, ~self.unary.at(row, word), np.zeros(len(high), np.uint64)
         for step in (32, 16, 8, 4, 2, 1):
             part = (free >> place) & np.uint64((1 << step) - 1)
             count = np.bitwise_count(part).astype(np.int64)
             beyond = left >= count
             left = np.where(beyond, left - count, left)
             place = np.where(beyond, place + np.uint64(step), place)
-        return np.minimum(word * 64 + place.astype(np.int64) - known, self.n)
+        return np.minimum(word * 64 + place.astype(np.int64) - known, self.n[row])
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """Position of each value, or -1 where the sequence doesn't have it.
+    def find(self, row: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Position of each value in the sequence of its row, or -1 where that doesn't have it.
 
         The high part leads to a run of candidates, and halving that run leads to the
         successor of the low part, however many numbers share the high one.
         """
-        high = (values >> np.uint64(self.width)).astype(np.int64)
-        at = np.where(high > 0, self._up_to(np.maximum(high - 1, 0)), 0)
-        run_end, wanted = self._up_to(high), values & self.mask
+        found = np.full(len(values), -1)
+        if not len(values):
+            return found
+        width = self.width[row].astype(np.uint64)
+        high = (values >> width).astype(np.int64)
+        at = np.where(high > 0, self._up_to(row, np.maximum(high - 1, 0)), 0)
+        run_end, wanted = self._up_to(row, high), values & ((_ONE << width) - _ONE)
         end, open_ = run_end.copy(), np.flatnonzero(at < run_end)
         while len(open_):
             middle = (at[open_] + end[open_]) >> 1
-            smaller = self._low(middle) < wanted[open_]
+            smaller = self._low(row[open_], middle) < wanted[open_]
             at[open_] = np.where(smaller, middle + 1, at[open_])
             end[open_] = np.where(smaller, end[open_], middle)
             open_ = open_[at[open_] < end[open_]]
-        found = np.full(len(values), -1)
         inside = np.flatnonzero(at < run_end)
-        same = inside[self._low(at[inside]) == wanted[inside]]
+        same = inside[self._low(row[inside], at[inside]) == wanted[inside]]
         found[same] = at[same]
         return found

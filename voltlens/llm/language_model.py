@@ -1,34 +1,42 @@
 """A trigram language model in compact tries, and the score of every document under it.
 
 Words are separated by white space, in lower case (A-Z), and every text ends with an end
-token, which also stands before its first word. Each word is counted after the word before
-it, and after the two words before it, over all training texts. These one or two words are
-a context. The model is a trie of two levels, cut by the hash of the context into parts that
-are built independently and written to the shared folder:
-
-* level 1 has the contexts, with their exact counts and numbers of distinct followers;
-* level 2 has the exact counts of the followers. The key of a follower is its context's
-  position and its own hash, so the keys of all contexts form one ascending sequence, and a
-  search stays among the followers of one context.
-
-A probability is the discounted share after two words; what the discount frees goes to the
-share after one word, and from there to the word's share of all tokens.
-
-The followers of a frequent context would fill a part alone, so they are spread over all
-parts by their own hash; the sums of these few contexts are in the model's description.
-
-Both levels are Elias-Fano sequences. Executors map the files into memory, so the parts in
-use are shared by all workers of a machine; the model has to fit on its disk.
+token, which also stands before its first word. The model is a trie of three levels: words,
+the words that follow them, and the words that follow such a pair. It is cut by hash into
+parts that are built independently and written to the shared folder.
+
+Each level is one ascending Elias-Fano sequence. A node's key is its parent's position
+followed by 32 bits of its word's hash, so the high parts of the keys are ascending pointers
+from parents to children, and a search stays among the children of one parent. Beside the
+keys, a node has two numbers on a logarithmic scale of ``STEPS`` to the octave:
+
+* its probability, which is its discounted share of its parent's count;
+* the weight that the discount left to the next shorter context of its children.
+
+A probability after two words is the share after these plus that weight times the probability
+after one word, and so on down to the word's share of all tokens. Counts of single words are
+kept exactly. No count is dropped.
+
+The followers of a frequent word or pair would fill a part alone, so they are spread over all
+parts by their own hash. Their shares are then those of a part; the sums of these few contexts
+over all parts are in the model's description.
+
+Executors map the files into memory side by side, as if they were one, so that a search over
+all parts takes as many steps as over one. Where the shared folder is mounted, all workers of
+a machine share these pages; from any other store, each worker first copies the files to its
+machine's disk, which they have to fit.
 """
 
 from __future__ import annotations
 
+import ctypes
 import json
 import mmap
 import os
 import tempfile
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +45,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlens.llm import words
-from voltlens.llm.elias_fano import EliasFano, build
+from voltlens.llm.elias_fano import EliasFano, Rows, build
 from voltlens.llm.storage import new_folder, read_corpus_table, written
 
 DISCOUNT = 0.75
@@ -53,7 +61,12 @@ END = np.uint64(0x5851F42D4C957F2D)
 _LOW = np.uint64(0xFFFFFFFF)
 _PLACES = words.constants(2, 5)
 
-COUNTS = "part int, contexts array<bigint>, followers_of array<int>, followers array<int>, counts array<int>"
+#: Steps to the octave of stored probabilities: each is right to 0.04%.
+STEPS = 1024
+_NEVER = 65535
+_MAP_FIXED = 0x10
+
+COUNTS = "part int, words binary, pairs_of binary, seconds binary, pairs binary, triples_of binary, thirds binary, triples binary"
 SCORES = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>"
 
 
@@ -70,8 +83,8 @@ def _one_word(words_: np.ndarray) -> np.ndarray:
 
 
 def _two_words(before: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Contexts of two words: odd numbers."""
-    return words.mix(before * _PLACES[0] + last * _PLACES[1]) | np.uint64(1)
+    """Contexts of two words: odd numbers. Of the last word, 32 bits count."""
+    return words.mix(before * _PLACES[0] + (last.astype(np.uint64) & _LOW) * _PLACES[1]) | np.uint64(1)
 
 
 def _position(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -82,13 +95,22 @@ def _position(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ascending[at] == values, at, -1)
 
 
-def _part_of(contexts: np.ndarray, followers: np.ndarray, parts: int, spread: np.ndarray) -> np.ndarray:
-    """Part of the model that holds each follower of a context."""
-    alone = words.mix(contexts ^ (followers & _LOW))
-    place = np.where(_position(spread, contexts) >= 0, alone, contexts)
+def _part_of(place: np.ndarray, parts: int) -> np.ndarray:
     return (((place >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
+def _parts_of_pairs(first: np.ndarray, second: np.ndarray, parts: int, spread: np.ndarray) -> np.ndarray:
+    """Part that holds each second word below a first one."""
+    apart = _position(spread, _one_word(first)) >= 0
+    return _part_of(np.where(apart, words.mix(first ^ (second & _LOW)), _one_word(first)), parts)
+
+
+def _parts_of_triples(part: np.ndarray, pairs: np.ndarray, third: np.ndarray, parts: int, spread: np.ndarray) -> np.ndarray:
+    """Part that holds each third word: that of the pair before it, ``part``, unless the pair is spread."""
+    apart = _position(spread, pairs) >= 0
+    return np.where(apart, _part_of(words.mix(pairs ^ (third & _LOW)), parts), part)
+
+
 def _count_contexts(parts: int):
     """For mapInArrow: batches of texts to counts of frequent contexts, and of all tokens under NULL."""
 
@@ -124,8 +146,20 @@ def frequent_contexts(texts: DataFrame, size: int, parts: int) -> np.ndarray:
     return np.sort(np.array([r.context for r in found], np.int64).view(np.uint64))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of at least 0 in a byte each; those of 255 or more follow at the end."""
+    return np.minimum(numbers, 255).astype(np.uint8).tobytes() + numbers[numbers >= 255].astype(np.int64).tobytes()
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers of :func:`_pack`."""
+    numbers = np.frombuffer(data, np.uint8, n).astype(np.int64)
+    numbers[numbers == 255] = np.frombuffer(data[n:], np.int64)
+    return numbers
+
+
 def _count_followers(parts: int, spread: np.ndarray):
-    """For mapInArrow: batches of texts to counted followers, one row per part of the model."""
+    """For mapInArrow: batches of texts to counted words, pairs and triples, one row per part of the model."""
 
     def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
         tokens = np.concatenate(runs)  # every run begins with the end token
@@ -136,25 +170,36 @@ def _count_followers(parts: int, spread: np.ndarray):
         inside = np.flatnonzero(tokens[1:-1] != END)  # no context reaches into the text before
         triples, triple_counts = np.unique(pair[inside] * n + number[inside + 2], return_counts=True)
         context, third = np.divmod(triples, n)
-        two_words = _two_words(distinct[first], distinct[second])
-        contexts = np.concatenate([_one_word(distinct)[first], two_words[context]])
-        followers = distinct[np.concatenate([second, third])] & _LOW
-        counts = np.concatenate([np.bincount(pair), triple_counts])
-
-        part = _part_of(contexts, followers, parts, spread)
-        followers = followers.astype(np.uint32)
-        order = np.lexsort((contexts, part))
-        part, contexts, followers, counts = (x[order] for x in (part, contexts, followers, counts))
-        starts = np.flatnonzero((np.diff(contexts, prepend=~contexts[:1]) != 0) | (np.diff(part, prepend=-1) != 0))
-        sizes = np.diff(starts, append=len(contexts))
-        rows = {name: [] for name in ("part", "contexts", "followers_of", "followers", "counts")}
-        ends, context_ends = (np.searchsorted(x, np.arange(parts + 1)) for x in (part, part[starts]))
-        for k in np.flatnonzero(np.diff(ends)):
-            inner, outer = slice(ends[k], ends[k + 1]), slice(context_ends[k], context_ends[k + 1])
-            values = (k, contexts[starts[outer]].view(np.int64), sizes[outer], followers[inner].view(np.int32), counts[inner])
+
+        part = _parts_of_pairs(distinct[first], distinct[second], parts, spread)
+        names = _two_words(distinct[first], distinct[second])[context]
+        below = _parts_of_triples(part[context], names, distinct[third], parts, spread)
+        # A pair stands in its own part, and without a count in every other part that has words after it.
+        own, there = part * len(pairs) + np.arange(len(pairs)), below * len(pairs) + context
+        nodes, at = np.unique(np.concatenate([own, there]), return_inverse=True)
+        counts = np.bincount(at[: len(own)], np.bincount(pair), len(nodes)).astype(np.int64)
+        triples_of = np.bincount(at[len(own) :], minlength=len(nodes))
+        order = np.argsort(there, kind="stable")
+        thirds, triple_counts = distinct[third[order]].astype(np.uint32), triple_counts[order]
+        part, node = np.divmod(nodes, len(pairs))
+        first, seconds = first[node], distinct[second[node]].astype(np.uint32)
+        starts = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        pairs_of = np.diff(starts, append=len(nodes))
+
+        rows = {name: [] for name in ("part", "words", "pairs_of", "seconds", "pairs", "triples_of", "thirds", "triples")}
+        found = np.unique(part)
+        ends = np.append(np.searchsorted(part, found), len(part))
+        triple_ends = np.concatenate([[0], np.cumsum(triples_of)])[ends]
+        word_ends = np.searchsorted(starts, ends)
+        for i, k in enumerate(found):
+            one, two, three = (slice(e[i], e[i + 1]) for e in (word_ends, ends, triple_ends))
+            values = (
+                k, distinct[first[starts[one]]].tobytes(), _pack(pairs_of[one]), seconds[two].tobytes(), _pack(counts[two]),
+                _pack(triples_of[two]), thirds[three].tobytes(), _pack(triple_counts[three]),
+            )
             for name, value in zip(rows, values):
                 rows[name].append(value)
-        kinds = [pa.int32(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3]
+        kinds = [pa.int32(), *[pa.binary()] * 7]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows.values(), kinds)], list(rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,32 +217,67 @@ def _count_followers(parts: int, spread: np.ndarray):
     return count
 
 
-def _in_bytes(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
-    """Numbers in a byte each; those of 255 or more are also listed by position."""
-    large = np.flatnonzero(values >= 255)
-    return {name: np.minimum(values, 255).astype(np.uint8), f"{name}_at": large, f"{name}_large": values[large]}
-
-
-def _from_bytes(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
-    """The numbers of :func:`_in_bytes` at some positions."""
-    values = arrays[name][at].astype(np.int64)
-    large = np.flatnonzero(values == 255)
-    values[large] = arrays[f"{name}_large"][np.searchsorted(arrays[f"{name}_at"], at[large])]
-    return values
-
-
-def build_part(contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Arrays of one part of the trie, from counted followers in any order, repeats included."""
-    known, parent = np.unique(contexts, return_inverse=True)
-    keys = (parent.astype(np.uint64) << np.uint64(32)) | followers.astype(np.uint64)
-    keys, place = np.unique(keys, return_inverse=True)
-    counts = np.bincount(place, counts, len(keys)).astype(np.int64)
-    parent = (keys >> np.uint64(32)).astype(np.int64)
-    totals = np.bincount(parent, counts, len(known)).astype(np.int64)
-    arrays = {f"context_{k}": v for k, v in build(known).items()}
-    arrays |= {f"follower_{k}": v for k, v in build(keys).items()}
-    arrays |= _in_bytes("counts", counts) | _in_bytes("totals", totals)
-    return arrays | _in_bytes("distinct", np.bincount(parent, minlength=len(known)))
+def _on_scale(probability: np.ndarray) -> np.ndarray:
+    """Probabilities as numbers of 16 bits; one of 0 is ``_NEVER``."""
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.rint(-np.log2(probability) * STEPS), _NEVER).astype(np.uint16)
+
+
+def _from_scale(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps == _NEVER, 0.0, np.exp2(steps / -STEPS))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ascending keys, where each key went, and the sums of their counts."""
+    known, place = np.unique(keys, return_inverse=True)
+    return known, place, np.bincount(place, counts, len(known)).astype(np.int64)
+
+
+def _below(parents: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of ``n`` parents: counts and number of their children, and each child's discounted share."""
+    totals = np.bincount(parents, counts, n).astype(np.int64)
+    distinct = np.bincount(parents[counts > 0], minlength=n)
+    return totals, distinct, np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[parents], 1)
+
+
+def build_part(rows: list[dict], spread: np.ndarray) -> tuple[dict[str, np.ndarray], list[tuple[int, int, int]]]:
+    """Arrays of one part of the trie from rows of ``COUNTS``, and the sums of its spread contexts."""
+    found = {name: [] for name in ("first", "second", "pair", "of", "third", "triple")}
+    nodes = 0
+    for row in rows:
+        first, second, third = (np.frombuffer(row[c], k) for c, k in (("words", np.uint64), ("seconds", np.uint32), ("thirds", np.uint32)))
+        found["first"].append(np.repeat(first, _unpack(row["pairs_of"], len(first))))
+        found["second"].append(second)
+        found["pair"].append(_unpack(row["pairs"], len(second)))
+        found["of"].append(np.repeat(np.arange(nodes, nodes + len(second)), _unpack(row["triples_of"], len(second))))
+        found["third"].append(third)
+        found["triple"].append(_unpack(row["triples"], len(third)))
+        nodes += len(second)
+    flat = {name: np.concatenate(parts) for name, parts in found.items()}
+
+    known, parent = np.unique(flat["first"], return_inverse=True)
+    pairs, place, pair_counts = _summed((parent.astype(np.uint64) << np.uint64(32)) | flat["second"], flat["pair"])
+    parents = (pairs >> np.uint64(32)).astype(np.int64)
+    triples, _, triple_counts = _summed((place[flat["of"]].astype(np.uint64) << np.uint64(32)) | flat["third"], flat["triple"])
+
+    totals, distinct, share = _below(parents, pair_counts, len(known))
+    after, distinct_after, triple_share = _below((triples >> np.uint64(32)).astype(np.int64), triple_counts, len(pairs))
+    names = np.zeros(len(pairs), np.uint64)
+    names[place] = _two_words(flat["first"], flat["second"])
+    apart = _position(spread, names) >= 0
+    arrays = {f"{level}_{k}": v for level, keys in (("word", known), ("pair", pairs), ("triple", triples)) for k, v in build(keys).items()}
+    arrays |= {
+        "counts": totals,
+        "word_left": _on_scale(DISCOUNT * distinct / np.maximum(totals, 1)),
+        "pair_share": _on_scale(share),
+        # For a spread pair, the part's own count is needed instead: it is kept as one of so many.
+        "pair_left": _on_scale(np.where(apart, 1 / np.maximum(after, 1), DISCOUNT * distinct_after / np.maximum(after, 1))),
+        "triple_share": _on_scale(triple_share),
+    }
+    common = np.flatnonzero(_position(spread, _one_word(known)) >= 0)
+    sums = [*zip(_one_word(known[common]), totals[common], distinct[common])]
+    sums += [*zip(names[apart], after[apart], distinct_after[apart])]
+    return arrays, [(int(np.int64(c.view(np.int64))), int(t), int(d)) for c, t, d in sums]
 
 
 def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -222,26 +302,44 @@ def _save(arrays: dict[str, np.ndarray], path: str) -> None:
             file.write(array.tobytes() + bytes(-array.nbytes % 64))
 
 
-def _map(path: str) -> dict[str, np.ndarray]:
-    """The arrays of :func:`_save`, mapped into memory.
-
-    A file that isn't on a mounted file system is first copied to a local one, which
-    vanishes with the mapping.
-    """
+def _open(path: str) -> BinaryIO:
+    """A file of the model; one that isn't on a mounted file system is first copied to a local
+    file, which vanishes with its last use."""
     system, inner = _file_system(path)
     if isinstance(system, pa.fs.LocalFileSystem):
-        file = open(inner, "rb")
-    else:
-        file = tempfile.TemporaryFile()
-        with system.open_input_stream(inner) as source:
-            while chunk := source.read(1 << 24):
-                file.write(chunk)
-        file.flush()
-    with file:
-        data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-    start = data.find(b"\n") + 1
-    places = json.loads(data[:start])
-    return {k: np.frombuffer(data, kind, n, start + at) for k, (kind, n, at) in places.items()}
+        return open(inner, "rb")
+    file = tempfile.TemporaryFile()
+    with system.open_input_stream(inner) as source:
+        while chunk := source.read(1 << 24):
+            file.write(chunk)
+    file.flush()
+    return file
+
+
+def _map(paths: list[str]) -> dict[str, Rows]:
+    """The arrays of all files, by name, with a row for each file.
+
+    The files are mapped one after another into one reserved stretch of addresses.
+    """
+    files = [_open(path) for path in paths]
+    sizes = [os.fstat(file.fileno()).st_size for file in files]
+    starts = np.cumsum([0, *[-(-size // mmap.ALLOCATIONGRANULARITY) * mmap.ALLOCATIONGRANULARITY for size in sizes]])
+    space = mmap.mmap(-1, int(starts[-1]), flags=mmap.MAP_PRIVATE | mmap.MAP_ANONYMOUS | mmap.MAP_NORESERVE)
+    address = ctypes.addressof(ctypes.c_char.from_buffer(space))
+    place = ctypes.CDLL(None, use_errno=True).mmap
+    place.restype, place.argtypes = ctypes.c_void_p, [ctypes.c_void_p, ctypes.c_size_t, *[ctypes.c_int] * 3, ctypes.c_long]
+    heads = []
+    for file, size, start in zip(files, sizes, starts.tolist()):
+        with file:
+            if place(address + start, size, mmap.PROT_READ, mmap.MAP_SHARED | _MAP_FIXED, file.fileno(), 0) != address + start:
+                raise OSError(ctypes.get_errno(), "the model's files could not be mapped")
+        end = space.find(b"\n", start) + 1
+        heads.append((end, json.loads(space[start:end])))
+    found = {}
+    for name, (kind, _, _) in heads[0][1].items():
+        flat = np.frombuffer(space, kind)
+        found[name] = Rows(flat, np.array([(end + places[name][2]) // flat.itemsize for end, places in heads]))
+    return found
 
 
 def train(texts: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> dict:
@@ -257,23 +355,16 @@ def train(texts: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) ->
     spread = frequent_contexts(texts, size, parts)
     folder = new_folder(spark, "language_model")
 
-    def write_part(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(rows)
-        part = table["part"][0].as_py()
-        flat = {c: table[c].combine_chunks().flatten().to_numpy() for c in table.column_names[1:]}
-        contexts = np.repeat(flat["contexts"].view(np.uint64), flat["followers_of"])
-        arrays = build_part(contexts, flat["followers"].view(np.uint32), flat["counts"])
-        one_word = contexts & np.uint64(1) == 0
-        path = f"{folder}/{part}-{uuid.uuid4().hex}"  # another attempt writes another file
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        arrays, sums = build_part(rows, spread)
+        path = f"{folder}/{rows[0]['part']}-{uuid.uuid4().hex}"  # another attempt writes another file
         _save(arrays, path)
-        summary = {"part": [part], "path": [path], "n_tokens": [int(flat["counts"][one_word].sum())],
-                   "n_words": [len(np.setdiff1d(contexts[one_word], spread))]}
-        common = np.intersect1d(contexts, spread)
-        node = EliasFano({k.removeprefix("context_"): v for k, v in arrays.items() if k.startswith("context_")}).find(common)
-        sums = zip(common.view(np.int64), _from_bytes(arrays, "totals", node), _from_bytes(arrays, "distinct", node))
-        sums = [{"context": int(c), "total": int(t), "distinct": int(d)} for c, t, d in sums]
-        columns = {k: pa.array(v, pa.string() if k == "path" else pa.int64()) for k, v in summary.items()}
+        counted = np.count_nonzero(arrays["counts"]) - sum(c % 2 == 0 for c, _, _ in sums)
+        summary = {"part": rows[0]["part"], "path": path, "n_tokens": int(arrays["counts"].sum()), "n_words": int(counted)}
+        sums = [dict(zip(("context", "total", "distinct"), row)) for row in sums]
         kind = pa.list_(pa.struct([(k, pa.int64()) for k in ("context", "total", "distinct")]))
+        columns = {k: pa.array([v], pa.string() if k == "path" else pa.int64()) for k, v in summary.items()}
         yield pa.RecordBatch.from_pydict(columns | {"spread": pa.array([sums], kind)})
 
     counted = texts.mapInArrow(_count_followers(parts, spread), COUNTS)
@@ -300,50 +391,86 @@ class Model:
         self.parts, self.n, self.v = (description[k] for k in ("parts", "n_tokens", "n_words"))
         spread = np.array(description["spread"], np.int64).reshape(-1, 3)
         spread = spread[np.argsort(spread[:, 0].view(np.uint64))]
-        self.spread, self.spread_sums = spread[:, 0].copy().view(np.uint64), spread[:, 1:]
-        self.part = {k: _map(path) for k, path in description["files"].items()}
-        self.levels = {
-            k: [EliasFano({n.removeprefix(level): a for n, a in arrays.items() if n.startswith(level)}) for level in ("context_", "follower_")]
-            for k, arrays in self.part.items()
-        }
-
-    def _seen(self, contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count of each follower after its context, and the context's count and distinct followers."""
-        count, total, distinct = np.zeros((3, len(contexts)), np.int64)
-        part = _part_of(contexts, followers, self.parts, self.spread)
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(self.parts + 1))
-        for k, arrays in self.part.items():
-            at = order[ends[k] : ends[k + 1]]
-            if not len(at):
-                continue
-            context_level, follower_level = self.levels[k]
-            node = context_level.find(contexts[at])
-            at, node = at[node >= 0], node[node >= 0]
-            total[at] = _from_bytes(arrays, "totals", node)
-            distinct[at] = _from_bytes(arrays, "distinct", node)
-            key = follower_level.find((node.astype(np.uint64) << np.uint64(32)) | (followers[at] & _LOW))
-            count[at[key >= 0]] = _from_bytes(arrays, "counts", key[key >= 0])
+        self.spread, self.totals, self.distinct = spread[:, 0].copy().view(np.uint64), spread[:, 1], spread[:, 2]
+        # A part without any text behind it has no file.
+        self.row = np.full(self.parts, -1)
+        self.row[list(description["files"])] = np.arange(len(description["files"]))
+        if description["files"]:
+            self.arrays = _map(list(description["files"].values()))
+            self.level = {
+                level: EliasFano({k.removeprefix(f"{level}_"): a for k, a in self.arrays.items() if k.startswith(f"{level}_")})
+                for level in ("word", "pair", "triple")
+            }
+
+    def _find(self, level: str, row: np.ndarray, parent: np.ndarray | None, word: np.ndarray) -> np.ndarray:
+        """Positions of words in a level, below a parent's position (if there is one), or -1."""
+        found = np.full(len(word), -1)
+        inside = np.flatnonzero((row >= 0) & (True if parent is None else parent >= 0))
+        if len(inside):
+            key = word[inside]
+            if parent is not None:
+                key = (parent[inside].astype(np.uint64) << np.uint64(32)) | (key & _LOW)
+            found[inside] = self.level[level].find(row[inside], key)
+        return found
+
+    def _value(self, name: str, row: np.ndarray, at: np.ndarray, missing: float) -> np.ndarray:
+        """A number of each node, ``missing`` where there is no node."""
+        values, known = np.full(len(at), missing), np.flatnonzero(at >= 0)
+        if len(known):
+            stored = self.arrays[name].at(row[known], at[known])
+            values[known] = stored if name == "counts" else _from_scale(stored)
+        return values
+
+    def _mixed(self, contexts: np.ndarray, share: np.ndarray, in_part: np.ndarray, left: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Probability from the share after a context and the probability after a shorter one.
+
+        The share after a spread context is that among the ``in_part`` followers of one part.
+        """
         at = _position(self.spread, contexts)
-        total[at >= 0], distinct[at >= 0] = self.spread_sums[at[at >= 0]].T
-        return count, total, distinct
+        apart = np.flatnonzero(at >= 0)
+        total = self.totals[at[apart]]
+        share[apart] *= in_part[apart] / total
+        left[apart] = DISCOUNT * self.distinct[at[apart]] / total
+        return share + left * shorter
 
-    def after(self, contexts: np.ndarray, followers: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability of each follower after its context, given that after a shorter one."""
-        count, total, distinct = self._seen(contexts, followers)
-        share = np.maximum(count - DISCOUNT, 0) + DISCOUNT * distinct * shorter
-        return np.where(total > 0, share / np.maximum(total, 1), shorter)
+    def look_up(self, distinct: np.ndarray, first: np.ndarray, second: np.ndarray):
+        """Counts of the ``distinct`` words; the probability, part and position of each pair.
 
-    def look_up(self, distinct: np.ndarray, first: np.ndarray, follower: np.ndarray):
-        """Counts of the ``distinct`` words, and the probability of each pair.
-
-        ``first`` and ``follower`` are positions in ``distinct``.
+        ``first`` and ``second`` are positions in ``distinct``.
         """
-        counts = self._seen(_one_word(distinct), distinct)[1]
+        home = self.row[_part_of(_one_word(distinct), self.parts)]
+        word = self._find("word", home, None, distinct)
+        counts = self._value("counts", home, word, 0.0)
+        at = _position(self.spread, _one_word(distinct))
+        counts[at >= 0] = self.totals[at[at >= 0]]
         # Below the pairs, a word has its discounted share of all tokens; what the discount
         # frees is the probability of any unknown word.
         alone = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.v) / self.n if self.n else np.ones(len(counts))
-        return counts, self.after(_one_word(distinct)[first], distinct[follower], alone[follower])
+
+        part = _parts_of_pairs(distinct[first], distinct[second], self.parts, self.spread)
+        row, parent = self.row[part], word[first]
+        apart = np.flatnonzero(at[first] >= 0)
+        parent[apart] = self._find("word", row[apart], None, distinct[first[apart]])
+        pair = self._find("pair", row, parent, distinct[second])
+        probability = self._mixed(
+            _one_word(distinct[first]), self._value("pair_share", row, pair, 0.0),
+            self._value("counts", row, parent, 0.0), self._value("word_left", row, parent, 1.0), alone[second],
+        )
+        return counts, probability, part, pair
+
+    def after_pairs(
+        self, first: np.ndarray, second: np.ndarray, third: np.ndarray, part: np.ndarray, pair: np.ndarray, shorter: np.ndarray
+    ) -> np.ndarray:
+        """Probability of each third word after the pair before it, whose part and position are known."""
+        names = _two_words(first, second)
+        apart = np.flatnonzero(_position(self.spread, names) >= 0)
+        part, pair = _parts_of_triples(part, names, third, self.parts, self.spread), pair.copy()
+        row = self.row[part]
+        parent = self._find("word", row[apart], None, first[apart])
+        pair[apart] = self._find("pair", row[apart], parent, second[apart])
+        triple = self._find("triple", row, pair, third)
+        left = self._value("pair_left", row, pair, 1.0)
+        return self._mixed(names, self._value("triple_share", row, triple, 0.0), 1 / left, left.copy(), shorter)
 
     def score(self, group: list[bytes]) -> list[dict]:
         """``SCORES`` of each text."""
@@ -351,15 +478,15 @@ class Model:
         tokens = np.concatenate([[END], tokens])
         distinct, number = np.unique(tokens, return_inverse=True)
         pairs, pair = np.unique(number[:-1] * len(distinct) + number[1:], return_inverse=True)
-        counts, after_one = self.look_up(distinct, *np.divmod(pairs, len(distinct)))
+        counts, after_one, part, place = self.look_up(distinct, *np.divmod(pairs, len(distinct)))
         probability = after_one[pair]
         inside = np.flatnonzero(tokens[1:-1] != END)
         triples, at, triple = np.unique(
             pair[inside] * len(distinct) + number[inside + 2], return_index=True, return_inverse=True
         )
         at = inside[at]
-        contexts = _two_words(tokens[at], tokens[at + 1])
-        probability[inside + 1] = self.after(contexts, tokens[at + 2], probability[at + 1])[triple]
+        after_two = self.after_pairs(tokens[at], tokens[at + 1], tokens[at + 2], part[pair[at]], place[pair[at]], probability[at + 1])
+        probability[inside + 1] = after_two[triple]
         base = np.log10((counts + 0.1) / (self.n + 0.1 * (self.v + 1)))
         known, tail = (counts > 0)[number[1:]], first[:-1]
         sums = [np.add.reduceat(x, tail) for x in (known.astype(np.int64), base[number[1:]], np.log10(probability))]
