@@ -29,7 +29,7 @@ def build(values: np.ndarray) -> dict[str, np.ndarray]:
     zeros = np.cumsum(64 - np.bitwise_count(unary).astype(np.int64)).astype(np.uint32)
     noted = np.searchsorted(zeros, np.arange(0, int(zeros[-1]), 1 << _SKIP_BITS, dtype=np.uint32), "right")
     return {
-        "n": np.array([n, width]),
+        "n": np.array([n, width, len(unary) - 1]),
         "skips": np.array([zeros[-1], *noted, len(zeros) - 1], np.uint32),
         "unary": unary,
         "zeros": zeros,
@@ -62,8 +62,8 @@ class EliasFano:
     """Many sequences built by :func:`build`, one for each row, searched together."""
 
     def __init__(self, rows: dict[str, Rows]):
-        both = np.arange(2)
-        self.n, self.width = np.array([rows["n"].at(r, both) for r in range(len(rows["n"].start))]).reshape(-1, 2).T
+        numbers = np.array([rows["n"].at(r, np.arange(3)) for r in range(len(rows["n"].start))])
+        self.n, self.width, self.last_word = numbers.reshape(-1, 3).T
         self.unary, self.zeros, self.low, self.skips = (rows[k] for k in ("unary", "zeros", "low", "skips"))
 
     def _low(self, row: np.ndarray, i: np.ndarray) -> np.ndarray:
@@ -97,6 +97,17 @@ class EliasFano:
             place = np.where(beyond, place + np.uint64(step), place)
         return np.minimum(word * 64 + place.astype(np.int64) - known, self.n[row])
 
+    def _run_end(self, row: np.ndarray, high: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """End of the run of numbers with the high part ``high`` that begins at position ``at``."""
+        bit = at + high
+        inside = (bit & 63).astype(np.uint64)
+        free = ~(self.unary.at(row, np.minimum(bit >> 6, self.last_word[row])) >> inside)
+        ones = np.bitwise_count((free & (~free + _ONE)) - _ONE).astype(np.int64)
+        end = np.minimum(at + ones, self.n[row])
+        beyond = np.flatnonzero(ones + (bit & 63) >= 64)  # the run may go on in the next word
+        end[beyond] = self._up_to(row[beyond], high[beyond])
+        return end
+
     def find(self, row: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Position of each value in the sequence of its row, or -1 where that doesn't have it.
 
@@ -109,7 +120,7 @@ class EliasFano:
         width = self.width[row].astype(np.uint64)
         high = (values >> width).astype(np.int64)
         at = np.where(high > 0, self._up_to(row, np.maximum(high - 1, 0)), 0)
-        run_end, wanted = self._up_to(row, high), values & ((_ONE << width) - _ONE)
+        run_end, wanted = self._run_end(row, high, at), values & ((_ONE << width) - _ONE)
         end, open_ = run_end.copy(), np.flatnonzero(at < run_end)
         while len(open_):
             middle = (at[open_] + end[open_]) >> 1
