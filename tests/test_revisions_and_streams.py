@@ -146,3 +146,25 @@ def test_interrupted_merge_loses_no_stored_row(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(upsert, "_overwrite_partitions", overwrite)
     repeated = _merge_in_batches(spark, root, [rows[half:]])
     assert canonical_rows(repeated.toPandas()) == whole_rows
+
+
+def test_interrupted_clean_up_loses_no_stored_row(spark, scratch_dir, monkeypatch):
+    """What is left of a half-deleted stage must not replace the partitions it came from."""
+    rows = _rows()
+    third = len(rows) // 3
+    batches = [rows[:third], rows[third : 2 * third], rows[2 * third :]]
+    whole = canonical_rows(_merge_in_batches(spark, f"{scratch_dir}/whole", batches).toPandas())
+
+    root = f"{scratch_dir}/broken"
+    _merge_in_batches(spark, root, batches[:1])
+    remove = upsert._remove_own_dir
+
+    def stop_after_one_file(spark, stage):
+        next(pathlib.Path(stage).glob("part-*")).unlink()
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "_remove_own_dir", stop_after_one_file)
+    with pytest.raises(RuntimeError, match="stopped"):
+        _merge_in_batches(spark, root, batches[1:2])
+    monkeypatch.setattr(upsert, "_remove_own_dir", remove)
+    assert canonical_rows(_merge_in_batches(spark, root, batches[2:]).toPandas()) == whole

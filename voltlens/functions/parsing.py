@@ -29,8 +29,9 @@ def strip_commas(c: str | Column) -> Column:
 def _to_double(text: Column) -> Column:
     """Decimal text as a double; 'NaN' is read too.
 
-    A cast alone would also read '12d', '0x1p3' and 'Infinity', which no meter reports; all
-    of these contain one of the letters d, f and x, which decimal numbers lack.
+    The cast ignores white space around the number. Alone it would also read '12d', '0x1p3'
+    and 'Infinity', which no meter reports; all of these contain one of the letters d, f and
+    x, which decimal numbers lack.
     """
     return F.when(~text.rlike("[dfxDFX]"), text.try_cast("double"))
 
@@ -44,12 +45,12 @@ def parse_number(c: str | Column) -> Column:
 
     Empty or unparseable text ('N/A', '--', 'n/a') gives NULL.
     """
-    return _to_double(_trimmed(strip_commas(c)))
+    return _to_double(strip_commas(c))
 
 
 def parse_rate(c: str | Column) -> Column:
     """Rate text as a double, surrounding white space ignored; bad text gives NULL."""
-    return _to_double(_trimmed(_col(c)))
+    return _to_double(_col(c))
 
 
 def is_unparseable_number(c: str | Column) -> Column:

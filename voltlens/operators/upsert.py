@@ -125,6 +125,16 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _mark_applied(spark: SparkSession, stage: str) -> None:
+    """Note that the table holds everything in ``stage``, which is then never applied again.
+
+    A stage is marked before it is deleted: if deleting stops halfway, what is left of it must
+    not replace whole partitions.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage, "_applied")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
 def _finish_interrupted(spark: SparkSession, staging_root: str, table_path: str) -> None:
     """Apply merges that were staged completely but maybe not written to the table.
 
@@ -139,7 +149,7 @@ def _finish_interrupted(spark: SparkSession, staging_root: str, table_path: str)
         applied = jvm.org.apache.hadoop.fs.Path(stage.getPath(), "_applied")
         if fs.exists(done) and not fs.exists(applied):
             _overwrite_partitions(spark.read.parquet(stage.getPath().toString()), table_path)
-            fs.create(applied).close()
+            _mark_applied(spark, stage.getPath().toString())
 
 
 def _in_partitions(months: list) -> F.Column:
@@ -186,6 +196,7 @@ def merge_batch(
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merged.write.parquet(stage)
     _overwrite_partitions(spark.read.parquet(stage), table_path)
+    _mark_applied(spark, stage)
     _remove_own_dir(spark, stage)
 
 

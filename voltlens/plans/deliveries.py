@@ -40,11 +40,15 @@ def load_delivery(spark: SparkSession, raw: DataFrame, table: str, delivery: str
 def load_deliveries(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Load every ``source_file`` of ``raw`` in ascending order; returns the delivery log.
 
+    The rows are first written once, divided by delivery, so that loading one reads no other.
     Only the names of the files come to the Spark driver.
     """
-    files = [r["source_file"] for r in raw.select("source_file").distinct().collect()]
-    for name in sorted(files):
-        load_delivery(spark, raw.filter(F.col("source_file") == name), table, name)
+    incoming = f"{table}/incoming/{uuid.uuid4().hex}"
+    named = raw.withColumn("delivery", F.col("source_file"))
+    named.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(incoming)
+    divided = spark.read.schema(named.schema).parquet(incoming)
+    for name in sorted(r["delivery"] for r in divided.select("delivery").distinct().collect()):
+        load_delivery(spark, divided.filter(F.col("delivery") == name).drop("delivery"), table, name)
     return read_delivery_log(spark, table)
 
 
