@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from voltlens.llm import exact_dedup, near_dedup
+from voltlens.llm import bloom, exact_dedup, near_dedup
 
 
 def _lower(text):
@@ -50,6 +50,17 @@ def test_near_copies_match_brute_force(docs, texts, no_docs):
     assert near_dedup.drop_near_copies(no_docs).count() == 0
 
 
+def test_full_filters_change_nothing(docs, monkeypatch):
+    """Filters of two words let nearly every row through."""
+    def results():
+        exact = exact_dedup.mark_copies(docs, exact_dedup.text_digest(F.col("text")), F.col("doc_id"))
+        return [sorted(map(repr, df.collect())) for df in (exact, near_dedup.group_near_copies(docs))]
+
+    want = results()
+    monkeypatch.setattr(bloom, "words_for", lambda keys: 2)
+    assert results() == want
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     """Texts without their last words, which keep 160 and 159 of 200 shingles; made up for the test."""
     rows = []

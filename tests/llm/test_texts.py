@@ -5,6 +5,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,3 +196,31 @@ def test_shards_fit_their_limit(docs, texts, no_docs):
     assert all(size[s] <= limit or members[s] == 1 for s in size)
     assert all(r.shard_bytes == size[r.shard] for r in rows)
     assert sharding.assign_shards(no_docs).count() == 0
+
+
+def test_every_row_is_written_to_one_shard(spark, docs, no_docs, scratch_dir):
+    """Repeated rows, repeated ids and NULL ids included."""
+    rows = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("bigint")))
+    sharding.write_shards(rows, f"{scratch_dir}/shards", max_bytes=4000)
+    found = spark.read.parquet(f"{scratch_dir}/shards")
+    assert found.select("shard").distinct().count() > 10
+    left, right = (collections.Counter(df.select(*docs.columns).collect()) for df in (found, rows))
+    assert left == right
+    sharding.write_shards(no_docs, f"{scratch_dir}/none")
+
+
+def test_filled_cache_encodes_nothing(docs, scratch_dir, monkeypatch):
+    spec = EncoderSpec(tokenizer_file(VOCABULARY))
+    first = token_counts.count_tokens(docs.filter("doc_id < 100"), spec, f"{scratch_dir}/cache").collect()
+
+    def refuse(spec):
+        @F.arrow_udf("bigint")
+        def count(texts: pa.Array) -> pa.Array:
+            assert not len(texts), "a text was encoded again"
+            return pa.array([], pa.int64())
+
+        return count
+
+    monkeypatch.setattr(token_counts, "_counter", refuse)
+    again = token_counts.count_tokens(docs.filter("doc_id < 100"), spec, f"{scratch_dir}/cache").collect()
+    assert sorted(again) == sorted(first)

@@ -1,6 +1,11 @@
 """URL verdicts and revisits on rows made up for the tests."""
 
+import collections
 import datetime as dt
+import math
+import statistics
+
+import pytest
 
 from voltlens.llm import revisits, url_filter
 
@@ -25,6 +30,39 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_model_scores_match_plain_python(spark):
+    """The whole way from URLs to verdicts, over counters."""
+    good = [f"http://shop{i}.com/cakes/{i}" for i in range(12)]
+    bad = [f"http://spam{i}.net/es/{i * i}" for i in range(9)]
+    asked = ["http://shop.org/cakes/7", "http://spamspam.org/es/4", "http://x.org", "http://é.org/"]
+    pages = spark.createDataFrame(list(enumerate(good + bad + asked)), "page_id bigint, url string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+
+    def grams(url):
+        text = "\x02" * 4 + url.partition("://")[2] + "\x03"
+        return [text[i : i + 5] for i in range(len(text) - 4)]
+
+    counts = [collections.Counter(g[4 - n :] for url in urls for g in grams(url) for n in range(1, 5)) for urls in (good, bad)]
+    contexts = [collections.Counter(g[4 - n : 4] for url in urls for g in grams(url) for n in range(1, 5)) for urls in (good, bad)]
+
+    def likelihood(k, gram):
+        p = 1 / 128
+        for n in range(1, 5):
+            p = (counts[k][gram[4 - n :]] + 2 * p) / (contexts[k][gram[4 - n : 4]] + 2)
+        return math.log(p)
+
+    def score(url):
+        return statistics.fmean(likelihood(0, g) - likelihood(1, g) for g in grams(url))
+
+    (up, wide), (down, narrow) = ((statistics.fmean(s), statistics.pstdev(s) + 1e-6) for s in ([score(u) for u in urls] for urls in (good, bad)))
+    cut = (up * narrow + down * wide) / (wide + narrow)
+    for i, url in enumerate(good + bad + asked):
+        assert found[i].score == pytest.approx(score(url))
+        if url in asked:
+            assert found[i].verdict == ("allow" if score(url) >= cut else "block")
+    assert (found[21].verdict, found[22].verdict) == ("allow", "block")
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(hour):
         return dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)

@@ -4,6 +4,8 @@ A key sets ``BITS_PER_KEY`` bits inside a single word, so building the filter is
 ``bit_or`` per word and testing a key is one join with a table of at most ``words`` rows.
 That bound makes the filter safe to broadcast whatever the size of the data. A filter
 that is too full only lets more keys through; it never misses one.
+
+Filters grow with the number of keys up to ``MOST_WORDS``.
 """
 
 from __future__ import annotations
@@ -13,9 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A million words are 64 million bits: about 8 MB of bits for every executor.
-WORDS = 1 << 20
+#: Eight million words are 64 MB of bits, and some 200 MB as a table on every executor.
+MOST_WORDS = 1 << 23
+LEAST_WORDS = 1 << 10
 BITS_PER_KEY = 4
+#: With so many keys in a word, about one in 500 others passes.
+KEYS_PER_WORD = 4
+
+
+def words_for(keys: int) -> int:
+    """Size of a filter for so many keys: a power of two within the limits."""
+    wanted = 1 << max(keys // KEYS_PER_WORD, 1).bit_length()
+    return min(max(wanted, LEAST_WORDS), MOST_WORDS)
 
 
 def _word(key: Column, words: int) -> Column:
@@ -33,7 +44,7 @@ def _bits(key: Column) -> Column:
     return reduce(Column.bitwiseOR, chosen)
 
 
-def of_keys(df: DataFrame, key: Column, words: int = WORDS) -> DataFrame:
+def of_keys(df: DataFrame, key: Column, words: int) -> DataFrame:
     """Filter holding every non-NULL ``key`` of ``df``."""
     hashed = df.filter(key.isNotNull()).select(
         _word(key, words).alias("word"), _bits(key).alias("bits")
@@ -41,7 +52,7 @@ def of_keys(df: DataFrame, key: Column, words: int = WORDS) -> DataFrame:
     return hashed.groupBy("word").agg(F.bit_or("bits").alias("bits"))
 
 
-def of_repeated_keys(df: DataFrame, key: Column, words: int = WORDS) -> DataFrame:
+def of_repeated_keys(df: DataFrame, key: Column, words: int) -> DataFrame:
     """Filter holding every ``key`` that more than one row of ``df`` has.
 
     Rows are counted per bit pattern, so what is shuffled is two numbers per pattern and
@@ -55,7 +66,7 @@ def of_repeated_keys(df: DataFrame, key: Column, words: int = WORDS) -> DataFram
 
 
 def with_test(
-    df: DataFrame, key: Column, bloom: DataFrame, name: str, words: int = WORDS
+    df: DataFrame, key: Column, bloom: DataFrame, name: str, words: int
 ) -> DataFrame:
     """``df`` with a boolean column ``name``: false only if ``key`` is surely not in ``bloom``.
 

@@ -30,18 +30,20 @@ def text_digest(text: Column) -> Column:
 
 
 def mark_copies(
-    rows: DataFrame, digest: Column, doc_id: Column, filter_words: int = bloom.WORDS
+    rows: DataFrame, digest: Column, doc_id: Column, filter_words: int | None = None
 ) -> DataFrame:
     """Every row of ``rows`` with ``keep_id``, ``group_size`` and ``kept``.
 
     Rows with the same ``digest`` form a group; the one with the smallest ``doc_id``
     (``keep_id``) is kept, NULL ids last. If the smallest id occurs several times in a
     group, exactly one of those rows is kept. Input columns named like a result column are
-    replaced. An empty table gives an empty result.
+    replaced. An empty table gives an empty result. ``filter_words`` is the size of the filter,
+    by default that for the number of ``rows``, which are counted.
 
     A group of any size is reduced map-side to one record per task; the join that brings
     the result back to the rows of large groups is one that adaptive execution can split.
     """
+    filter_words = filter_words or bloom.words_for(rows.count())
     keyed = rows.select(
         F.struct("*").alias("row"),
         digest.alias("digest"),

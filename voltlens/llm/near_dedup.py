@@ -145,14 +145,13 @@ def _linked(percent: int):
     return linked.asNondeterministic()  # so that a filter on the result doesn't run it twice
 
 
-def _star_links(members: DataFrame, centres: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
+def _star_links(members: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
     """Links between the centre of each bucket and its other members."""
     near_size = (100 * F.col("n") >= percent * F.col("centre_n")) & (
         100 * F.col("centre_n") >= percent * F.col("n")
     )
     pairs = (
-        members.join(centres, ["key", "check"])
-        .filter((F.col("id") != F.col("centre")) & near_size)
+        members.filter((F.col("id") != F.col("centre")) & near_size)
         .select(F.col("centre").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
@@ -280,33 +279,34 @@ def group_near_copies(
         "shingle_set_nodes",
     )
     buckets = sets.select("id", "n", F.explode("bands").alias("key"))
-    shared = bloom.of_repeated_keys(buckets, F.col("key"))
-    members = written(
-        bloom.with_test(buckets, F.col("key"), shared, "shared").filter("shared").drop("shared"),
-        "bucket_members",
-    )
-    candidates = bloom.of_keys(members, F.col("id"))
-    full_sets = written(
-        bloom.with_test(rows, F.col("id"), candidates, "candidate")
-        .filter("candidate")
-        .select("id", _full_set()("text").alias("hashes")),
-        "shingle_sets",
-    )
-
+    size = bloom.words_for(BANDS * sets.filter("bands IS NOT NULL").count())
+    shared = bloom.of_repeated_keys(buckets, F.col("key"), size)
     # The second join key makes both sides be exchanged for the join, so that adaptive
     # execution can split the members of a very large bucket.
-    members = members.withColumn("check", F.xxhash64("key"))
+    maybe = written(
+        bloom.with_test(buckets, F.col("key"), shared, "shared", size)
+        .filter("shared").select("id", "n", "key", F.xxhash64("key").alias("check")),
+        "bucket_candidates",
+    )
     # All buckets choose by the same order, so a large group has few centres and few pairs.
     smallest = F.min(F.struct(F.xxhash64("id"), "id", "n"))
-    centres = written(
-        members.groupBy("key").agg(smallest.alias("c"), F.count(F.lit(1)).alias("size"))
+    centres = (
+        maybe.groupBy("key").agg(smallest.alias("c"), F.count(F.lit(1)).alias("size"))
         .filter("size > 1")
-        .select("key", F.xxhash64("key").alias("check"), F.col("c.id").alias("centre"),
-                F.col("c.n").alias("centre_n"), "size"),
-        "bucket_centres",
+        .select("key", F.xxhash64("key").alias("check"), F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"), "size")
+    )
+    members = written(maybe.join(centres, ["key", "check"]).drop("check"), "bucket_members")
+    # Full sets are built for members of buckets that others share, not for all that the filter let through.
+    chosen = written(members.select("id").distinct(), "compared_documents")
+    chosen_size = bloom.words_for(chosen.count())
+    full_sets = written(
+        bloom.with_test(rows, F.col("id"), bloom.of_keys(chosen, F.col("id"), chosen_size), "candidate", chosen_size)
+        .filter("candidate")
+        .select("id", _full_set()("text").alias("hashes")),
+        "shingle_sets",
     )
-    stars = written(_star_links(members, centres, full_sets, percent), "links")
-    others = members.join(centres.filter("size > 2"), ["key", "check"]).filter("id != centre")
+    stars = written(_star_links(members, full_sets, percent), "links")
+    others = members.filter("size > 2 AND id != centre")
     blocks = _block_links(others.select("key", "id", "n"), connected_components(stars), full_sets, percent)
     labels = connected_components(stars.union(blocks))
 
@@ -331,7 +331,8 @@ def drop_near_copies(
     groups = group_near_copies(docs, text, doc_id, percent)
     dropped = written(groups.filter("id != component").select("id").distinct(), "near_copies")
     rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"))
-    tested = bloom.with_test(rows, F.col("id"), bloom.of_keys(dropped, F.col("id")), "maybe")
+    size = bloom.words_for(dropped.count())
+    tested = bloom.with_test(rows, F.col("id"), bloom.of_keys(dropped, F.col("id"), size), "maybe", size)
     clear = tested.filter(~F.col("maybe"))
     checked = tested.filter("maybe").join(dropped, "id", "left_anti").select(*clear.columns)
     return clear.union(checked).select(*[F.col("doc")[c].alias(c) for c in docs.columns])

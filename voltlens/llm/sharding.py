@@ -18,11 +18,7 @@ from voltlens.llm.storage import read_corpus_table, written
 SHARD_BYTES = 64 << 20
 #: The directory is built this many bits at a time: at most a million cells each.
 PAGE_BITS = 20
-
-
-def _prefix(bits: Column | str, depth: Column) -> Column:
-    """The first ``depth`` characters of a string of bits."""
-    return F.substring(bits, F.lit(1), depth)
+HASH_BITS = 64
 
 
 def _hash_bits(key: Column) -> Column:
@@ -36,43 +32,62 @@ def _hash_bits(key: Column) -> Column:
     return F.concat(of_key, of_row)
 
 
+def _split(cells: DataFrame, depths: range, max_bytes: int) -> tuple[DataFrame, bool]:
+    """``(cell, shard, shard_bytes)`` for the cells whose shard fits, and whether others are left.
+
+    All cells begin in shards of the first depth. Shards that are too large split on another
+    bit, and only their cells go on to the next depth.
+    """
+    placed, left = [], cells
+    for depth in depths:
+        fits = (F.sum("n_bytes") <= max_bytes) | (F.sum("n") == 1) | F.lit(depth == HASH_BITS)
+        shards = left.groupBy(F.substring("cell", 1, depth).alias("shard")).agg(F.sum("n_bytes").alias("shard_bytes"), fits.alias("fits"))
+        judged = left.withColumn("shard", F.substring("cell", 1, depth)).join(shards, "shard")
+        judged = written(judged.select("cell", "n_bytes", "n", "shard", "shard_bytes", "fits"), "judged_cells")
+        placed.append(judged.filter("fits").select("cell", "shard", "shard_bytes"))
+        left = judged.filter("NOT fits").select("cell", "n_bytes", "n")
+        if left.isEmpty():
+            return reduce(DataFrame.union, placed), False
+    return reduce(DataFrame.union, placed), True
+
+
 def directory(sizes: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]]:
     """``(bits, cells)`` pages; ``cells(cell, shard, shard_bytes)`` maps prefixes of ``bits`` bits.
 
-    ``sizes(bits, n_bytes)`` has one row per row to place. Each page sums the bytes under
-    every prefix of up to ``PAGE_BITS`` more bits, and gives each cell the shortest prefix
-    that fits. Cells that still don't fit are divided by the next page.
+    ``sizes(bits, n_bytes)`` has one row per row to place. Bytes are summed by the next
+    ``PAGE_BITS`` bits, and shards are split on these sums. Rows of shards that are still too
+    large after the last of these bits are divided by the next page.
     """
-    pages, start, rest = [], 0, sizes
-    while start < 64:
-        end = min(start + PAGE_BITS, 64)
+    pages, rest, start = [], sizes, 0
+    while True:
+        end = min(start + PAGE_BITS, HASH_BITS)
         cells = rest.groupBy(F.substring("bits", 1, end).alias("cell")).agg(
             F.sum("n_bytes").alias("n_bytes"), F.count(F.lit(1)).alias("n")
         )
-        cells = written(cells, "shard_cells")
-        depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(start), F.lit(end))))
-        shard = _prefix("cell", F.col("depth"))
-        fits = (F.col("shard_bytes") <= max_bytes) | (F.col("n") == 1) | (F.col("depth") == 64)
-        shards = (
-            depths.groupBy("depth", shard.alias("shard"))
-            .agg(F.sum("n_bytes").alias("shard_bytes"), F.sum("n").alias("n"))
-            .filter(fits)
-            .select("depth", "shard", "shard_bytes")
-        )
-        placed = (
-            depths.select("cell", "depth", shard.alias("shard"))
-            .join(shards, ["depth", "shard"])
-            .groupBy("cell")
-            .agg(F.min(F.struct("depth", "shard", "shard_bytes")).alias("s"))
-            .select("cell", "s.shard", "s.shard_bytes")
-        )
+        placed, more = _split(written(cells, "shard_cells"), range(start + bool(start), end + 1), max_bytes)
         placed = written(placed, "shard_directory")
         pages.append((end, placed))
+        if not more:
+            return pages
         rest = rest.withColumn("cell", F.substring("bits", 1, end)).join(placed, "cell", "left_anti").drop("cell")
-        if rest.isEmpty():
-            break
         start = end
-    return pages
+
+
+def _with_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """``rows(bits, n_bytes, ...)`` with ``shard`` and ``shard_bytes`` in place of ``bits``."""
+    found = []
+    for i, (end, cells) in enumerate(directory(rows.select("bits", "n_bytes"), max_bytes)):
+        names = [f"cell{i}", f"shard{i}", f"bytes{i}"]
+        rows = rows.withColumn(names[0], F.substring("bits", 1, end)).join(cells.toDF(*names), names[0], "left")
+        found.append(names)
+    shard = F.concat(F.lit("s"), F.coalesce(*[names[1] for names in found]))
+    size = F.coalesce(*[names[2] for names in found])
+    added = [name for names in found for name in names]
+    return rows.withColumns({"shard": shard, "shard_bytes": size}).drop("bits", *added)
+
+
+def _bytes_of(text: str) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")
 
 
 def assign_shards(
@@ -84,31 +99,23 @@ def assign_shards(
     none. Rows with equal or NULL ids are placed like any others. An empty table gives an
     empty result.
     """
-    rows = written(
-        docs.select(
-            F.col(doc_id).alias("doc_id"),
-            F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-            _hash_bits(F.col(doc_id)).alias("bits"),
-        ),
-        "shard_rows",
-    )
-    found = []
-    for i, (end, cells) in enumerate(directory(rows.select("bits", "n_bytes"), max_bytes)):
-        names = [f"cell{i}", f"shard{i}", f"bytes{i}"]
-        rows = rows.withColumn(names[0], F.substring("bits", 1, end)).join(cells.toDF(*names), names[0], "left")
-        found.append(names)
-    shard = reduce(lambda a, b: F.coalesce(a, b), [F.col(names[1]) for names in found])
-    size = reduce(lambda a, b: F.coalesce(a, b), [F.col(names[2]) for names in found])
-    return rows.select(
-        "doc_id", "n_bytes", F.concat(F.lit("s"), shard).alias("shard"), size.alias("shard_bytes")
-    )
-
-
-def write_shards(docs: DataFrame, path: str, doc_id: str = "doc_id", max_bytes: int = SHARD_BYTES) -> None:
-    """Write ``docs`` as one folder ``shard=...`` per shard; ``doc_id`` must be unique."""
-    shards = assign_shards(docs, doc_id=doc_id, max_bytes=max_bytes)
-    placed = docs.join(shards.select(F.col("doc_id").alias(doc_id), "shard"), doc_id)
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), _bytes_of(text), _hash_bits(F.col(doc_id)).alias("bits"))
+    return _with_shards(written(rows, "shard_rows"), max_bytes)
+
+
+def write_shards(
+    docs: DataFrame, path: str, text: str = "text", doc_id: str = "doc_id", max_bytes: int = SHARD_BYTES
+) -> None:
+    """Write ``docs`` as one folder ``shard=...`` per shard, every row exactly once.
+
+    Rows carry their shard from the step that places them, so repeated and NULL ids do no
+    harm. ``docs`` is written once before that, since placing needs a fixed order of rows. A
+    column of ``docs`` named ``shard`` is not written.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), _bytes_of(text), _hash_bits(F.col(doc_id)).alias("bits"))
+    placed = _with_shards(written(rows, "shard_rows"), max_bytes)
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"]
+    placed.select(*columns, "shard").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

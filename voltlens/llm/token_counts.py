@@ -55,8 +55,10 @@ def count_tokens(
     """``(doc_id, n_bytes, n_tokens)``, one row per row of ``docs``; the cache is extended.
 
     NULL counts as the empty text, which has no tokens. White space is normalised before
-    digesting only for tokenizers that drop it. Texts that are certainly new and unique,
-    by two Bloom filters, are encoded where they are; only the others are shuffled.
+    digesting only for tokenizers that drop it. Digests are looked up first, without their
+    texts. Texts that a Bloom filter of the missing digests stops stay unread. Of the others,
+    those that are certainly new and unique are encoded where they are; only the rest is
+    shuffled.
     """
     spark = docs.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
@@ -71,11 +73,12 @@ def count_tokens(
     )
     stored = stored_counts(spark, cache_path, spec.version)
 
-    known = bloom.of_keys(stored, F.col("digest")).unionByName(
-        bloom.of_repeated_keys(digests, F.col("digest"))
-    )
+    digest, size = F.col("digest"), bloom.words_for(digests.count() + stored.count())
+    missing = bloom.of_keys(digests.join(stored, "digest", "left_anti"), digest, size)
+    known = bloom.of_keys(stored, digest, size).unionByName(bloom.of_repeated_keys(digests, digest, size))
     known = known.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    tested = bloom.with_test(rows, F.col("digest"), known, "maybe_known")
+    asked = bloom.with_test(rows, digest, missing, "maybe_missing", size).filter("maybe_missing")
+    tested = bloom.with_test(asked, digest, known, "maybe_known", size)
     alone = tested.filter(~F.col("maybe_known")).select("digest", "text")
     others = tested.filter("maybe_known").select("digest", "text").dropDuplicates(["digest"])
     misses = alone.unionByName(others.join(stored, "digest", "left_anti"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlens.llm.storage import read_corpus_table
+from voltlens.llm.storage import read_corpus_table, written
 
 #: Verdict and rule. A rule is a host, with its subdomains, and the start of a path.
 RULES = [
@@ -132,7 +132,7 @@ def judge_urls(
         .groupBy("address")
         .agg(F.max("found.verdict").alias("verdict"))
     )
-    scores = score_texts(texts)
+    scores = written(score_texts(texts), "url_scores")
     learned = F.when(F.col("score") >= cut_off(scores), "allow").otherwise("block")
     return found.join(scores.select("address", "score"), "address", "left").select(
         "page_id",
