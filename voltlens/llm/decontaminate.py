@@ -12,6 +12,7 @@ characters; everything else separates them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from voltlens.llm.storage import read_corpus_table, written
 WINDOW = 10
 #: Windows sent to the executors at once, some 50 MB. Larger benchmarks take several scans.
 MAX_WINDOWS = 500_000
+#: Windows that a task hands on at once.
+_CUT_TOGETHER = 10_000
 
 SCAN_TYPE = "struct<n_words: bigint, n_hit: bigint, hit: binary, items: array<string>, cleaned: string>"
 
@@ -75,20 +78,31 @@ def item_windows(text: str | None, length: int = WINDOW) -> Iterator[bytes]:
         yield found.between(a, min(a + length, n))
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow: benchmark items to their windows."""
+    for batch in batches:
+        for item, text in zip(*(batch.column(c).to_pylist() for c in (0, 1))):
+            windows = item_windows(text)
+            while some := list(islice(windows, _CUT_TOGETHER)):
+                columns = {"window": pa.array(some, pa.binary()), "item": pa.array([item] * len(some), pa.string())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+
 def window_tables(
     benchmark: DataFrame, text: str, item_id: str, max_windows: int = MAX_WINDOWS
 ) -> Iterator[WindowTable]:
-    """Tables of at most about ``max_windows`` windows that together hold the benchmark."""
-    windows: dict[bytes, set[str]] = {}
-    rows = benchmark.select(F.col(item_id).cast("string"), F.col(text)).dropDuplicates()
-    for item, content in rows.toLocalIterator():
-        for window in item_windows(content):
-            windows.setdefault(window, set()).update([] if item is None else [item])
-        if len(windows) >= max_windows:
-            yield WindowTable(windows)
-            windows = {}
-    if windows:
-        yield WindowTable(windows)
+    """Tables of about ``max_windows`` windows at most that together hold the benchmark.
+
+    Windows are cut and collected by Spark; one table at a time comes to its driver.
+    """
+    items = benchmark.select(F.col(item_id).cast("string"), F.col(text))
+    windows = items.mapInArrow(_cut, "window binary, item string")
+    windows = written(windows.groupBy("window").agg(F.collect_set("item").alias("items")), "benchmark_windows")
+    tables = -(-windows.count() // max_windows)
+    for table in range(tables):
+        rows = windows.filter(F.pmod(F.xxhash64("window"), F.lit(tables)) == table).collect()
+        if rows:
+            yield WindowTable({bytes(row["window"]): set(row["items"]) for row in rows})
 
 
 def _scanner(table: Broadcast | None):

@@ -51,33 +51,38 @@ def has_letter(text: str) -> bool:
 
 
 def learn_dictionaries(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", order_by: Column | None = None
+    labelled: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    order_by: Column | None = None,
+    max_languages: int = MAX_LANGUAGES,
 ) -> list[tuple[str, bytes]]:
     """``(language, dictionary)`` pairs, the language with most documents first.
 
     Rows with a NULL text or language are left out. The sample is the ``SAMPLE_DOCS`` rows
-    of each language that come first by ``order_by`` (a hash of the text by default).
+    of each language that come first by ``order_by`` (a hash of the text by default). A
+    dictionary takes up to ``DICTIONARY_BYTES``, in equal shares from the sampled texts.
     """
     order = order_by if order_by is not None else F.xxhash64(text)
     usable = labelled.select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), order.alias("order")
     ).filter("text IS NOT NULL AND lang IS NOT NULL")
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [r["lang"] for r in counts.limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages in the labelled rows")
+    languages = [r["lang"] for r in counts.limit(max_languages + 1).collect()]
+    if len(languages) > max_languages:
+        raise ValueError(f"more than {max_languages} languages in the labelled rows")
     # The rank is taken on hashes alone; texts are then read only for the chosen rows.
     ranked = usable.select("lang", "order").distinct().withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     )
-    last = ranked.filter(F.col("rank") <= SAMPLE_DOCS).groupBy("lang").agg(F.max("order").alias("last"))
-    limits = {r["lang"]: r["last"] for r in last.collect()}
-    share = DICTIONARY_BYTES // SAMPLE_DOCS
-    chosen = F.lit(False)
-    for language, limit in limits.items():
-        chosen = chosen | ((F.col("lang") == language) & (F.col("order") <= limit))
-    # A few kilobytes of each sampled text are plenty for its share of the dictionary.
-    snippets = usable.filter(chosen).select("lang", "order", F.substring("text", 1, 16 * share).alias("s"))
+    last = ranked.filter(F.col("rank") <= SAMPLE_DOCS).groupBy("lang").agg(F.max("order").alias("last"), F.max("rank").alias("n"))
+    snippets = F.lit(None).cast("string")
+    for row in last.collect():
+        chosen = (F.col("lang") == row["lang"]) & (F.col("order") <= row["last"])
+        # Sixteen times its share of the dictionary has enough distinct words to fill that.
+        snippet = F.substring("text", 1, 16 * (DICTIONARY_BYTES // row["n"]))
+        snippets = F.coalesce(F.when(chosen, snippet), snippets)
+    snippets = usable.select("lang", "order", snippets.alias("s")).filter("s IS NOT NULL")
     samples: dict[str, list[bytes]] = {language: [] for language in languages}
     for row in snippets.dropDuplicates(["lang", "order"]).orderBy("lang", "order").collect():
         samples[row["lang"]].append(distinct_words(row["s"]))
@@ -141,7 +146,12 @@ def language_of(dictionaries: list[tuple[str, bytes]], min_margin: float = MIN_M
 
 
 def keep_identified(docs: DataFrame, dictionaries: list[tuple[str, bytes]]) -> DataFrame:
-    """``docs`` without those whose language is rejected; columns are unchanged."""
+    """``docs`` without those whose language is rejected; columns are unchanged.
+
+    Without any dictionary no language can be told, and all documents stay.
+    """
+    if not dictionaries:
+        return docs
     whole = docs.select(F.struct("*").alias("doc"))
     judged = whole.withColumn("found", language_of(dictionaries)(F.col("doc")["text"]))
     return judged.filter("NOT found.rejected").select(
