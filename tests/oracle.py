@@ -61,10 +61,9 @@ def coarse_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _exact_cell(v):
-    """Like ``_cell``, but NaN is a value of its own and not a NULL."""
-    if isinstance(v, float) and math.isnan(v):
-        return (1, "nan")
-    return _cell(float(v) if isinstance(v, decimal.Decimal) else v)
+    """Like ``_cell``, but with all digits, and NaN is a value of its own and not a NULL."""
+    v = float(v) if isinstance(v, decimal.Decimal) else v
+    return (1, repr(v)) if isinstance(v, float) and not v.is_integer() else _cell(v)
 
 
 def _close(x, y) -> bool:

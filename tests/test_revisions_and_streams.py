@@ -168,3 +168,24 @@ def test_interrupted_clean_up_loses_no_stored_row(spark, scratch_dir, monkeypatc
         _merge_in_batches(spark, root, batches[1:2])
     monkeypatch.setattr(upsert, "_remove_own_dir", remove)
     assert canonical_rows(_merge_in_batches(spark, root, batches[2:]).toPandas()) == whole
+
+
+def test_late_rows_correct_reported_silences(spark, scratch_dir):
+    data, work = f"{scratch_dir}/data", f"{scratch_dir}/work"
+
+    def at(hours):
+        return T0 + dt.timedelta(hours=hours)
+
+    def report():
+        rows = streams.stream_silent_authorities(spark, data, work_dir=work).collect()
+        return {(r.balancing_authority, r.silent_since, r.resumed_at) for r in rows}
+
+    first = [("A", 0), ("A", 24), ("A", 24 + 60), ("B", 30), ("C", 90)]
+    _land(spark, data, "grid_hourly", [grid_row(ba=a, published=at(h)) for a, h in first], 0)
+    # 24 hours are no silence, nor is the time before the first row.
+    assert report() == {("A", at(24), at(84)), ("B", at(30), None)}
+    late = [("A", 50), ("A", 70), ("B", 114), ("A", 70), ("C", 114)]
+    _land(spark, data, "grid_hourly", [grid_row(ba=a, published=at(h)) for a, h in late], 1)
+    assert report() == {("A", at(24), at(50)), ("A", at(84), None), ("B", at(30), at(114))}
+    _land(spark, data, "grid_hourly", [grid_row(ba="A", published=at(h)) for h in (48, 108)], 2)
+    assert report() == {("B", at(30), at(114))}

@@ -15,6 +15,9 @@ Run from the command line::
     python -m voltlens.jobs publish --data /path/to/raw --out /path/to/output
     python -m voltlens.jobs forecast --data /path/to/raw --out /path/to/output
     python -m voltlens.jobs merge-grid --grid-csv h1.csv --delivery 2019_h1 --out /path/to/lasting/table
+    python -m voltlens.jobs refresh-panel --data /path/to/delivery --out /path/to/lasting/panel
+    python -m voltlens.jobs history --data /path/to/raw --out /path/to/output
+    python -m voltlens.jobs import-csv --csv any.csv --csv more.csv --out /path/to/table
 """
 
 from __future__ import annotations
@@ -28,8 +31,21 @@ from voltlens import schemas
 from voltlens.functions.parsing import nan_to_null
 from voltlens.functions.stats import pearson
 from voltlens.operators import cleaning, impute, profiling, ranking, regression, upsert
-from voltlens.plans import consumption, deliveries, ev, forecast, publishing, rates, study
-from voltlens.sources import delivered
+from voltlens.plans import (
+    consumption,
+    deliveries,
+    ev,
+    filling,
+    forecast,
+    history,
+    load,
+    publishing,
+    rates,
+    refresh,
+    screening,
+    study,
+)
+from voltlens.sources import delivered, untyped
 from voltlens.sources.sinks import write_many, write_report, write_table
 from voltlens.sources.tables import read_table
 
@@ -153,6 +169,24 @@ def run_forecast(spark: SparkSession, raw: DataFrame, out: str) -> None:
     write_report(errors, f"{out}/reports/demand_forecast_errors")
 
 
+def run_refresh(spark: SparkSession, inputs: dict[str, DataFrame], out: str) -> None:
+    """Take grid deliveries into the lasting panel under ``out``."""
+    dim = inputs["state_regions"]
+    price = rates.rate_means_by_region_year(cleaning.clean_rates(inputs["utility_rates"], dim))
+    adoption = ev.adoption_counts(cleaning.clean_ev(inputs["ev_registrations"], dim))
+    refresh.refresh_panel(spark, inputs["grid_hourly"], price, adoption, out)
+
+
+# Jobs that turn the raw grid readings into tables of their own under the output folder.
+GRID_JOBS = {
+    "history": lambda raw, out: history.store_history(raw, f"{out}/reading_versions"),
+    "screen": lambda raw, out: write_table(
+        screening.screen_readings(load.known_hours(raw)), f"{out}/screened_demand"
+    ),
+    "fill": lambda raw, out: filling.store_filled(cleaning.clean_consumption(raw), f"{out}/filled_demand"),
+}
+
+
 def load_inputs(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -184,17 +218,22 @@ def load_inputs(
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["consumption", "rates", "ev", "study", "all", "publish", "forecast", "merge-grid"])
+    whole = ["consumption", "rates", "ev", "study", "all", "publish", "forecast"]
+    parser.add_argument("job", choices=[*whole, "merge-grid", "refresh-panel", "import-csv", *GRID_JOBS])
     parser.add_argument("--data", help="folder holding the raw <table>.parquet inputs")
     parser.add_argument("--grid-csv", action="append", help="delivered grid CSV file (repeatable)")
     parser.add_argument("--rates-csv", action="append", help="delivered yearly rate CSV file (repeatable)")
     parser.add_argument("--ev-csv", action="append", help="delivered EV CSV file (repeatable)")
+    parser.add_argument("--csv", action="append", help="import-csv: headered file of any layout (repeatable)")
     parser.add_argument("--state-regions", help="state_code,region table (Parquet, or CSV with header)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--panel-copy", action="append", default=[], help="extra panel destination")
     parser.add_argument("--delivery", help="merge-grid: name of the delivery, the same when it is repeated")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"voltlens-{args.job}").getOrCreate()
+    if args.job == "import-csv":
+        untyped.load_typed(spark, args.csv, args.out).show(1000, truncate=False)
+        return
     inputs = load_inputs(
         spark, args.data, args.grid_csv, args.rates_csv, args.ev_csv, args.state_regions
     )
@@ -203,6 +242,12 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("merge-grid needs --delivery")
         deliveries.load_delivery(spark, inputs["grid_hourly"], args.out, args.delivery)
         return
+    if args.job == "refresh-panel":
+        run_refresh(spark, inputs, args.out)
+        return
+    if args.job in GRID_JOBS:
+        GRID_JOBS[args.job](inputs["grid_hourly"], args.out)
+        return
     if args.job == "publish":
         publishing.publish(spark, inputs, args.out).show(100, truncate=False)
         return

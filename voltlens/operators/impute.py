@@ -51,7 +51,15 @@ def grouped_imputed_means(
     times periods), not by data volume -- so the un-partitioned window that sums it
     handles a few thousand rows at most.
     """
-    parts = df.groupBy(*keys).agg(
+    return filled_means(partial_sums(df, keys, list(cols)), keys, cols)
+
+
+def partial_sums(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Per group its rows (``_n``) and each column's known sum and count (``_s0``, ``_k0``, ...).
+
+    Partial sums of several parts of a table add up to those of the whole.
+    """
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         *[
             agg
@@ -62,7 +70,16 @@ def grouped_imputed_means(
             )
         ],
     )
-    everything = Window.partitionBy()
+
+
+def filled_means(
+    parts: DataFrame, keys: Sequence[str], cols: dict[str, str], within: Sequence[str] = ()
+) -> DataFrame:
+    """The means of :func:`grouped_imputed_means` from :func:`partial_sums`.
+
+    Missing values take the mean over all groups, or over those that agree in ``within``.
+    """
+    everything = Window.partitionBy(*within)
     outputs = []
     for i, name in enumerate(cols.values()):
         s, k, n = F.col(f"_s{i}"), F.col(f"_k{i}"), F.col("_n")

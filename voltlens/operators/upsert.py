@@ -85,25 +85,33 @@ def unkeyed_rows(raw: DataFrame) -> DataFrame:
     return with_revision_key(raw).filter(~_key_complete()).select(*RAW_COLUMNS)
 
 
-def latest_revisions(keyed_raw: DataFrame) -> DataFrame:
+def latest_revisions(keyed_raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One raw row per key: the winning revision, with its key and partition columns.
 
-    Input must carry the key columns of :func:`with_revision_key`; rows with an
+    With columns in ``per``, one row per key and distinct values of these. Input must carry the key columns of :func:`with_revision_key`; rows with an
     incomplete key are left out.
     """
     winner = F.max(F.struct(*[F.col(c) for c in PREFERENCE + ["hour_number"]])).alias("w")
     return (
         keyed_raw.filter(_key_complete())
-        .groupBy(*KEY, *PARTITIONS)
+        .groupBy(*KEY, *PARTITIONS, *per)
         .agg(winner)
         .select(*KEY, *PARTITIONS, *[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS if c != "hour_number"])
         .select(*RAW_COLUMNS, *KEY[:2], *PARTITIONS)
     )
 
 
-def cleaned_view(latest: DataFrame) -> DataFrame:
-    """The keyed table as typed rows: the winning raw rows cleaned like the consumption table."""
-    return clean_consumption(latest, keep=("published_at", "source_file")).select(*UPSERT_COLUMNS)
+def cleaned_view(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The keyed table as typed rows: the winning raw rows cleaned like the consumption table.
+
+    Columns named in ``keep`` follow unchanged.
+    """
+    return clean_consumption(latest, keep=("published_at", "source_file", *keep)).select(*UPSERT_COLUMNS, *keep)
+
+
+def current_readings(raw: DataFrame) -> DataFrame:
+    """The typed readings that a keyed table would hold after merging ``raw``, without storing it."""
+    return cleaned_view(latest_revisions(with_revision_key(raw)))
 
 
 def _remove_own_dir(spark: SparkSession, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Where electric vehicles live: moves between states, and the fleet of each region.
+"""Where electric vehicles live, and how long their owners keep them.
 
 A vehicle's transactions are ordered by transaction date, then the time they were recorded,
 then state. States are compared in upper case without outer spaces; transactions without a
@@ -83,6 +83,36 @@ def fleet_by_region(
     )
 
 
+def holding_times(raw: DataFrame) -> DataFrame:
+    """Per make and number of days, how many owners parted with a vehicle after that time.
+
+    A vehicle's first transaction begins an ownership; each later day with a title transfer ends
+    it and begins the next. Last ownerships are still open on the latest day of the table: they
+    count among those at risk of ending up to then. ``kept_share`` estimates the share of
+    owners who keep a vehicle longer (Kaplan and Meier's estimator). A make brings one row per
+    number of days to its window, however many vehicles it has.
+    """
+    day = F.col("transaction_date")
+    sold = F.collect_set(F.when(F.col("transaction_type") == "Transfer Title", day))
+    owners = raw.groupBy("vehicle_id", "make").agg(F.array_sort(F.array_union(F.array(F.min(day)), sold)).alias("begun"))
+    ended_on = F.get("begun", F.col("pos") + 1)
+    last_day = raw.agg(F.max(day)).scalar()
+    lasted = (
+        owners.select("make", "begun", F.posexplode("begun"))
+        .select("make", F.datediff(F.coalesce(ended_on, last_day), "col").alias("days"), ended_on.alias("ended_on"))
+        .groupBy("make", "days")
+        .agg(F.count(F.lit(1)).alias("_owners"), F.count("ended_on").alias("ended"))
+    )
+    longest_first = Window.partitionBy("make").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("make").orderBy("days")
+    return (
+        lasted.withColumn("at_risk", F.sum("_owners").over(longest_first))
+        .withColumn("kept_share", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first))
+        .filter(F.col("ended") > 0)
+        .select("make", "days", "at_risk", "ended", "kept_share")
+    )
+
+
 def ev_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that changed their state of residence, and the regions they left and joined."""
     return state_moves(
@@ -97,8 +127,33 @@ def ev_fleet_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ev_holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long owners keep an electric vehicle, by make."""
+    return holding_times(read_table(spark, data_dir, "ev_registrations"))
+
+
 # ------------------------------------------------------------------ reference SQL
 
+EV_HOLDING_TIME_SQL = """
+WITH f AS (SELECT vehicle_id, make, min(transaction_date) AS day FROM ev_registrations GROUP BY ALL),
+b AS (
+  SELECT * FROM f UNION
+  SELECT vehicle_id, make, transaction_date FROM ev_registrations WHERE transaction_type = 'Transfer Title'
+),
+o AS (SELECT make, day, lead(day) OVER (PARTITION BY vehicle_id, make ORDER BY day) AS ended_on FROM b),
+t AS (
+  SELECT make, coalesce(ended_on, (SELECT max(transaction_date) FROM ev_registrations)) - day AS days,
+         count(*) AS owners, count(ended_on) AS ended
+  FROM o GROUP BY ALL
+),
+r AS (
+  SELECT make, days, ended, sum(owners) OVER (PARTITION BY make ORDER BY days DESC) AS at_risk FROM t
+),
+k AS (SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY make ORDER BY days) AS kept_share FROM r)
+SELECT make, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, ended, kept_share
+FROM k WHERE ended > 0
+"""
+
 EV_STATE_MOVES_SQL = """
 WITH t AS (
   SELECT vehicle_id, transaction_date, recorded_at, upper(trim(state)) AS state

@@ -25,20 +25,19 @@ def _hour_index(local_time: Column) -> Column:
     return F.when(text.rlike(_FULL_HOUR), day * 24 + clock + F.when(text.endswith("PM"), 12).otherwise(0))
 
 
-def _hour_end(index: Column) -> Column:
+def hour_end(index: Column) -> Column:
+    """The local timestamp of an hour since 1970."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=index)
 
 
-def fill_hours(raw: DataFrame) -> DataFrame:
-    """One row per balancing authority and full hour from its first to its last reading.
+def known_hours(raw: DataFrame) -> DataFrame:
+    """Known demand per balancing authority and full hour, as hours since 1970 (``_hour``).
 
     Readings without known demand or without a local time on a full hour are left out. Of
     several readings of one hour the latest published counts, on ties the greatest demand.
-    Hours without a reading lie on the straight line between their neighbours and are marked
-    ``filled``. The hour that clocks repeat in autumn is one hour.
     """
     latest = F.max(F.struct("published_at", "demand_mw"))
-    readings = (
+    return (
         raw.select(
             P.strip_commas("balancing_authority").alias("balancing_authority"),
             _hour_index(F.col("local_time_end")).alias("_hour"),
@@ -49,6 +48,15 @@ def fill_hours(raw: DataFrame) -> DataFrame:
         .groupBy("balancing_authority", "_hour")
         .agg(latest["demand_mw"].alias("demand_mw"))
     )
+
+
+def fill_hours(raw: DataFrame) -> DataFrame:
+    """One row per balancing authority and full hour from its first to its last reading.
+
+    Readings are those of :func:`known_hours`. Hours without a reading lie on the straight line between their neighbours and are marked
+    ``filled``. The hour that clocks repeat in autumn is one hour.
+    """
+    readings = known_hours(raw)
     following = Window.partitionBy("balancing_authority").orderBy("_hour")
     gap = F.coalesce(F.lead("_hour").over(following) - F.col("_hour"), F.lit(1))
     step, demand = F.col("_step"), F.col("demand_mw")
@@ -57,7 +65,7 @@ def fill_hours(raw: DataFrame) -> DataFrame:
         .withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
         .select(
             "balancing_authority",
-            _hour_end(F.col("_hour") + step).alias("hour_end"),
+            hour_end(F.col("_hour") + step).alias("hour_end"),
             F.when(step == 0, demand)
             .otherwise(demand + (F.col("_next") - demand) * step / F.col("_gap"))
             .alias("demand_mw"),
@@ -150,14 +158,16 @@ SELECT b.balancing_authority, b.hour_end,
 FROM b ASOF JOIN r n ON b.balancing_authority = n.balancing_authority AND b.hour_end <= n.hour_end
 """
 
+AUTHORITY_REGIONS_SQL = """
+SELECT replace(balancing_authority, ',', '') AS balancing_authority, upper(trim(region)) AS region
+FROM grid_hourly WHERE trim(region) <> ''
+GROUP BY replace(balancing_authority, ',', ''), upper(trim(region))
+QUALIFY row_number() OVER (PARTITION BY replace(balancing_authority, ',', '')
+                           ORDER BY count(*) DESC, upper(trim(region))) = 1
+"""
+
 REGION_PEAK_DEMAND_SQL = f"""
-WITH a AS (
-  SELECT replace(balancing_authority, ',', '') AS balancing_authority, upper(trim(region)) AS region
-  FROM grid_hourly WHERE trim(region) <> ''
-  GROUP BY replace(balancing_authority, ',', ''), upper(trim(region))
-  QUALIFY row_number() OVER (PARTITION BY replace(balancing_authority, ',', '')
-                             ORDER BY count(*) DESC, upper(trim(region))) = 1
-),
+WITH a AS ({AUTHORITY_REGIONS_SQL}),
 l AS (
   SELECT region, hour_end, sum(demand_mw) AS load
   FROM ({HOURLY_DEMAND_SERIES_SQL}) s JOIN a USING (balancing_authority) GROUP BY region, hour_end

@@ -7,6 +7,7 @@ keys (regions, years, months, hours) are written as a single CSV file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh place for the tables of one run of job ``name``, in the shared folder."""
+    return f"{checkpoint_root(spark)}/voltlens/{name}/{uuid.uuid4().hex}"
+
+
 # Text keeps its outer spaces in CSV files, or 'NW' and 'NW ' would become one region.
 _CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -53,6 +59,12 @@ def write_table(
     writer.save(path)
 
 
+def write_and_reread(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write a detail table as Parquet and return it as stored, so that it is computed once."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a small, key-bounded report as one headered file, replacing earlier output.
 

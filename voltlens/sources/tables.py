@@ -38,6 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write was completed, in order of their names."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(f.getPath()) for f in store.listStatus(root)] if store.exists(root) else []
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -67,8 +75,11 @@ def read_csv_typed(
 
 
 def read_csv_strings(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headered CSV with every column read as text."""
-    return spark.read.option("header", True).csv(paths)
+    """Headered CSV with every column read as text, just as it stands in the files.
+
+    Quoted fields may hold commas, doubled quotes and line breaks.
+    """
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(paths)
 
 
 def read_yearly_files(

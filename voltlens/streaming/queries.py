@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from voltlens.functions.parsing import nan_to_null
+from voltlens.functions.parsing import nan_to_null, strip_commas
 from voltlens.operators import cleaning, upsert
 from voltlens.plans.ev import adoption_counts
 from voltlens.plans.rates import rate_means_by_region_year
@@ -79,6 +79,57 @@ def start_region_year_demand(
     return start_report(region_year_demand(source), table_path, checkpoint_path, trigger)
 
 
+# A session stays open until just after this long without a reading.
+_SESSION = "24 hours 1 microsecond"
+
+
+def active_times(source: DataFrame) -> DataFrame:
+    """Streaming aggregate: the spans in which an authority never paused for over a day.
+
+    Spark keeps one state row per span and merges two when a late reading closes the gap.
+    """
+    return (
+        source.select(strip_commas("balancing_authority").alias("balancing_authority"), "published_at")
+        .groupBy("balancing_authority", F.session_window("published_at", _SESSION).alias("_active"))
+        .agg(F.max("published_at").alias("last_seen"))
+        .select("balancing_authority", F.col("_active.start").alias("first_seen"), "last_seen")
+    )
+
+
+def silences(active: DataFrame) -> DataFrame:
+    """The gaps between an authority's active spans, and the one that lasts up to now.
+
+    "Now" is the latest time any authority published at.
+    """
+    resumed = F.lead("first_seen").over(Window.partitionBy("balancing_authority").orderBy("first_seen"))
+    now = active.agg(F.max("last_seen")).scalar()
+    return (
+        active.withColumn("resumed_at", resumed)
+        .filter(F.col("resumed_at").isNotNull() | (F.col("last_seen") + F.expr("INTERVAL '24' HOUR") < now))
+        .select("balancing_authority", F.col("last_seen").alias("silent_since"), "resumed_at")
+    )
+
+
+def start_silent_authorities(
+    source: DataFrame, table_path: str, checkpoint_path: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Keep a report of silent authorities; late readings shorten, split or remove a silence."""
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        # One row per active span. Stored first, as the report reads it twice.
+        batch.write.mode("overwrite").parquet(f"{table_path}-active")
+        active = batch.sparkSession.read.schema(batch.schema).parquet(f"{table_path}-active")
+        silences(active).write.mode("overwrite").parquet(table_path)
+
+    writer = (
+        active_times(source)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(report)
+    )
+    return _triggered(writer, trigger).start()
+
+
 def start_upsert_grid_readings(
     source: DataFrame,
     table_path: str,
