@@ -12,6 +12,7 @@ def spark():
         .appName("voltlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
