@@ -104,3 +104,13 @@ def test_pipeline_stages(spark, folder, rows):
 def test_pipeline_on_empty_tables(spark, folder, no_docs):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, folder).count() == 0, name
+
+
+def test_dictionary_samples_the_smallest_hashes_of_a_large_language(spark):
+    """Ids written as text stand in for documents; one of them makes up a third of the rows."""
+    numbered = spark.range(6000).selectExpr("concat('word', translate(id, '0123456789', 'abcdefghij')) AS text")
+    labelled = numbered.union(spark.range(3000).selectExpr("'wordcopied' AS text")).withColumn("lang", F.lit("xx"))
+    smallest = labelled.distinct().orderBy(F.xxhash64("text")).limit(language_id.SAMPLE_DOCS).collect()
+    ((lang, content),) = language_id.learn_dictionaries(labelled)
+    assert lang == "xx"
+    assert content == " ".join(r.text for r in smallest).encode()

@@ -54,25 +54,30 @@ def learn_dictionaries(
     labelled: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    order_by: Column | None = None,
     max_languages: int = MAX_LANGUAGES,
 ) -> list[tuple[str, bytes]]:
     """``(language, dictionary)`` pairs, the language with most documents first.
 
     Rows with a NULL text or language are left out. The sample is the ``SAMPLE_DOCS`` rows
-    of each language that come first by ``order_by`` (a hash of the text by default). A
-    dictionary takes up to ``DICTIONARY_BYTES``, in equal shares from the sampled texts.
+    of each language whose texts have the smallest hashes. A dictionary takes up to
+    ``DICTIONARY_BYTES``, in equal shares from the sampled texts.
     """
-    order = order_by if order_by is not None else F.xxhash64(text)
     usable = labelled.select(
-        F.col(text).alias("text"), F.col(lang).alias("lang"), order.alias("order")
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("order")
     ).filter("text IS NOT NULL AND lang IS NOT NULL")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [r["lang"] for r in counts.limit(max_languages + 1).collect()]
+    counts = usable.groupBy("lang").agg(
+        F.count("*").alias("n"), F.approx_count_distinct("order").alias("n_texts")
+    )
+    found = counts.orderBy(F.desc("n"), "lang").limit(max_languages + 1).collect()
+    languages = [r["lang"] for r in found]
     if len(languages) > max_languages:
         raise ValueError(f"more than {max_languages} languages in the labelled rows")
+    if not languages:
+        return []
     # The rank is taken on hashes alone; texts are then read only for the chosen rows.
-    ranked = usable.select("lang", "order").distinct().withColumn(
+    limits = F.create_map(*[F.lit(v) for r in found for v in (r["lang"], _hash_limit(r["n_texts"]))])
+    candidates = usable.select("lang", "order").filter(F.col("order") <= limits[F.col("lang")])
+    ranked = candidates.distinct().withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     )
     last = ranked.filter(F.col("rank") <= SAMPLE_DOCS).groupBy("lang").agg(F.max("order").alias("last"), F.max("rank").alias("n"))
@@ -89,6 +94,15 @@ def learn_dictionaries(
     return [(language, _fill(samples[language])) for language in languages]
 
 
+def _hash_limit(n_texts: int) -> int:
+    """A hash that about eight times ``SAMPLE_DOCS`` of ``n_texts`` distinct texts stay below.
+
+    Hashes are spread evenly, so fewer than ``SAMPLE_DOCS`` never remain, while a language
+    of any size leaves only these few to rank.
+    """
+    return -(2**63) + min(2**64 - 1, 8 * SAMPLE_DOCS * 2**64 // max(n_texts, 1))
+
+
 def _fill(samples: list[bytes]) -> bytes:
     """Samples joined to one dictionary, each with an equal share of it."""
     share = DICTIONARY_BYTES // max(len(samples), 1)
