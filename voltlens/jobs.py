@@ -38,6 +38,7 @@ from voltlens.plans import (
     filling,
     forecast,
     history,
+    level_shifts,
     load,
     publishing,
     rates,
@@ -183,6 +184,9 @@ GRID_JOBS = {
     "screen": lambda raw, out: write_table(
         screening.screen_readings(load.known_hours(raw)), f"{out}/screened_demand"
     ),
+    "levels": lambda raw, out: write_table(
+        level_shifts.find_levels(level_shifts.weekly_demand(load.known_hours(raw))), f"{out}/demand_levels"
+    ),
     "fill": lambda raw, out: filling.store_filled(cleaning.clean_consumption(raw), f"{out}/filled_demand"),
 }
 
