@@ -67,6 +67,29 @@ def test_log_of_an_interrupted_load_is_that_of_a_whole_one(spark, scratch_dir, m
     assert {tuple(r) for r in deliveries.load_deliveries(spark, raw, f"{scratch_dir}/broken").collect()} == whole
 
 
+def test_only_contested_months_are_staged(spark, scratch_dir, monkeypatch):
+    """Readings of new months have nothing to compete with and are written once."""
+    staged = []
+    mark = upsert._mark_applied
+    monkeypatch.setattr(upsert, "_mark_applied", lambda spark, stage: staged.append(spark.read.parquet(stage).count()) or mark(spark, stage))
+
+    def load(name, rows):
+        raw = spark.createDataFrame(rows, schemas.GRID_HOURLY)
+        deliveries.load_delivery(spark, raw, f"{scratch_dir}/grid", name)
+
+    load("a", [grid_row(hour=h, source="a") for h in (1, 2, 3)])
+    load("b", [grid_row(hour=h, date="02/01/2019", source="b") for h in (1, 2)])
+    assert staged == []
+    load("c", [grid_row(hour=1, source="c", published=T0 + dt.timedelta(days=1)), grid_row(date="03/01/2019", source="c")])
+    assert staged == [3]
+    log = {tuple(r) for r in deliveries.read_delivery_log(spark, f"{scratch_dir}/grid").collect()}
+    assert log == {("a", 3, 0, 3, 0, 0), ("b", 2, 0, 2, 0, 0), ("c", 2, 0, 1, 1, 0)}
+    stored = upsert.read_keyed_table(spark, f"{scratch_dir}/grid/readings").collect()
+    assert sorted((r.data_date.month, r.hour_number, r.source_file) for r in stored) == [
+        (1, 1, "c"), (1, 2, "a"), (1, 3, "a"), (2, 1, "b"), (2, 2, "b"), (3, 1, "c"),
+    ]
+
+
 def test_published_study_lists_its_outputs_and_replaces_them(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     rows = {r.output: r.rows for r in publishing.publish_study(spark, data_dir).collect()}

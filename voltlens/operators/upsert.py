@@ -41,6 +41,7 @@ PREFERENCE = [
     "balancing_authority",
 ]
 RAW_COLUMNS = [f.name for f in schemas.GRID_HOURLY.fields]
+CHANGES_SCHEMA = "rows bigint, rejected_rows bigint, new_keys bigint, replaced_keys bigint, kept_keys bigint"
 UPSERT_COLUMNS = [
     "balancing_authority",
     "data_date",
@@ -62,14 +63,12 @@ UPSERT_COLUMNS = [
 def with_revision_key(raw: DataFrame) -> DataFrame:
     """Raw rows plus their parsed key (authority without commas, parsed date, hour)."""
     key_date = P.parse_mdy_date(P.strip_commas("data_date"))
-    return raw.withColumns(
-        {
-            "_key_authority": P.strip_commas("balancing_authority"),
-            "_key_date": key_date,
-            "_key_year": F.year(key_date),
-            "_key_month": F.month(key_date),
-        }
-    )
+    keyed = raw.withColumns({"_key_authority": P.strip_commas("balancing_authority"), "_key_date": key_date})
+    return _with_partitions(keyed)
+
+
+def _with_partitions(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumns({"_key_year": F.year("_key_date"), "_key_month": F.month("_key_date")})
 
 
 def _key_complete() -> F.Column:
@@ -92,13 +91,13 @@ def latest_revisions(keyed_raw: DataFrame, per: tuple[str, ...] = ()) -> DataFra
     incomplete key are left out.
     """
     winner = F.max(F.struct(*[F.col(c) for c in PREFERENCE + ["hour_number"]])).alias("w")
-    return (
+    latest = (
         keyed_raw.filter(_key_complete())
-        .groupBy(*KEY, *PARTITIONS, *per)
+        .groupBy(*KEY, *per)
         .agg(winner)
-        .select(*KEY, *PARTITIONS, *[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS if c != "hour_number"])
-        .select(*RAW_COLUMNS, *KEY[:2], *PARTITIONS)
+        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS if c != "hour_number"])
     )
+    return _with_partitions(latest).select(*RAW_COLUMNS, *KEY[:2], *PARTITIONS)
 
 
 def cleaned_view(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -121,16 +120,16 @@ def _remove_own_dir(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _stored_months(spark: SparkSession, table_path: str, months: list) -> list:
+    """Those of the (year, month) pairs that the table has a partition for."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # Dynamic partition overwrite leaves no _SUCCESS marker at the table root, so the
-    # table exists once its folder holds a partition.
-    return fs.exists(hpath) and any(
-        status.isDirectory() and status.getPath().getName().startswith(f"{PARTITIONS[0]}=")
-        for status in fs.listStatus(hpath)
-    )
+    fs = jvm.org.apache.hadoop.fs.Path(table_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = "{}/{}={}/{}={}"
+    return [
+        (year, month)
+        for year, month in months
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder.format(table_path, PARTITIONS[0], year, PARTITIONS[1], month)))
+    ]
 
 
 def _mark_applied(spark: SparkSession, stage: str) -> None:
@@ -168,6 +167,14 @@ def _in_partitions(months: list) -> F.Column:
     return found
 
 
+def _contest(spark: SparkSession, keyed: DataFrame, table_path: str, months: list) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The batch's rows in ``months``, the stored rows that share a key with them, and all others stored there."""
+    rows = keyed.filter(_key_complete() & _in_partitions(months)).select(*RAW_COLUMNS, *KEY[:2], *PARTITIONS)
+    current = spark.read.schema(rows.schema).parquet(table_path).filter(_in_partitions(months))
+    keys = rows.select(*KEY)
+    return rows, current.join(keys, KEY, "left_semi"), current.join(keys, KEY, "left_anti")
+
+
 def merge_batch(
     spark: SparkSession,
     batch_raw: DataFrame,
@@ -179,9 +186,11 @@ def merge_batch(
     """Merge a batch of raw grid readings into the keyed table at ``table_path``.
 
     Only the (year, month) partitions the batch touches are read and rewritten (dynamic
-    partition overwrite). The merged partitions are staged under ``staging_root`` first and
-    stay there until the table holds them: if a merge is interrupted while it replaces
-    partitions, the next one starts by finishing it. Use one ``staging_root`` per table.
+    partition overwrite). Months that the table doesn't have yet are written directly. The
+    others are staged under ``staging_root`` first and stay there until the table holds them:
+    if a merge is interrupted while it replaces partitions, the next one starts by finishing
+    it. Use one ``staging_root`` per table. Stored rows whose key isn't in the batch are copied
+    without being compared, so a few revisions of a large month cost little more than its copy.
 
     Rows with an unparseable key go to ``quarantine_path``, one sub-folder per
     ``batch_id``, which is needed then and is overwritten on a re-run.
@@ -193,19 +202,19 @@ def merge_batch(
     if quarantine_path is not None:
         bad = keyed.filter(~_key_complete()).select(*RAW_COLUMNS)
         bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
-    batch_latest = latest_revisions(keyed)
-    if not _table_exists(spark, table_path):
+    months = [tuple(r) for r in keyed.filter(_key_complete()).select(*PARTITIONS).distinct().collect()]
+    stored = _stored_months(spark, table_path, months)
+    if stored:
+        rows, rivals, others = _contest(spark, keyed, table_path, stored)
+        merged = others.select(*rows.columns).unionByName(latest_revisions(rows.unionByName(rivals)))
+        stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
+        merged.write.parquet(stage)
+        _overwrite_partitions(spark.read.schema(merged.schema).parquet(stage), table_path)
+        _mark_applied(spark, stage)
+        _remove_own_dir(spark, stage)
+    if len(stored) < len(months):
         # Nothing to merge with and nothing being read: write the partitions directly.
-        _overwrite_partitions(batch_latest, table_path)
-        return
-    months = keyed.filter(_key_complete()).select(*PARTITIONS).distinct().collect()
-    current = spark.read.parquet(table_path).filter(_in_partitions(months))
-    merged = latest_revisions(current.unionByName(batch_latest))
-    stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.parquet(stage)
-    _overwrite_partitions(spark.read.parquet(stage), table_path)
-    _mark_applied(spark, stage)
-    _remove_own_dir(spark, stage)
+        _overwrite_partitions(latest_revisions(keyed.filter(~_in_partitions(stored))), table_path)
 
 
 def count_changes(spark: SparkSession, batch_raw: DataFrame, table_path: str, staging_root: str) -> DataFrame:
@@ -214,26 +223,28 @@ def count_changes(spark: SparkSession, batch_raw: DataFrame, table_path: str, st
     row is kept."""
     _finish_interrupted(spark, staging_root, table_path)
     keyed = with_revision_key(batch_raw)
-    rows = latest_revisions(keyed).withColumn("_stored", F.lit(False))
-    if _table_exists(spark, table_path):
-        months = keyed.filter(_key_complete()).select(*PARTITIONS).distinct().collect()
-        current = spark.read.parquet(table_path).filter(_in_partitions(months))
-        rows = rows.unionByName(current.withColumn("_stored", F.lit(True)))
-    winner = F.max(F.struct(*PREFERENCE, "_stored"))["_stored"]
-    keys = (
-        rows.groupBy(*KEY)
-        .agg(F.bool_or("_stored").alias("known"), F.bool_and("_stored").alias("untouched"), winner.alias("kept"))
-        .filter(~F.col("untouched"))
-    )
-    counts = keys.agg(
-        F.struct(
-            F.count_if(~F.col("known")).alias("new_keys"),
-            F.count_if(F.col("known") & ~F.col("kept")).alias("replaced_keys"),
-            F.count_if(F.col("known") & F.col("kept")).alias("kept_keys"),
-        ).alias("c")
-    ).scalar()
-    totals = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~_key_complete()).alias("rejected_rows"))
-    return totals.withColumn("_c", counts).select("rows", "rejected_rows", "_c.*")
+    # A key lies in one month, so the keys of the months add up.
+    by_month = keyed.groupBy(*PARTITIONS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~_key_complete()).alias("rejected"),
+        F.count_distinct(*KEY).alias("keys"),
+    ).collect()
+    stored = _stored_months(spark, table_path, [(r[0], r[1]) for r in by_month if r["keys"]])
+    replaced = kept = 0
+    if stored:
+        rows, rivals, _ = _contest(spark, keyed, table_path, stored)
+        rivals = rivals.withColumn("_stored", F.lit(True))
+        winner = F.max(F.struct(*PREFERENCE, "_stored"))["_stored"]
+        known = (
+            rows.withColumn("_stored", F.lit(False))
+            .unionByName(rivals)
+            .groupBy(*KEY)
+            .agg(F.bool_or("_stored").alias("known"), winner.alias("kept"))
+            .filter("known")
+        )
+        replaced, kept = known.agg(F.count_if(~F.col("kept")), F.count_if("kept")).first()
+    total, rejected, keys = (sum(r[c] for r in by_month) for c in ("rows", "rejected", "keys"))
+    return spark.createDataFrame([(total, rejected, keys - replaced - kept, replaced, kept)], CHANGES_SCHEMA)
 
 
 def _overwrite_partitions(df: DataFrame, table_path: str) -> None:

@@ -19,7 +19,9 @@ from voltlens.plans.revisions import PREFERENCE_ORDER_SQL
 from voltlens.sources.sinks import checkpoint_root, write_report
 from voltlens.sources.tables import path_exists, read_table
 
-LOG_SCHEMA = "source_file string, rows bigint, rejected_rows bigint, new_keys bigint, replaced_keys bigint, kept_keys bigint"
+LOG_SCHEMA = f"source_file string, {upsert.CHANGES_SCHEMA}"
+# Files of this many rows let all cores read one delivery together.
+FILE_ROWS = 100_000
 
 
 def load_delivery(spark: SparkSession, raw: DataFrame, table: str, delivery: str) -> None:
@@ -45,7 +47,8 @@ def load_deliveries(spark: SparkSession, raw: DataFrame, table: str) -> DataFram
     """
     incoming = f"{table}/incoming/{uuid.uuid4().hex}"
     named = raw.withColumn("delivery", F.col("source_file"))
-    named.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(incoming)
+    writer = named.hint("rebalance", "delivery").write.option("maxRecordsPerFile", FILE_ROWS)
+    writer.partitionBy("delivery").parquet(incoming)
     divided = spark.read.schema(named.schema).parquet(incoming)
     for name in sorted(r["delivery"] for r in divided.select("delivery").distinct().collect()):
         load_delivery(spark, divided.filter(F.col("delivery") == name).drop("delivery"), table, name)
