@@ -88,3 +88,16 @@ def test_screening_equals_brute_force(spark):
         assert row.outlier == (usual is not None and abs(row.demand_mw - usual) > 6 * spread)
         assert row.screened_mw == (usual if row.outlier else row.demand_mw)
     assert [r.demand_mw for r in found if r.outlier].count(9000.0) == 1
+
+
+def test_screening_sees_neighbours_across_block_borders_without_copying_all(spark):
+    border = screening.BLOCK
+    readings = {("A", hour): float(100 + hour % 24 + hour % 7) for hour in range(border - 400, border + 400)}
+    hours = spark.createDataFrame([(*k, v) for k, v in readings.items()], "balancing_authority string, _hour int, demand_mw double")
+    screened = screening.screen_readings(hours)
+    found = {round((r.hour_end - dt.datetime(1970, 1, 1)).total_seconds() / 3600): r for r in screened.collect()}
+    assert len(found) == len(readings)
+    for hour in (border - 400, border - 339, border - 1, border, border + 338, border + 399):
+        assert (found[hour].neighbours, found[hour].usual_mw, found[hour].spread_mw) == _usual(readings, "A", hour)
+    # Neighbours are looked up in place: no reading is stored with lists of them.
+    assert "collect_list" not in screened._jdf.queryExecution().toString()

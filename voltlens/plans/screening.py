@@ -7,7 +7,9 @@ change what passes for usual.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlens.plans.load import HOURLY_DEMAND_SERIES_SQL, hour_end, known_hours
@@ -21,11 +23,42 @@ MIN_NEIGHBOURS = 8
 SPREADS = 6
 
 
-def _median(values: Column) -> Column:
-    """Median of an array; NULL when it is empty."""
-    ordered = F.sort_array(values)
-    size = F.size(values)
-    return (F.get(ordered, F.floor((size - 1) / 2)) + F.get(ordered, F.floor(size / 2))) / 2
+# Hours from a reading to its neighbours, and to the farthest of them.
+_NEIGHBOURS = np.array([24 * d + h for d in range(-DAYS, DAYS + 1) for h in range(-HOURS, HOURS + 1) if d or h])
+_REACH = 24 * DAYS + HOURS
+# Hours screened together; readings near a border are also sent to the next block.
+BLOCK = 24 * 365
+_ROWS = 2048
+
+
+def _median(ordered: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Median of the first ``size`` values of each ascending row."""
+    rows = np.arange(len(size))
+    return (ordered[rows, np.maximum(size - 1, 0) // 2] + ordered[rows, size // 2]) / 2
+
+
+def _compare(key: tuple[pa.Scalar, pa.Scalar], readings: pa.Table) -> pa.Table:
+    """Number, median and spread of the neighbours of each reading in one block of an authority."""
+    begin = key[1].as_py() * BLOCK
+    hour = readings["_hour"].to_numpy().astype(np.int64) - begin
+    series = np.full(BLOCK + 2 * _REACH, np.nan)  # NaN: no reading; it sorts behind all others
+    series[hour + _REACH] = readings["demand_mw"].to_numpy()
+    own = np.flatnonzero((hour >= 0) & (hour < BLOCK))
+    found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
+    for i in range(0, len(own), _ROWS):
+        near = series[hour[own[i : i + _ROWS], None] + _REACH + _NEIGHBOURS]
+        size = np.count_nonzero(~np.isnan(near), axis=1)
+        near.sort(axis=1)
+        usual = _median(near, size)
+        near = np.abs(near - usual[:, None])
+        near.sort(axis=1)
+        found.append((size, usual, _median(near, size)))
+    size, usual, spread = (np.concatenate(part) for part in zip(*found))
+    few = size < MIN_NEIGHBOURS
+    compared = readings.select(["balancing_authority", "_hour", "demand_mw"]).take(pa.array(own))
+    compared = compared.append_column("neighbours", pa.array(size, pa.int32()))
+    compared = compared.append_column("usual_mw", pa.array(usual, pa.float64(), mask=few))
+    return compared.append_column("spread_mw", pa.array(spread, pa.float64(), mask=few))
 
 
 def screen_readings(hours: DataFrame) -> DataFrame:
@@ -33,36 +66,21 @@ def screen_readings(hours: DataFrame) -> DataFrame:
 
     ``hours`` holds one known ``demand_mw`` per ``balancing_authority`` and ``_hour`` (hours
     since 1970). Readings with fewer than ``MIN_NEIGHBOURS`` others around them are never
-    outliers. A reading is first noted at each time of day it is a neighbour of; per authority
-    and time of day, its neighbours are then a range of days, found in one sorted pass.
+    outliers. An authority's readings are compared in blocks of a year.
     """
-    offsets = F.explode(F.array(*[F.lit(o) for o in range(-HOURS, HOURS + 1)]))
-    place = F.col("_hour") + F.col("_offset")
-    slots = (
-        hours.withColumn("_offset", offsets)
-        .groupBy("balancing_authority", F.pmod(place, F.lit(24)).alias("_time"), F.floor(place / 24).alias("_day"))
-        .agg(
-            F.collect_list("demand_mw").alias("_all"),
-            F.collect_list(F.when(F.col("_offset") != 0, F.col("demand_mw"))).alias("_around"),
-            F.max(F.when(F.col("_offset") == 0, F.col("demand_mw"))).alias("demand_mw"),
-        )
-    )
-    days = Window.partitionBy("balancing_authority", "_time").orderBy("_day")
-    before = F.flatten(F.collect_list("_all").over(days.rangeBetween(-DAYS, -1)))
-    after = F.flatten(F.collect_list("_all").over(days.rangeBetween(1, DAYS)))
+    block = [F.floor((F.col("_hour") + reach) / BLOCK) for reach in (-_REACH, 0, _REACH)]
     usual, spread, demand = F.col("usual_mw"), F.col("spread_mw"), F.col("demand_mw")
-    enough = F.col("neighbours") >= MIN_NEIGHBOURS
     return (
-        slots.withColumn("_near", F.concat(before, "_around", after))
-        .filter(demand.isNotNull())
-        .withColumn("neighbours", F.size("_near"))
-        .withColumn("usual_mw", F.when(enough, _median(F.col("_near"))))
-        .withColumn("_distances", F.transform("_near", lambda value: F.abs(value - usual)))
-        .withColumn("spread_mw", F.when(enough, _median(F.col("_distances"))))
+        hours.select("balancing_authority", "_hour", "demand_mw", F.explode(F.array_distinct(F.array(*block))).alias("_block"))
+        .groupBy("balancing_authority", "_block")
+        .applyInArrow(
+            _compare,
+            "balancing_authority string, _hour int, demand_mw double, neighbours int, usual_mw double, spread_mw double",
+        )
         .withColumn("outlier", F.coalesce(F.abs(demand - usual) > SPREADS * spread, F.lit(False)))
         .select(
             "balancing_authority",
-            hour_end((F.col("_day") * 24 + F.col("_time")).cast("int")).alias("hour_end"),
+            hour_end(F.col("_hour")).alias("hour_end"),
             "demand_mw",
             "neighbours",
             "usual_mw",
