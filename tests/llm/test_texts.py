@@ -45,6 +45,21 @@ def test_pieces_give_the_ids_of_whole_texts():
                 assert ids[first[i] : first[i + 1]].tolist() == library.encode(t, add_special_tokens=False).ids, repr(t)
 
 
+def test_new_pieces_are_encoded_together():
+    encoder = Encoder(EncoderSpec(tokenizer_file("word_bpe_49k.json")))
+    library, given = encoder._library, []
+    encoder._library = lambda texts: given.extend(texts) or library(texts)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made up for the test: some 1,400 different words, then a text with control characters.
+    made_up = [f"{a}{b}x {b}{a}\u00e9".encode() for a in letters for b in letters]
+    for group in (made_up, [b"plain \x01 and in\x01side", b"", b"\x01"]):
+        ids, first = encoder.encode(group)
+        whole = [encoder._whole([text])[0].tolist() for text in group]
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == whole
+        if group is made_up:
+            assert len(given) - len(made_up) < 10
+
+
 def test_packed_pieces_cover_every_document_without_padding(docs, texts, no_docs):
     spec = EncoderSpec(tokenizer_file(VOCABULARY))
     library = Tokenizer.from_file(tokenizer_file(VOCABULARY))

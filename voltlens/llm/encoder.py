@@ -42,6 +42,10 @@ _CUT[_APOSTROPHE, _DIGIT] = True
 _CUT[_SPACE, :] = True
 
 
+# Stands between pieces that are encoded together: a control character, which is a token of its own.
+_MARK = b" \x01 "
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -140,13 +144,26 @@ class Encoder:
         first = np.cumsum([0] + [len(ids) for ids in encoded])
         return np.concatenate([np.zeros(0, np.uint32), *encoded]), first
 
+    def _each(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_whole` for many short pieces, which the library gets as few long texts."""
+        ids = self._whole([_MARK.join([b"", *pieces[i : i + 500], b""]) for i in range(0, len(pieces), 500)])[0]
+        (mark, *more), texts = self._whole([_MARK])[0].tolist() or [None], -(-len(pieces) // 500)
+        marks = np.flatnonzero(ids == mark)
+        if more or len(marks) != len(pieces) + texts:  # a piece has the mark itself
+            return self._whole(pieces)
+        # Every text begins with a mark, and every piece ends with one.
+        ends = np.delete(marks - np.arange(len(marks)), np.arange(1, texts) * 501)
+        return ids[ids != mark], ends
+
     def _pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number of every piece in a row, and the first piece of each text."""
         data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
         kind = _CLASS[data]
         solid = kind != _SPACE
-        before = np.concatenate([[_SPACE], kind[:-1]])
-        starts = np.flatnonzero(solid & _CUT[before, kind])
+        # Of two bytes of one class, only digits are ever cut apart.
+        borders = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)) + 1
+        borders = borders[solid[borders] & _CUT[kind[borders - 1], kind[borders]]]
+        starts = np.concatenate([[0], borders]) if solid[0] else borders
         text_starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         # Without the spaces, the pieces lie end to end, as Arrow stores binary values.
         offsets = np.append(np.cumsum(solid)[starts] - 1, np.count_nonzero(solid))
@@ -164,7 +181,7 @@ class Encoder:
             self._forget()
         new = [p for p in pieces if p not in self._known]
         if new:
-            ids, first = self._whole(new)
+            ids, first = self._each(new)
             n, used = len(self._known), self._ends[len(self._known)]
             self._ids = _with_room(self._ids, used + len(ids))
             self._ends = _with_room(self._ends, n + len(new) + 1)
