@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltlens.llm import decontaminate, language_id, language_model, packing, sharding, token_counts
-from voltlens.llm.elias_fano import EliasFano, Rows, build
+from voltlens.llm.elias_fano import EliasFano, Rows, _nth_one, build
 from voltlens.llm.encoder import Encoder, EncoderSpec, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
@@ -117,6 +117,14 @@ def test_elias_fano_finds_exactly_its_values():
         assert found.tolist() == [place.get(v, -1) for v in asked.tolist()]
 
 
+def test_nth_one_of_a_number():
+    numbers = np.array([1, 1 << 63, 2**64 - 1, 0xF0F0, 0x8000000180000001, *np.random.default_rng(1).integers(0, 2**63, 200)], np.uint64)
+    for number in numbers:
+        places = [i for i in range(64) if int(number) >> i & 1]
+        found = _nth_one(np.full(len(places), number), np.arange(len(places), dtype=np.uint64))
+        assert found.tolist() == places
+
+
 def test_model_counts_are_exact_and_probabilities_add_up(docs, texts):
     model = language_model.train(docs)
     scores = docs.select("doc_id", language_model.scores_under(model)("text").alias("s")).collect()

@@ -13,6 +13,8 @@ import numpy as np
 _ONE = np.uint64(1)
 #: The word of every 64th zero is noted, so that a search begins close to its end.
 _SKIP_BITS = 6
+#: Values searched together: few enough for all steps to stay in the processor's cache.
+_TOGETHER = 1 << 14
 
 
 def build(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -58,6 +60,27 @@ class Rows:
         return self.flat[self.start[row] + i]
 
 
+# Place of the k-th one in each byte, at 8 * byte + k.
+_IN_BYTE = np.zeros(2048, np.uint64)
+for _byte in range(256):
+    for _k, _place in enumerate(i for i in range(8) if _byte >> i & 1):
+        _IN_BYTE[8 * _byte + _k] = _place
+_BYTES = np.uint64(0x0101010101010101)
+_TOPS = _BYTES << np.uint64(7)
+
+
+def _nth_one(numbers: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Place of the one after ``n`` others in each 64-bit number, from the lowest bit."""
+    ones = numbers - ((numbers >> _ONE) & np.uint64(0x5555555555555555))
+    ones = (ones & np.uint64(0x3333333333333333)) + ((ones >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    # Each byte now counts the ones up to its own end.
+    ones = ((ones + (ones >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _BYTES
+    passed = np.bitwise_count((((n * _BYTES) | _TOPS) - ones) & _TOPS).astype(np.uint64)
+    start = passed * np.uint64(8)
+    left = n - (((ones << np.uint64(8)) >> start) & np.uint64(255))
+    return start + _IN_BYTE[((numbers >> start) & np.uint64(255)) * np.uint64(8) + left]
+
+
 class EliasFano:
     """Many sequences built by :func:`build`, one for each row, searched together."""
 
@@ -88,13 +111,7 @@ class EliasFano:
             end[open_] = np.where(before, end[open_], middle)
             open_ = open_[word[open_] < end[open_]]
         before = np.where(word > 0, self.zeros.at(row, np.maximum(word - 1, 0)), 0).astype(np.int64)
-        left, free, place = known - before, ~self.unary.at(row, word), np.zeros(len(high), np.uint64)
-        for step in (32, 16, 8, 4, 2, 1):
-            part = (free >> place) & np.uint64((1 << step) - 1)
-            count = np.bitwise_count(part).astype(np.int64)
-            beyond = left >= count
-            left = np.where(beyond, left - count, left)
-            place = np.where(beyond, place + np.uint64(step), place)
+        place = _nth_one(~self.unary.at(row, word), (known - before).astype(np.uint64))
         return np.minimum(word * 64 + place.astype(np.int64) - known, self.n[row])
 
     def _run_end(self, row: np.ndarray, high: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -115,8 +132,13 @@ class EliasFano:
         successor of the low part, however many numbers share the high one.
         """
         found = np.full(len(values), -1)
-        if not len(values):
-            return found
+        for i in range(0, len(values), _TOGETHER):
+            part = slice(i, i + _TOGETHER)
+            found[part] = self._find(row[part], values[part])
+        return found
+
+    def _find(self, row: np.ndarray, values: np.ndarray) -> np.ndarray:
+        found = np.full(len(values), -1)
         width = self.width[row].astype(np.uint64)
         high = (values >> width).astype(np.int64)
         at = np.where(high > 0, self._up_to(row, np.maximum(high - 1, 0)), 0)
