@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltlens import schemas
 from voltlens.operators import upsert
@@ -90,6 +91,30 @@ def test_only_contested_months_are_staged(spark, scratch_dir, monkeypatch):
     ]
 
 
+def test_each_delivery_is_read_from_its_own_files(spark, scratch_dir, monkeypatch):
+    """A delivery's files are its own, and a filter on one of its months opens only those of the month."""
+    names = ["2019", "a%20[1] {é}.csv", "b=2/c.csv"]
+    rows = [grid_row(hour=h, date=f"0{m}/01/2019", source=n) for n in names for m in (1, 2) for h in (1, 2)]
+    rows.append(grid_row(ba=None, date=None, source="2019"))
+    read = {}
+
+    def load(spark, raw, table, name):
+        keyed = upsert.with_revision_key(raw)
+        january = keyed.filter(keyed["_key_month"] == 1)
+        scanned = january.select(F.input_file_name()).distinct().count()
+        read[name] = (raw.count(), {r.source_file for r in raw.collect()}, january.count(), scanned)
+        assert "PartitionFilters: [isnotnull(_key_month" in january._jdf.queryExecution().toString()
+
+    monkeypatch.setattr(deliveries, "load_delivery", load)
+    deliveries.load_deliveries(spark, spark.createDataFrame(rows, schemas.GRID_HOURLY), f"{scratch_dir}/grid")
+    assert read == {n: (5 if n == "2019" else 4, {n}, 2, 1) for n in names}
+
+
+def test_a_load_without_rows_logs_nothing(spark, scratch_dir):
+    log = deliveries.load_deliveries(spark, spark.createDataFrame([], schemas.GRID_HOURLY), f"{scratch_dir}/grid")
+    assert log.collect() == []
+
+
 def test_published_study_lists_its_outputs_and_replaces_them(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     rows = {r.output: r.rows for r in publishing.publish_study(spark, data_dir).collect()}

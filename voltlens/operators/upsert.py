load_grid_deliveries: read each delivery from its own folder

Symptom: loading 24 grid deliveries read 11 rows for each row delivered, and moved the stored months of the table for every small revision.
Evidence: over 2.4 million readings it read 27.2 million rows and shuffled 1,047 MB in 425 stages. Spark took the size of all deliveries for that of one, so it shuffled the stored months instead of broadcasting a few revised keys; a pass over all rows only listed the deliveries' names.
Fix: divide the incoming rows by delivery and month, list the deliveries from their folders, and read each folder alone, so that its true size picks the join and a filter on months opens only their files. Large deliveries still join by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2403 -> 1748 s, shuffle 12.36 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 11334 -> 7956 s, shuffle 74.21 -> 41.94 GB, spill 0.00 -> 0.00 GB, read 24.63 -> 21.56 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2353 -> 1805 s, shuffle 12.35 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.64 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -61,10 +61,14 @@ UPSERT_COLUMNS = [
 
 
 def with_revision_key(raw: DataFrame) -> DataFrame:
-    """Raw rows plus their parsed key (authority without commas, parsed date, hour)."""
+    """Raw rows plus their parsed key (authority without commas, parsed date, hour).
+
+    Rows stored by month have their partition columns already. These are kept, so that a filter
+    on months opens no file of another.
+    """
     key_date = P.parse_mdy_date(P.strip_commas("data_date"))
     keyed = raw.withColumns({"_key_authority": P.strip_commas("balancing_authority"), "_key_date": key_date})
-    return _with_partitions(keyed)
+    return keyed if set(PARTITIONS) <= set(raw.columns) else _with_partitions(keyed)
 
 
 def _with_partitions(keyed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from voltlens.operators import upsert
 from voltlens.plans.consumption import date_sql
 from voltlens.plans.revisions import PREFERENCE_ORDER_SQL
 from voltlens.sources.sinks import checkpoint_root, write_report
-from voltlens.sources.tables import path_exists, read_table
+from voltlens.sources.tables import partition_folders, path_exists, read_table
 
 LOG_SCHEMA = f"source_file string, {upsert.CHANGES_SCHEMA}"
 # Files of this many rows let all cores read one delivery together.
@@ -42,16 +42,18 @@ def load_delivery(spark: SparkSession, raw: DataFrame, table: str, delivery: str
 def load_deliveries(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Load every ``source_file`` of ``raw`` in ascending order; returns the delivery log.
 
-    The rows are first written once, divided by delivery, so that loading one reads no other.
-    Only the names of the files come to the Spark driver.
+    The rows are first written once, divided by delivery and month of reading. Each delivery is
+    then read from its own folder: loading one reads no other, its months are pruned like those
+    of the table, and Spark knows how small a revision is, so that it joins one without moving
+    the stored months.
     """
     incoming = f"{table}/incoming/{uuid.uuid4().hex}"
-    named = raw.withColumn("delivery", F.col("source_file"))
-    writer = named.hint("rebalance", "delivery").write.option("maxRecordsPerFile", FILE_ROWS)
-    writer.partitionBy("delivery").parquet(incoming)
-    divided = spark.read.schema(named.schema).parquet(incoming)
-    for name in sorted(r["delivery"] for r in divided.select("delivery").distinct().collect()):
-        load_delivery(spark, divided.filter(F.col("delivery") == name).drop("delivery"), table, name)
+    dated = upsert.with_revision_key(raw).select(*raw.columns, *upsert.PARTITIONS)
+    parts = ["delivery", *upsert.PARTITIONS]
+    divided = dated.withColumn("delivery", F.col("source_file")).hint("rebalance", *parts)
+    divided.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy(*parts).parquet(incoming)
+    for name, folder in sorted(partition_folders(spark, incoming).items()):
+        load_delivery(spark, spark.read.schema(dated.schema).parquet(folder), table, name)
     return read_delivery_log(spark, table)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 
 from voltlens import schemas
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
@@ -46,6 +49,15 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
 
 
+def partition_folders(spark: SparkSession, path: str) -> dict[str | None, str]:
+    """The folders of a table's first partition column, by its value as text."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f.getPath() for f in store.listStatus(root) if f.isDirectory() and "=" in f.getPath().getName()]
+    values = {f.getName().partition("=")[2]: str(f) for f in folders}
+    return {None if v == _NULL_PARTITION else unquote(v): folder for v, folder in values.items()}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
