@@ -40,6 +40,16 @@ def test_any_past_state_can_be_read_from_the_history(spark, scratch_dir):
         assert canonical_rows(known.toPandas()) == canonical_rows(upsert.current_readings(published).toPandas())
 
 
+def test_versions_travel_once_and_as_delivered(spark):
+    """One shuffle serves choice and order; neither parsed keys nor rows without one are moved."""
+    raw = spark.createDataFrame([grid_row()], schemas.GRID_HOURLY)
+    plan = history.version_history(raw)._jdf.queryExecution().executedPlan().toString()
+    _, *below = plan.split("Exchange ")
+    assert len(below) == 1
+    assert "_key_" not in below[0]
+    assert "isnotnull" in below[0]
+
+
 def test_growth_compares_only_hours_reported_in_both_years(spark):
     readings = [
         ("OLD", dt.date(2018, 3, 1), 1, 2018, 100.0),

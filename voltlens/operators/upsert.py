@@ -60,14 +60,21 @@ UPSERT_COLUMNS = [
 ]
 
 
+def revision_key() -> dict[str, F.Column]:
+    """The parts of the key that are parsed from raw text, by column name."""
+    return {
+        "_key_authority": P.strip_commas("balancing_authority"),
+        "_key_date": P.parse_mdy_date(P.strip_commas("data_date")),
+    }
+
+
 def with_revision_key(raw: DataFrame) -> DataFrame:
     """Raw rows plus their parsed key (authority without commas, parsed date, hour).
 
     Rows stored by month have their partition columns already. These are kept, so that a filter
     on months opens no file of another.
     """
-    key_date = P.parse_mdy_date(P.strip_commas("data_date"))
-    keyed = raw.withColumns({"_key_authority": P.strip_commas("balancing_authority"), "_key_date": key_date})
+    keyed = raw.withColumns(revision_key())
     return keyed if set(PARTITIONS) <= set(raw.columns) else _with_partitions(keyed)
 
 

@@ -26,10 +26,11 @@ def version_history(raw: DataFrame) -> DataFrame:
 
     Of several rows published at the same time, the one counts that a merge would keep; rows
     without a usable key are left out. ``superseded_at`` is NULL for current versions. Rows are
-    dealt out by key once, which serves both the choice and the order of versions.
+    dealt out by key once, which serves both the choice and the order of versions. They travel as
+    delivered, and the key is added on arrival.
     """
-    keyed = upsert.with_revision_key(raw).repartition(*upsert.KEY)
-    versions = upsert.latest_revisions(keyed, per=("published_at",))
+    dealt = raw.repartition(*upsert.revision_key().values(), "hour_number")
+    versions = upsert.latest_revisions(upsert.with_revision_key(dealt), per=("published_at",))
     later = Window.partitionBy(*upsert.KEY).orderBy("published_at")
     dated = versions.withColumn("superseded_at", F.lead("published_at").over(later))
     return upsert.cleaned_view(dated, keep=("superseded_at",))
