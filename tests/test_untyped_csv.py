@@ -49,3 +49,13 @@ def test_impossible_dates_and_headers_alone_are_text(spark, scratch_dir):
         ("header", "a", "string", 0),
         ("header", "b c", "string", 0),
     }
+
+
+def test_a_field_is_matched_once(spark):
+    """Type and number of empty fields of a column come from one match of each field."""
+    texts = spark.createDataFrame([("1", None), ("", "x"), ("2.5", "")], "a string, b string")
+    found = untyped.describe_fields(texts)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, "double", 1), ("b", 2, "string", 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    (aggregate,) = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert "RLIKE" in plan and "RLIKE" not in aggregate

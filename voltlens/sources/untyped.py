import_csv_files: match each CSV field once when finding column types

Symptom: finding the column types of a CSV file cost about three times as much CPU as parsing the file and storing it typed.
Evidence: over 3.1 million rows in five tables the import used 238 and 225 s of task CPU in two runs, 100 and 91 s of them to find the types of the largest table. The combined kind of a column repeats its argument, so each field went through the patterns more than once.
Fix: work out each field's kind in a projection, and take both the column's type and its number of empty fields from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1395 -> 1018 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 10.23 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7656 -> 5261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 60.92 -> 60.92 GB, longest task 43 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1607 -> 1171 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 10.23 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,15 +47,17 @@ def describe_fields(texts: DataFrame) -> DataFrame:
     """One row per column of text: its name, position, the type all fields fit, and empty fields.
 
     Numbers with needless leading zeros, thousands commas or outer spaces are text, since another
-    type would change them. A column of empty fields only is text too.
+    type would change them. A column of empty fields only is text too. Each field is matched once:
+    its kind also tells whether it is empty.
     """
-    found = texts.agg(
+    kinds = texts.select(*[_kind(F.col(f"`{name}`")).alias(f"_{i}") for i, name in enumerate(texts.columns)])
+    found = kinds.agg(
         *[
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(i + 1).alias("position"),
-                F.bit_or(_kind(F.col(f"`{name}`"))).alias("_kinds"),
-                F.count_if(F.coalesce(F.col(f"`{name}`"), F.lit("")) == "").alias("missing"),
+                F.bit_or(f"_{i}").alias("_kinds"),
+                F.count_if(F.col(f"_{i}").isNull()).alias("missing"),
             ).alias(f"_{i}")
             for i, name in enumerate(texts.columns)
         ]
